@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.session import ensure_checkpoint_dir
 from strata.sources.files import list_files
 
 MiB = 1024 * 1024
@@ -100,6 +101,7 @@ def append_with_identity(spark: SparkSession, batch: DataFrame, table: str,
     except Exception:
         start = 0
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
     ranged = (batch.repartitionByRange(n, *order)
                    .withColumn("_part", F.spark_partition_id())
                    .checkpoint())

@@ -16,6 +16,9 @@ same answer while bounding work per task by the range partition size:
    and vice versa.
 4. The summaries are joined back on ``(key, slice)``; the big side is
    already partitioned on those columns by step 2, so it does not move.
+
+The sliced rows are checkpointed (to ``spark.checkpoint.dir``) so that the
+slice numbers cannot change between the two branches that read them.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import ensure_checkpoint_dir
+
 SLICE = "_slice"
 
 
@@ -51,7 +56,12 @@ def with_neighbours(df: DataFrame, keys: list[str], order: str,
     """
     if not ranged:
         df = range_slices(df, keys, order, slices)
-    df = df.withColumn(SLICE, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    # The slice number is read from the partition index. Both uses below
+    # (the local window and the slice summaries) must see the same
+    # assignment, so it is pinned once with a reliable checkpoint, which
+    # also cuts the lineage if an executor is lost later.
+    df = df.withColumn(SLICE, F.spark_partition_id()).checkpoint()
     row = F.struct(*[F.col(c) for c in carry])
     w = Window.partitionBy(*keys, SLICE).orderBy(order)
     local = (df.withColumn("_lp", F.lag(row).over(w))

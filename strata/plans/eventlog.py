@@ -254,3 +254,80 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.plans import loans
     r = loans.run(spark, data_dir, "gold")
     return record_loan_run(spark, r)
+
+
+# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+
+_VALID_EVENTS = "SELECT * FROM run_events WHERE json_valid(details)"
+
+LINEAGE_SQL = f"""
+SELECT id, timestamp,
+  json_extract_string(details, '$.flow_definition.output_dataset')
+    AS output_dataset,
+  CAST(json_extract(details, '$.flow_definition.input_datasets')
+       AS VARCHAR[]) AS input_datasets,
+  json_extract_string(details, '$.flow_definition.flow_type') AS flow_type,
+  CAST(json_extract(details, '$.flow_definition.schema')
+       AS STRUCT(name VARCHAR, data_type VARCHAR)[]) AS schema,
+  json_extract(details, '$.flow_definition')::VARCHAR AS flow_definition
+FROM ({_VALID_EVENTS}) e
+WHERE json_type(details, '$.flow_definition') IS NOT NULL
+  AND json_type(details, '$.flow_definition') <> 'NULL'
+"""
+
+_WITH_METRICS = f"""
+SELECT * FROM ({_VALID_EVENTS}) e
+WHERE json_type(details, '$.flow_progress.metrics') IS NOT NULL
+  AND json_type(details, '$.flow_progress.metrics') <> 'NULL'
+"""
+
+_EXPECTATIONS = f"""
+SELECT id, timestamp, unnest(CAST(json_extract(details,
+    '$.flow_progress.data_quality.expectations') AS STRUCT(
+    name VARCHAR, dataset VARCHAR, passed_records BIGINT,
+    failed_records BIGINT)[])) AS e
+FROM ({_WITH_METRICS}) m
+"""
+
+RULE_RESULTS_SQL = f"""
+SELECT id, e.dataset AS dataset, e.name AS name,
+       e.failed_records AS failed_records, e.passed_records AS passed_records
+FROM ({_EXPECTATIONS}) x
+"""
+
+FLOW_METRICS_SQL = f"""
+SELECT id, timestamp,
+  CAST(json_extract(details, '$.flow_progress.metrics.num_output_rows')
+       AS BIGINT) AS num_output_rows,
+  CAST(json_extract(details, '$.flow_progress.data_quality.dropped_records')
+       AS BIGINT) AS dropped_records,
+  COALESCE(json_array_length(details,
+      '$.flow_progress.data_quality.expectations'), 0)::INTEGER
+    AS n_expectations
+FROM ({_WITH_METRICS}) m
+"""
+
+RECENT_EVENTS_SQL = f"""
+SELECT ROW_NUMBER() OVER (ORDER BY timestamp DESC, id)::INTEGER AS position,
+       id, timestamp, event_type, message
+FROM run_events ORDER BY timestamp DESC, id LIMIT {RECENT_EVENTS}
+"""
+
+DAILY_RULE_TOTALS_SQL = f"""
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day,
+       e.dataset AS dataset, e.name AS name,
+       SUM(e.passed_records)::BIGINT AS passed_records,
+       SUM(e.failed_records)::BIGINT AS failed_records,
+       COUNT(DISTINCT id)::BIGINT AS n_events
+FROM ({_EXPECTATIONS}) x GROUP BY ALL
+"""
+
+TYPED_RULE_HISTORY_SQL = """
+SELECT id, dataset, name, passed_records::BIGINT AS passed_records,
+  CASE WHEN regexp_full_match(trim(failed_records), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(failed_records) AS BIGINT) END AS failed_records,
+  status_update, dropped_records::BIGINT AS dropped_records,
+  output_records::BIGINT AS output_records,
+  TRY_CAST(timestamp AS TIMESTAMPTZ) AS timestamp
+FROM rule_history
+"""

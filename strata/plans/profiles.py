@@ -26,11 +26,18 @@ from strata.streaming.ingest import ingest_files, read_bronze
 # The eight valid blood groups (exact text).
 BLOOD_GROUPS = ["A+", "A-", "B+", "B-", "AB+", "AB-", "O+", "O-"]
 
-RULES = [
-    Rule("ssn_must_not_be_empty", F.col("ssn").isNotNull(), WARN),
-    Rule("birthdate_not_empty", F.col("birthdate").isNotNull(), WARN),
-    Rule("blood_group_valid", F.col("blood_group").isin(*BLOOD_GROUPS), DROP),
-]
+
+
+def rules() -> list[Rule]:
+    """The silver rules (name, predicate, action)."""
+    return [
+        Rule("ssn_must_not_be_empty", F.col("ssn").isNotNull(), WARN),
+        Rule("birthdate_not_empty", F.col("birthdate").isNotNull(), WARN),
+        Rule("blood_group_valid", F.col("blood_group").isin(*BLOOD_GROUPS),
+             DROP),
+    ]
+
+
 DROPPED = ["residence", "website", "current_location"]
 # Type hints for the hinted ingestion.
 HINTS = "address STRING, website ARRAY<STRING>, birthdate DATE"
@@ -90,10 +97,10 @@ def run(spark: SparkSession, data_dir: str) -> dict:
     tables["profile_raw"] = ("bronze", raw_path)
 
     shaped = prepare(raw).persist()
-    metrics(shaped, RULES, "profile_prepared") \
+    metrics(shaped, rules(), "profile_prepared") \
         .write.parquet(f"{work}/tables/profile_quality_metrics")
     prepared_path = f"{work}/tables/profile_prepared"
-    valid_rows(shaped, RULES).write.parquet(prepared_path)
+    valid_rows(shaped, rules()).write.parquet(prepared_path)
     shaped.unpersist()
     tables["profile_prepared"] = ("silver", prepared_path)
 
@@ -182,3 +189,55 @@ def profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
                        spark.read.parquet(path).drop("batch_id").count()))
     return spark.createDataFrame(report,
                                  "dataset STRING, layer STRING, n_rows BIGINT")
+
+
+# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+
+_PROFILES = "SELECT DISTINCT ON (file_name) * FROM profiles"
+_VALID_GROUP = ("COALESCE(blood_group IN ("
+                + ", ".join(f"'{g}'" for g in BLOOD_GROUPS) + "), false)")
+_SHAPED = f"""
+SELECT address, try_strptime(birthdate, '%Y-%m-%d')::DATE AS birthdate,
+       blood_group, company, job, mail, name, sex, ssn, username,
+       file_name, landed_at
+FROM ({_PROFILES}) p
+"""
+
+RAW_PROFILES_SQL = _PROFILES
+
+PREPARED_PROFILES_SQL = f"SELECT * FROM ({_SHAPED}) s WHERE {_VALID_GROUP}"
+
+PROFILES_PER_BLOOD_GROUP_SQL = f"""
+SELECT blood_group, COUNT(*)::BIGINT AS count
+FROM ({PREPARED_PROFILES_SQL}) p GROUP BY blood_group
+"""
+
+PROFILES_PER_SEX_SQL = f"""
+SELECT sex, COUNT(*)::BIGINT AS count
+FROM ({PREPARED_PROFILES_SQL}) p GROUP BY sex
+"""
+
+PROFILE_RULE_METRICS_SQL = " UNION ALL ".join(f"""
+SELECT 'profile_prepared' AS dataset, '{name}' AS rule, '{action}' AS action,
+       COUNT(*) FILTER (WHERE {pred})::BIGINT AS passed_records,
+       COUNT(*) FILTER (WHERE NOT {pred})::BIGINT AS failed_records,
+       COUNT(*) FILTER (WHERE NOT {_VALID_GROUP})::BIGINT AS dropped_records,
+       COUNT(*) FILTER (WHERE {_VALID_GROUP})::BIGINT AS output_records
+FROM ({_SHAPED}) s""" for name, action, pred in [
+    ("ssn_must_not_be_empty", "warn", "(ssn IS NOT NULL)"),
+    ("birthdate_not_empty", "warn", "(birthdate IS NOT NULL)"),
+    ("blood_group_valid", "drop", _VALID_GROUP)])
+
+PROFILE_BASICS_SQL = f"""
+SELECT file_name, upper(name) AS name_upper,
+       len(website)::INTEGER AS n_websites,
+       array_to_string(current_location, ', ') AS location_text
+FROM ({_PROFILES}) p
+"""
+
+HINTED_PROFILES_SQL = f"""
+SELECT address, try_strptime(birthdate, '%Y-%m-%d')::DATE AS birthdate,
+       blood_group, company, current_location, job, mail, name, residence,
+       sex, ssn, username, website, file_name, landed_at
+FROM ({_PROFILES}) p
+"""

@@ -20,8 +20,15 @@ from strata.streaming.changes import (apply_changes_stream, land_feed,
 
 KEYS = ["user_id"]
 PAYLOAD = ["name", "city"]
-IS_DELETE = F.col("operation") == "DELETE"
-IS_TRUNCATE = F.col("operation") == "TRUNCATE"
+
+
+def is_delete():
+    return F.col("operation") == "DELETE"
+
+
+def is_truncate():
+    return F.col("operation") == "TRUNCATE"
+
 
 # Point in time used by the as-of report (a sequence_num value).
 AS_OF_SEQUENCE = 171192960000000000
@@ -40,16 +47,16 @@ def _stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
 def history(changes: DataFrame, sequence: str = "sequence_num",
             untracked=(), dedupe: bool = True) -> DataFrame:
     """Type 2 history of users: one row per version."""
-    return cdc.scd2(changes, KEYS, sequence, "operation", PAYLOAD, IS_DELETE,
-                    untracked=list(untracked), ignore_when=IS_TRUNCATE,
+    return cdc.scd2(changes, KEYS, sequence, "operation", PAYLOAD, is_delete(),
+                    untracked=list(untracked), ignore_when=is_truncate(),
                     dedupe=dedupe)
 
 
 def current(changes: DataFrame, truncate: bool = False) -> DataFrame:
     """Type 1 state of users: the latest change per user, deletes removed."""
     return cdc.scd1(changes, KEYS, "sequence_num", "operation", PAYLOAD,
-                    IS_DELETE, ignore_when=IS_TRUNCATE,
-                    truncate_when=IS_TRUNCATE if truncate else None)
+                    is_delete(), ignore_when=is_truncate(),
+                    truncate_when=is_truncate() if truncate else None)
 
 
 def users_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +120,7 @@ def _stream(spark: SparkSession, data_dir: str, scd_type: int,
     land_feed(changes, feed, "change_id", files)
     apply_changes_stream(spark, feed, changes.schema, target, f"{work}/state",
                          KEYS, "sequence_num", "operation", PAYLOAD,
-                         IS_DELETE, ignore_when=IS_TRUNCATE,
+                         is_delete(), ignore_when=is_truncate(),
                          scd_type=scd_type)
     return work, target
 
@@ -128,3 +135,99 @@ def users_scd1_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 state kept current by upserts and deletes from the stream."""
     _, target = _stream(spark, data_dir, 1)
     return read_dimension(spark, target, KEYS, PAYLOAD, 1)
+
+
+# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+# Straightforward whole-key window formulations, used by the tests to check
+# the distributed plans above.
+
+_UNIQUE_CHANGES = """
+    SELECT DISTINCT user_id, sequence_num, operation, name, city,
+           COALESCE(operation = 'DELETE', false) AS del
+    FROM user_changes
+    WHERE operation IS DISTINCT FROM 'TRUNCATE' AND user_id IS NOT NULL
+"""
+
+
+def _history_sql(seq: str, source: str, tracked: str) -> str:
+    changed = " OR ".join(
+        f"LAG({c}) OVER w IS DISTINCT FROM {c}" for c in ["del", *tracked.split()])
+    return f"""
+WITH c AS ({source}),
+f AS (
+    SELECT *, CASE WHEN LAG({seq}) OVER w IS NULL OR {changed}
+                   THEN 1 ELSE 0 END AS s
+    FROM c WINDOW w AS (PARTITION BY user_id ORDER BY {seq})),
+v AS (
+    SELECT *, SUM(s) OVER (PARTITION BY user_id ORDER BY {seq}
+                           ROWS UNBOUNDED PRECEDING) AS vid
+    FROM f),
+g AS (
+    SELECT user_id, vid, MIN({seq}) AS start_at,
+           arg_max_null(name, {seq}) AS name,
+           arg_max_null(city, {seq}) AS city,
+           bool_or(del) AS del
+    FROM v GROUP BY user_id, vid),
+h AS (
+    SELECT *, LEAD(start_at) OVER (PARTITION BY user_id ORDER BY start_at)
+              AS end_at
+    FROM g)
+SELECT user_id, name, city, start_at, end_at FROM h WHERE NOT del
+"""
+
+
+USER_HISTORY_SQL = _history_sql("sequence_num", _UNIQUE_CHANGES, "name city")
+
+USER_HISTORY_CITY_UNTRACKED_SQL = _history_sql("sequence_num",
+                                               _UNIQUE_CHANGES, "name")
+
+USER_HISTORY_BY_ARRIVAL_SQL = _history_sql("change_id", """
+    SELECT change_id, user_id, operation, name, city,
+           COALESCE(operation = 'DELETE', false) AS del
+    FROM user_changes
+    WHERE operation IS DISTINCT FROM 'TRUNCATE' AND user_id IS NOT NULL
+""", "name city")
+
+
+def _current_sql(extra_filter: str = "") -> str:
+    return f"""
+WITH c AS ({_UNIQUE_CHANGES} {extra_filter}),
+l AS (
+    SELECT user_id, arg_max_null(name, sequence_num) AS name,
+           arg_max_null(city, sequence_num) AS city,
+           arg_max(del, sequence_num) AS del
+    FROM c GROUP BY user_id)
+SELECT user_id, name, city FROM l WHERE NOT del
+"""
+
+
+USER_CURRENT_SQL = _current_sql()
+
+USER_CURRENT_AFTER_TRUNCATE_SQL = _current_sql("""
+    AND sequence_num > COALESCE(
+        (SELECT MAX(sequence_num) FROM user_changes
+         WHERE operation = 'TRUNCATE'), -9223372036854775808)
+""")
+
+USERS_AS_OF_SQL = f"""
+WITH h AS ({USER_HISTORY_SQL})
+SELECT user_id, name, city, start_at FROM h
+WHERE start_at <= {AS_OF_SEQUENCE}
+  AND (end_at IS NULL OR end_at > {AS_OF_SEQUENCE})
+"""
+
+USERS_PER_CITY_SQL = f"""
+WITH s AS ({USER_CURRENT_SQL})
+SELECT city, COUNT(*)::BIGINT AS n_users FROM s GROUP BY city
+"""
+
+CHANGE_KEY_AUDIT_SQL = """
+SELECT user_id, sequence_num, COUNT(*)::BIGINT AS n_rows,
+       COUNT(DISTINCT (operation, name, city))::BIGINT AS n_changes,
+       CASE WHEN user_id IS NULL THEN 'null'
+            WHEN COUNT(DISTINCT (operation, name, city)) > 1 THEN 'conflict'
+            ELSE 'repeated' END AS reason
+FROM user_changes
+GROUP BY user_id, sequence_num
+HAVING user_id IS NULL OR COUNT(*) > 1
+"""

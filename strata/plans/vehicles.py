@@ -80,3 +80,32 @@ def vehicles_insert_by_columns(spark: SparkSession, data_dir: str
     catalog.insert_by_columns(spark, name, ["vin", "id", "vehicle_type"],
                               rows.filter(F.col("id") % 2 != 0))
     return spark.table(name).select("id", "vin", "vehicle_type")
+
+
+# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+
+VEHICLES_WITH_TYPES_SQL = """
+SELECT v.id, v.vehicle_type_id, v.vin, t.culture_code, t.description,
+       t.model_body
+FROM vehicles v LEFT JOIN vehicle_types t ON v.vehicle_type_id = t.id
+"""
+
+TYPE_KEY_AUDIT_SQL = """
+SELECT id, culture_code, COUNT(*)::BIGINT AS n_rows,
+       CASE WHEN id IS NULL OR culture_code IS NULL THEN 'null'
+            ELSE 'repeated' END AS reason
+FROM vehicle_types GROUP BY id, culture_code
+HAVING id IS NULL OR culture_code IS NULL OR COUNT(*) > 1
+"""
+
+VEHICLE_ORPHANS_SQL = """
+SELECT id, vehicle_type_id, vin FROM vehicles
+WHERE vehicle_type_id IS NOT NULL
+  AND vehicle_type_id NOT IN (SELECT id FROM vehicle_types
+                              WHERE id IS NOT NULL)
+"""
+
+VEHICLES_TYPED_SQL = """
+SELECT id, vin, CAST(vehicle_type_id AS VARCHAR) AS vehicle_type
+FROM vehicles
+"""
