@@ -78,26 +78,26 @@ def read_partition(spark: SparkSession, target: str, schema, column: str,
 
 
 def append_with_identity(spark: SparkSession, batch: DataFrame, table: str,
-                         order: list[str], batch_key: str,
+                         order: list[str], batch_key: str, key,
                          id_col: str = "row_id") -> int:
     """Append ``batch`` to ``table`` with ids continuing after the stored max.
 
     Ids are dense and follow ``order``. Numbering never funnels the batch
     through one task: the batch is range-partitioned on ``order`` and
-    checkpointed, per-partition row counts (one row per partition) give
-    each partition its offset, and rows are numbered within their
-    partition. ``batch_key`` identifies the batch; a batch already stored
+    checkpointed, per-partition row counts (one row per partition, a
+    proven bound for the broadcast) give each partition its offset, and
+    rows are numbered within their partition. ``batch_key`` is the column
+    naming the batch and ``key`` this batch's value; a batch already stored
     is skipped, so reruns add nothing. Returns the number of rows added.
     """
-    key = batch.select(batch_key).distinct().collect()
-    if len(key) != 1:
-        raise ValueError("a batch must hold exactly one batch key value")
-    key = key[0][0]
     try:
         stored = spark.read.parquet(table)
-        if not stored.filter(F.col(batch_key) == F.lit(key)).isEmpty():
+        seen = stored.agg(
+            F.max(id_col).alias("top"),
+            F.count_if(F.col(batch_key) == F.lit(key)).alias("mine")).first()
+        if seen["mine"]:
             return 0
-        start = stored.agg(F.max(id_col)).first()[0] or 0
+        start = seen["top"] or 0
     except Exception:
         start = 0
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -118,4 +118,5 @@ def append_with_identity(spark: SparkSession, batch: DataFrame, table: str,
                                   + F.row_number().over(w))
                       .drop("_part", "_offset"))
     numbered.write.mode("append").partitionBy(batch_key).parquet(table)
-    return ranged.count()
+    return spark.read.parquet(table).filter(
+        F.col(batch_key) == F.lit(key)).count()

@@ -1,0 +1,64 @@
+"""Synthetic column values as native expressions, repeatable per row key.
+
+Generators of test feeds usually call a random number generator in a
+Python UDF per row, which breaks code generation and gives different data
+on every run (and on every task retry). Here every value is a function of
+the row's key columns and a per-column salt through ``xxhash64``: the same
+key always yields the same value, any task retry is exact, and the work
+stays inside whole-stage code generation.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SPAN = 1 << 52
+
+
+def _hash(keys: list[Column | str], salt: str) -> Column:
+    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    return F.xxhash64(*cols, F.lit(salt))
+
+
+def uniform(keys, salt: str) -> Column:
+    """A double in [0, 1), uniform over keys."""
+    return F.pmod(_hash(keys, salt), F.lit(_SPAN)).cast("double") / _SPAN
+
+
+def uniform_int(keys, salt: str, low: int, high: int) -> Column:
+    """An integer in [low, high], uniform over keys."""
+    return (F.pmod(_hash(keys, salt), F.lit(high - low + 1)) + low) \
+        .cast("bigint")
+
+
+def choice(keys, salt: str, values: list) -> Column:
+    """One of ``values`` with equal chance."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]),
+                        uniform_int(keys, salt, 1, len(values)).cast("int"))
+
+
+def weighted_choice(keys, salt: str, weighted: list[tuple]) -> Column:
+    """One of the values with chance proportional to its weight.
+
+    Weights are normalised, so they need not add up to one; a value of
+    None yields NULL with its share.
+    """
+    total = float(sum(w for _, w in weighted))
+    u = uniform(keys, salt)
+    acc, expr = 0.0, None
+    for value, weight in weighted:
+        acc += weight / total
+        lit = F.lit(value) if value is not None else F.lit(None)
+        expr = F.when(u < acc, lit) if expr is None \
+            else expr.when(u < acc, lit)
+    return expr.otherwise(F.lit(weighted[-1][0]))
+
+
+def timestamp_text(keys, salt: str, start: str, end: str,
+                   fmt: str = "MM-dd-yyyy HH:mm:ss") -> Column:
+    """A time between ``start`` and ``end`` (ISO text), formatted by ``fmt``."""
+    lo = F.unix_seconds(F.lit(start).cast("timestamp"))
+    hi = F.unix_seconds(F.lit(end).cast("timestamp"))
+    offset = F.pmod(_hash(keys, salt), hi - lo + F.lit(1))
+    return F.date_format(F.timestamp_seconds(lo + offset), fmt)

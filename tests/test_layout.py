@@ -45,9 +45,10 @@ def test_identity_continues_and_reruns_add_nothing(spark, scratch):
     a = spark.createDataFrame([(3, "d1"), (1, "d1"), (2, "d1")],
                               "k INT, day STRING")
     b = spark.createDataFrame([(5, "d2"), (4, "d2")], "k INT, day STRING")
-    assert layout.append_with_identity(spark, a, table, ["k"], "day") == 3
-    assert layout.append_with_identity(spark, b, table, ["k"], "day") == 2
-    assert layout.append_with_identity(spark, a, table, ["k"], "day") == 0
+    add = layout.append_with_identity
+    assert add(spark, a, table, ["k"], "day", "d1") == 3
+    assert add(spark, b, table, ["k"], "day", "d2") == 2
+    assert add(spark, a, table, ["k"], "day", "d1") == 0
     got = sorted((r.row_id, r.k) for r in spark.read.parquet(table).collect())
     assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
 
@@ -63,3 +64,20 @@ def test_partition_read_prunes(spark, scratch):
     assert [r.v for r in part.collect()] == [1]
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_synthetic_values_are_repeatable_and_in_range(spark):
+    from strata.plans.loans import synthetic_transactions
+    keys = spark.range(0, 4000).withColumnRenamed("id", "k")
+    a = synthetic_transactions(keys, ["k"], ["GB", "FR"]).drop("id")
+    b = synthetic_transactions(keys, ["k"], ["GB", "FR"]).drop("id")
+    assert a.exceptAll(b).count() == 0
+    stats = a.agg(F.min("balance"), F.max("balance"),
+                  F.min("accounting_treatment_id"),
+                  F.max("accounting_treatment_id"),
+                  F.avg(F.col("base_rate").isNull().cast("int")),
+                  F.count_distinct("country_code")).first()
+    assert stats[0] >= -30 and stats[1] <= 469
+    assert stats[2] == 0 and stats[3] == 5
+    assert 0.05 < stats[4] < 0.13
+    assert stats[5] == 2
