@@ -36,8 +36,15 @@ def empty_as_null(c: Column | str) -> Column:
 
 def parse_month_first(c: Column | str,
                       fmt: str = MONTH_FIRST_TIMESTAMP) -> Column:
-    """Timestamp named by month-first text; NULL for empty or impossible text."""
-    return F.try_to_timestamp(col_of(c), F.lit(fmt))
+    """Instant named by month-first text read as UTC, whatever the session
+    time zone; NULL for empty or impossible text."""
+    return F.try_to_timestamp(F.concat(col_of(c), F.lit("Z")),
+                              F.lit(fmt + "X"))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ``yyyy-MM-dd HH:mm:ss`` text read as UTC."""
+    return F.to_timestamp(F.lit(text + "Z"), "yyyy-MM-dd HH:mm:ssX")
 
 
 def parse_iso_date(c: Column | str) -> Column:

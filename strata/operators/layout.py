@@ -46,7 +46,8 @@ def compact(spark: SparkSession, source: str, target: str,
 
 
 def cluster_by(df: DataFrame, column: str, target: str,
-               rows_per_file: int = 1_000_000) -> int:
+               rows_per_file: int = 1_000_000,
+               mode: str = "errorifexists") -> int:
     """Write ``df`` sorted by ``column`` into files of disjoint value ranges.
 
     Range partitioning sends each value range to one file and sorts inside
@@ -56,7 +57,7 @@ def cluster_by(df: DataFrame, column: str, target: str,
     n = max(1, math.ceil(df.count() / rows_per_file))
     (df.repartitionByRange(n, F.col(column).asc_nulls_first())
        .sortWithinPartitions(F.col(column).asc_nulls_first())
-       .write.mode("errorifexists").parquet(target))
+       .write.mode(mode).parquet(target))
     return n
 
 

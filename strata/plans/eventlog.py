@@ -89,7 +89,8 @@ def flow_metrics(events: DataFrame) -> DataFrame:
         F.col("d.flow_progress.metrics.num_output_rows")
          .alias("num_output_rows"),
         dq.dropped_records.alias("dropped_records"),
-        F.coalesce(F.size(dq.expectations), F.lit(0)).cast("int")
+        F.when(dq.expectations.isNull(), F.lit(0))
+         .otherwise(F.size(dq.expectations)).cast("int")
          .alias("n_expectations"))
 
 

@@ -157,7 +157,8 @@ def profiles_basics(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(
         "file_name",
         F.upper("name").alias("name_upper"),
-        F.size("website").cast("int").alias("n_websites"),
+        F.when(F.col("website").isNull(), F.lit(None))
+         .otherwise(F.size("website")).cast("int").alias("n_websites"),
         F.array_join("current_location", ", ").alias("location_text"))
 
 

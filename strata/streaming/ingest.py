@@ -152,6 +152,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                            F.col("_metadata.file_modification_time"))
     keep = columns or [c for c in df.columns
                        if c not in ("_path", CORRUPT, "_listed_at")]
+    if file_time_col and file_time_col not in keep:
+        keep = [*keep, file_time_col]
 
     def write_batch(batch: DataFrame, batch_id: int):
         batch = batch.persist()
