@@ -41,14 +41,16 @@ RECENT_EVENTS = 100
 
 
 def parsed(events: DataFrame) -> DataFrame:
-    """Events with ``d`` = details parsed; rows with invalid JSON removed.
+    """Events with ``d`` = details parsed once; invalid JSON removed.
 
-    A details text that is not valid JSON parses to NULL under the
-    ``FAILFAST``-free default mode, so those rows drop out here.
+    A details text that is not valid JSON fills the ``_corrupt`` field of
+    the parse result (permissive mode), so those rows drop out here.
     """
-    d = F.from_json("details", DETAILS_SCHEMA)
-    valid = F.from_json("details", "MAP<STRING, STRING>").isNotNull()
-    return events.filter(valid).withColumn("d", d)
+    d = F.from_json("details", DETAILS_SCHEMA + ", _corrupt STRING",
+                    {"columnNameOfCorruptRecord": "_corrupt",
+                     "mode": "PERMISSIVE"})
+    return events.withColumn("d", d).filter(
+        F.col("d").isNotNull() & F.col("d._corrupt").isNull())
 
 
 def lineage(events: DataFrame) -> DataFrame:

@@ -32,6 +32,9 @@ from strata.sources.files import file_times, list_files
 
 CORRUPT = "_corrupt_record"
 BATCH = "batch_id"
+# Files per micro-batch: a first run over a large backlog is split into
+# bounded micro-batches instead of one batch over every landed file.
+MAX_FILES_PER_BATCH = 10_000
 
 
 class SchemaChanged(RuntimeError):
@@ -83,7 +86,7 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                  hints: str | None = None, evolution: str = "add",
                  file_name_col: str | None = "file_name",
                  file_time_col: str | None = None,
-                 max_files_per_trigger: int | None = None,
+                 max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
                  processing_time: str | None = None,
                  columns: list[str] | None = None,
                  prepare=None, schema: T.StructType | None = None) -> dict:
