@@ -259,7 +259,7 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_loan_run(spark, r)
 
 
-# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+# ---- expected results as plain SQL (DuckDB dialect) over the input tables --
 
 _VALID_EVENTS = "SELECT * FROM run_events WHERE json_valid(details)"
 

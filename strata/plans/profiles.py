@@ -192,7 +192,7 @@ def profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "dataset STRING, layer STRING, n_rows BIGINT")
 
 
-# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+# ---- expected results as plain SQL (DuckDB dialect) over the input tables --
 
 _PROFILES = "SELECT DISTINCT ON (file_name) * FROM profiles"
 _VALID_GROUP = ("COALESCE(blood_group IN ("

@@ -137,7 +137,7 @@ def users_scd1_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dimension(spark, target, KEYS, PAYLOAD, 1)
 
 
-# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+# ---- expected results as plain SQL (DuckDB dialect) over the input tables --
 # Straightforward whole-key window formulations, used by the tests to check
 # the distributed plans above.
 

@@ -82,7 +82,7 @@ def vehicles_insert_by_columns(spark: SparkSession, data_dir: str
     return spark.table(name).select("id", "vin", "vehicle_type")
 
 
-# ---- reference SQL (DuckDB dialect) over the input tables ------------------
+# ---- expected results as plain SQL (DuckDB dialect) over the input tables --
 
 VEHICLES_WITH_TYPES_SQL = """
 SELECT v.id, v.vehicle_type_id, v.vin, t.culture_code, t.description,

@@ -77,7 +77,7 @@ def test_conflicting_changes_fail(spark):
 
 
 def _brute_history(rows, untracked=False):
-    """Reference type 2 history computed key by key in plain Python."""
+    """Expected type 2 history computed key by key in plain Python."""
     out = []
     by_key = {}
     for k, n, c, op, s in set(rows):
