@@ -34,10 +34,6 @@ from strata.operators.neighbours import range_slices, with_neighbours
 DEL = "_is_delete"
 
 
-class ConflictingChanges(RuntimeError):
-    """Two different changes share a key and a sequence value."""
-
-
 def _key_not_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 

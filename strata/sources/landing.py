@@ -13,9 +13,6 @@ the unit of delivery, so one task writes it, never the driver.
 
 from __future__ import annotations
 
-import os
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,40 +36,51 @@ def _file_writer(folder: str, header: str | None):
         raise ValueError(f"landing needs a mounted folder, got {folder}")
 
     def write(batches):
-        current, handle, lines, size, mtime = None, None, 0, 0, None
+        # Self-contained so it ships to Python workers by value. Each file
+        # is written under a hidden temporary name and renamed into place,
+        # so a retried or speculative task never leaves a torn file.
+        import os
+        import uuid
+
+        import pandas as pd
+        state = {"name": None, "tmp": None, "handle": None, "lines": 0,
+                 "size": 0, "mtime": None}
         out = []
 
         def close():
-            if handle is not None:
-                handle.close()
-                path = os.path.join(base, current)
-                if mtime is not None:
-                    ns = int(mtime)
-                    os.utime(path, ns=(ns, ns))
-                out.append((current, lines, size))
-
+            if state["handle"] is None:
+                return
+            state["handle"].close()
+            if state["mtime"] is not None:
+                ns = int(state["mtime"])
+                os.utime(state["tmp"], ns=(ns, ns))
+            os.replace(state["tmp"], os.path.join(base, state["name"]))
+            out.append((state["name"], state["lines"], state["size"]))
+            state["handle"] = None
+
+        os.makedirs(base, exist_ok=True)
         for pdf in batches:
-            names = pdf["_name"].tolist()
-            bodies = pdf["_body"].tolist()
-            times = pdf["_mtime"].tolist()
-            for name, body, t in zip(names, bodies, times):
-                if name != current:
+            for name, body, t in zip(pdf["_name"].tolist(),
+                                     pdf["_body"].tolist(),
+                                     pdf["_mtime"].tolist()):
+                if name != state["name"]:
                     close()
-                    current, lines, size = name, 0, 0
-                    mtime = None if pd.isna(t) else t
-                    os.makedirs(base, exist_ok=True)
-                    handle = open(os.path.join(base, name), "wb")
+                    tmp = os.path.join(base, f".{name}.{uuid.uuid4().hex}")
+                    state.update(name=name, tmp=tmp, lines=0, size=0,
+                                 mtime=None if pd.isna(t) else t,
+                                 handle=open(tmp, "wb"))
                     if header is not None:
                         data = (header + "\n").encode("utf-8")
-                        handle.write(data)
-                        size += len(data)
+                        state["handle"].write(data)
+                        state["size"] += len(data)
                 if header is None:
-                    data = (b"\n" if lines else b"") + body.encode("utf-8")
+                    data = (b"\n" if state["lines"] else b"") \
+                        + body.encode("utf-8")
                 else:
                     data = body.encode("utf-8") + b"\n"
-                handle.write(data)
-                size += len(data)
-                lines += 1
+                state["handle"].write(data)
+                state["size"] += len(data)
+                state["lines"] += 1
         close()
         if out:
             yield pd.DataFrame(out, columns=["file_name", "n_lines",
