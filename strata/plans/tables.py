@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.joins import lookup_join
 from strata.session import new_work_dir, read_table
 from strata.sources import catalog
 
@@ -46,10 +47,10 @@ def gold_table_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     txs = read_table(spark, data_dir, "loan_txs").dropDuplicates(
         ["file_name", "id"])
     lookup = read_table(spark, data_dir, "accounting_treatments")
-    labelled = txs.join(F.broadcast(lookup.select(
-        F.col("id").alias("_tid"))), F.col("accounting_treatment_id")
-        == F.col("_tid")).filter((F.col("balance") > 0)
-                                 & (F.col("arrears_balance") > 0))
+    labelled = lookup_join(
+        txs, lookup.select(F.col("id").alias("_tid")),
+        F.col("accounting_treatment_id") == F.col("_tid")).filter(
+        (F.col("balance") > 0) & (F.col("arrears_balance") > 0))
     sources = {
         "loan_balances_by_country": labelled.groupBy("country_code")
         .agg(F.sum("count").alias("sum_count")),

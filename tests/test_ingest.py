@@ -77,3 +77,17 @@ def test_landing_round_trip(spark, scratch):
     back = spark.read.json(f"{scratch}/land")
     assert sorted((r.id, r.v) for r in back.collect()) == [
         (1, "a"), (1, "ü"), (2, None)]
+
+
+def test_following_a_folder_picks_up_later_files(spark, scratch):
+    src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
+    _write(src, "a.json", _lines([{"id": 1}]))
+    report = ingest_files(spark, src, dst, state, processing_time="1 second")
+    query = report["query"]
+    try:
+        query.processAllAvailable()
+        _write(src, "b.json", _lines([{"id": 2}]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r.id for r in read_bronze(spark, dst).collect()) == [1, 2]
