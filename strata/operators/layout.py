@@ -26,22 +26,27 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 
 def compact(spark: SparkSession, source: str, target: str,
             target_bytes: int = 128 * MiB,
-            partition_by: list[str] | None = None) -> int:
+            partition_by: list[str] | None = None,
+            order_by: list[str] | None = None) -> int:
     """Rewrite the Parquet table at ``source`` into about-target-size files.
 
-    Every output partition (``partition_by`` folders, if any) gets at most
-    ``ceil(total bytes / target_bytes)`` files. Rows and values are
-    unchanged; ``source`` is left untouched. Returns that file bound.
+    ``n = ceil(total bytes / target_bytes)`` range partitions over
+    (``partition_by``, ``order_by``) each hold about ``target_bytes`` of
+    contiguous rows, so a partition folder gets about its size over the
+    target files (at most ``n``) and a large folder is spread over many
+    tasks. Rows and values are unchanged; ``source`` is left untouched.
+    Returns ``n``.
     """
     if source.rstrip("/") == target.rstrip("/"):
         raise ValueError("compaction must write to a new folder")
     df = spark.read.parquet(source)
     n = max(1, math.ceil(folder_bytes(spark, source) / target_bytes))
+    keys = [*(partition_by or []), *(order_by or [])]
+    out = df.repartitionByRange(n, *keys) if keys else df.repartition(n)
+    w = out.write.mode("errorifexists")
     if partition_by:
-        (df.repartition(n, *partition_by).write.mode("errorifexists")
-           .partitionBy(*partition_by).parquet(target))
-    else:
-        df.repartition(n).write.mode("errorifexists").parquet(target)
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
     return n
 
 
@@ -62,9 +67,13 @@ def cluster_by(df: DataFrame, column: str, target: str,
 
 
 def write_partitioned(df: DataFrame, target: str, column: str) -> None:
-    """One folder per value of ``column`` (NULL gets its own folder)."""
-    df.repartition(column).write.mode("overwrite").partitionBy(column) \
-        .parquet(target)
+    """One folder per value of ``column`` (NULL gets its own folder).
+
+    Rows are rebalanced by the column, so each folder gets few files, while
+    AQE splits a value too large for one task over several.
+    """
+    df.hint("rebalance", column).write.mode("overwrite") \
+        .partitionBy(column).parquet(target)
 
 
 def read_partition(spark: SparkSession, target: str, schema, column: str,

@@ -68,7 +68,11 @@ def apply_changes_stream(spark: SparkSession, source: str, schema,
         if ignore_when is not None:
             batch = batch.filter(~F.coalesce(ignore_when, F.lit(False)))
         batch = batch.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
-        (batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+        # Rebalancing by bucket gives about one file per bucket and batch
+        # instead of one per bucket and task; AQE still splits a bucket that
+        # a hot key makes too large for one task.
+        (batch.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", BUCKET)
+              .write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(BUCKET, BATCH).parquet(log))
         touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
@@ -76,7 +80,8 @@ def apply_changes_stream(spark: SparkSession, source: str, schema,
         if touched:
             changes = spark.read.parquet(log) \
                 .filter(F.col(BUCKET).isin(touched)).drop(BATCH)
-            (rebuild(changes).write.mode("overwrite")
+            (rebuild(changes).hint("rebalance", BUCKET)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BUCKET).parquet(target))
         done["n"] += 1

@@ -104,6 +104,7 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     fresh = new_files(spark, source, state)
     paths = [r.path for r in fresh.orderBy("modified_at", "path")
              .select("path").collect()]
+    n_new = len(paths)
     saved = load_schema(spark, state)
     added: list[str] = []
     if schema is not None:
@@ -135,7 +136,7 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                 _save_schema(spark, f"{state}/schema", schema)
                 added = [f.name for f in extra]
     if schema is None:
-        return {"files": 0, "schema": None, "added": []}
+        return {"files": n_new, "schema": None, "added": []}
 
     read_schema = schema
     if fmt == "json":
@@ -194,10 +195,10 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
         else writer.trigger(availableNow=True)
     query = writer.start()
     if processing_time:
-        return {"files": len(paths), "schema": schema, "added": added,
+        return {"files": n_new, "schema": schema, "added": added,
                 "query": query}
     query.awaitTermination()
-    return {"files": len(paths), "schema": schema, "added": added}
+    return {"files": n_new, "schema": schema, "added": added}
 
 
 def read_bronze(spark: SparkSession, target: str,
