@@ -89,7 +89,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                  max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
                  processing_time: str | None = None,
                  columns: list[str] | None = None,
-                 prepare=None, schema: T.StructType | None = None) -> dict:
+                 prepare=None, schema: T.StructType | None = None,
+                 stop_after: int | None = None) -> dict:
     """Drain new files of ``source`` into the bronze table at ``target``.
 
     ``options`` go to both inference and the stream (``multiLine``,
@@ -97,13 +98,19 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     file's name and modification time. ``columns`` fixes the bronze column
     order; ``schema`` declares the schema instead of inferring it;
     ``prepare`` (a DataFrame function) is applied to each
-    micro-batch's good rows before they are written. Returns a small
-    report: files seen, schema, fields added.
+    micro-batch's good rows before they are written. ``stop_after`` stops
+    the stream after that many micro-batches (a later call resumes from
+    the checkpoint). Returns a small report: new files found for
+    inference, schema, fields added.
     """
     options = dict(options or {})
-    fresh = new_files(spark, source, state)
-    paths = [r.path for r in fresh.orderBy("modified_at", "path")
-             .select("path").collect()]
+    paths = []
+    if schema is None:
+        # Only inference needs the new files by name; with a declared
+        # schema the stream's own checkpoint finds them.
+        fresh = new_files(spark, source, state)
+        paths = [r.path for r in fresh.orderBy("modified_at", "path")
+                 .select("path").collect()]
     n_new = len(paths)
     saved = load_schema(spark, state)
     added: list[str] = []
@@ -188,7 +195,9 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(BATCH).parquet(f"{state}/ledger"))
         batch.unpersist()
+        done["n"] += 1
 
+    done = {"n": 0}
     writer = (df.writeStream.foreachBatch(write_batch)
                 .option("checkpointLocation", f"{state}/checkpoint"))
     writer = writer.trigger(processingTime=processing_time) if processing_time \
@@ -197,7 +206,12 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     if processing_time:
         return {"files": n_new, "schema": schema, "added": added,
                 "query": query}
-    query.awaitTermination()
+    if stop_after is None:
+        query.awaitTermination()
+    else:
+        while query.isActive and done["n"] < stop_after:
+            query.awaitTermination(0.2)
+        query.stop()
     return {"files": n_new, "schema": schema, "added": added}
 
 

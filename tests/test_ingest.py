@@ -91,3 +91,15 @@ def test_following_a_folder_picks_up_later_files(spark, scratch):
     finally:
         query.stop()
     assert sorted(r.id for r in read_bronze(spark, dst).collect()) == [1, 2]
+
+
+def test_stop_after_each_file_and_restart(spark, scratch):
+    src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
+    for i in range(4):
+        _write(src, f"f{i}.json", _lines([{"id": i * 10 + j} for j in range(3)]))
+    for _ in range(4):
+        ingest_files(spark, src, dst, state, max_files_per_trigger=1,
+                     stop_after=1)
+    ingest_files(spark, src, dst, state, max_files_per_trigger=1)
+    got = sorted(r.id for r in read_bronze(spark, dst).collect())
+    assert got == sorted(i * 10 + j for i in range(4) for j in range(3))
