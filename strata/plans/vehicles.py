@@ -16,10 +16,6 @@ from strata.operators.reshape import pivot_multi
 from strata.session import new_work_dir, read_table
 from strata.sources import catalog
 
-# Locales of the translated vehicle texts.
-LOCALES = ["en-US", "de-DE", "fr-FR", "pt-BR", "ja-JP"]
-
-
 def with_types(vehicles: DataFrame, types: DataFrame) -> DataFrame:
     """Each vehicle with every localised row of its type (left join)."""
     t = types.select(F.col("id").alias("_type_id"), "culture_code",
@@ -52,8 +48,9 @@ def vehicle_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicle_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per vehicle with its type's description and model per locale.
 
-    The left join keeps vehicles without a type; a pivot over the known
-    locales (no discovery job) gives ``<locale>_description_translated``
+    The left join keeps vehicles without a type; a pivot over every locale
+    present (Spark collects the distinct locales first, a list bounded by
+    ``spark.sql.pivotMaxValues``) gives ``<locale>_description_translated``
     and ``<locale>_model_body_translated``. When a type has two rows for a
     locale, the smallest description wins, so the result is deterministic.
     """
@@ -61,8 +58,7 @@ def vehicle_translations(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "vehicle_types"))
     joined = joined.withColumn("_rank", F.struct("description", "model_body"))
     return pivot_multi(joined, ["id", "vin"], "culture_code",
-                       ["description", "model_body"], LOCALES,
-                       order="_rank")
+                       ["description", "model_body"], order="_rank")
 
 
 def vehicles_insert_by_columns(spark: SparkSession, data_dir: str

@@ -42,6 +42,38 @@ def save_table(df: DataFrame, name: str, path: str, mode: str = "overwrite",
             f"'{comment.replace(chr(39), chr(39) * 2)}')")
 
 
+def materialize(df: DataFrame, name: str, path: str | None = None,
+                partition_by: list[str] | None = None, schema=None,
+                conf: dict | None = None, temporary: bool = False,
+                comment: str | None = None) -> DataFrame:
+    """Store a query result as a table, with the usual table options.
+
+    ``schema`` (a ``StructType``) reorders and casts columns to the declared
+    schema before writing; ``conf`` holds Spark settings applied only while
+    this table is written, then restored; ``temporary`` registers a
+    session-scoped view instead of storing data. Returns the stored table.
+    """
+    spark = df.sparkSession
+    if schema is not None:
+        df = df.to(schema)
+    if temporary:
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    saved = {k: spark.conf.get(k, None) for k in (conf or {})}
+    try:
+        for k, v in (conf or {}).items():
+            spark.conf.set(k, str(v))
+        save_table(df, name, path or f"{name.replace('.', '/')}",
+                   partition_by=partition_by, comment=comment)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    return spark.table(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Name an existing Parquet folder in the catalog (replacing the name).
 

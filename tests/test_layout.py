@@ -68,9 +68,10 @@ def test_partition_read_prunes(spark, scratch):
 
 def test_synthetic_values_are_repeatable_and_in_range(spark):
     from strata.plans.loans import synthetic_transactions
-    keys = spark.range(0, 4000).withColumnRenamed("id", "k")
-    a = synthetic_transactions(keys, ["k"], ["GB", "FR"]).drop("id")
-    b = synthetic_transactions(keys, ["k"], ["GB", "FR"]).drop("id")
+    keys = spark.range(0, 4000).withColumnRenamed("id", "k").withColumn(
+        "c", F.when(F.col("k") % 2 == 0, "GB").otherwise("FR"))
+    a = synthetic_transactions(keys, ["k"], "c").drop("id")
+    b = synthetic_transactions(keys, ["k"], "c").drop("id")
     assert a.exceptAll(b).count() == 0
     stats = a.agg(F.min("balance"), F.max("balance"),
                   F.min("accounting_treatment_id"),
@@ -81,3 +82,23 @@ def test_synthetic_values_are_repeatable_and_in_range(spark):
     assert stats[2] == 0 and stats[3] == 5
     assert 0.05 < stats[4] < 0.13
     assert stats[5] == 2
+
+
+def test_materialize_options(spark, scratch):
+    from pyspark.sql import types as T
+    from strata.sources import catalog
+    df = spark.createDataFrame([("GB", 1), ("FR", 2)], "code STRING, n INT")
+    schema = T.StructType([T.StructField("n", T.LongType()),
+                           T.StructField("code", T.StringType())])
+    key = "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(key)
+    t = catalog.materialize(df, "materialized_codes", f"{scratch}/t",
+                            partition_by=["code"], schema=schema,
+                            conf={key: 1}, comment="codes per country")
+    assert spark.conf.get(key) == before
+    assert sorted(map(tuple, t.select("n", "code").collect())) == [
+        (1, "GB"), (2, "FR")]
+    assert dict(t.dtypes)["n"] == "bigint"
+    assert os.path.isdir(f"{scratch}/t/code=GB")
+    view = catalog.materialize(df, "codes_view", temporary=True)
+    assert view.count() == 2 and spark.catalog.tableExists("codes_view")
