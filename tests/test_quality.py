@@ -67,3 +67,35 @@ def test_key_violations_and_orphans(spark):
     got = {(r.id, r.code): (r.n_rows, r.reason)
            for r in q.key_violations(keys, ["id", "code"]).collect()}
     assert got == {(1, "a"): (2, "repeated"), (2, None): (2, "null")}
+
+
+def test_failed_load_leaves_earlier_output(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from strata.plans.loans import tx_rules
+    from strata.streaming.validated import read_output, validated_stream
+    schema = ("id BIGINT, balance BIGINT, arrears_balance BIGINT, "
+              "cost_center_code STRING, next_payment_date STRING")
+    src = f"{scratch}/bronze"
+    spark.createDataFrame([(1, 5, 5, "CC1", "01-01-2024 00:00:00"),
+                           (2, 0, 5, "CC1", "01-01-2024 00:00:00")],
+                          schema).write.parquet(f"{src}/wave=1")
+
+    def run():
+        stream = spark.readStream.schema(schema + ", wave INT").parquet(src)
+        validated_stream(stream.drop("wave"), tx_rules(), "t",
+                         f"{scratch}/valid", f"{scratch}/ck",
+                         quarantine_path=f"{scratch}/bad")
+
+    run()
+    assert [r.id for r in read_output(spark, f"{scratch}/valid").collect()] \
+        == [1]
+    # The NULL cost centre row would also be dropped, yet the load fails.
+    spark.createDataFrame([(3, 7, 7, "CC2", None), (4, -1, 1, None, None)],
+                          schema).write.parquet(f"{src}/wave=2")
+    with pytest.raises(StreamingQueryException, match="Cost center"):
+        run()
+    assert [r.id for r in read_output(spark, f"{scratch}/valid").collect()] \
+        == [1]
+    assert [r.id for r in read_output(spark, f"{scratch}/bad").collect()] \
+        == [2]
