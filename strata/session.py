@@ -44,7 +44,11 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables, from ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            raise RuntimeError("set spark.checkpoint.dir to a folder on "
+                               "shared storage") from None
         if root:
             # getCheckpointDir returns a per-application subfolder
             root = root.rsplit("/", 1)[0]
@@ -58,9 +62,17 @@ def work_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: the shared folder must be set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+    """Make ``DataFrame.checkpoint`` usable: the shared folder must be set.
+
+    Under Spark Connect there is no local SparkContext; the server's
+    ``spark.checkpoint.dir`` applies.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_root(spark)}/checkpoints")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
