@@ -213,22 +213,29 @@ def _events(spark, data_dir):
 
 
 def log_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage rows: output and input datasets, flow type and schema per flow
+    definition event."""
     return lineage(_events(spark, data_dir))
 
 
 def log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rule result reported by progress events that carry metrics."""
     return quality(_events(spark, data_dir)).drop("timestamp")
 
 
 def log_flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Output rows, dropped records and rule count per progress event with
+    metrics."""
     return flow_metrics(_events(spark, data_dir))
 
 
 def log_recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest events of the log, numbered from 1."""
     return recent(_events(spark, data_dir))
 
 
 def quality_dashboard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed and failed records per UTC day, dataset and rule."""
     return daily_quality(_events(spark, data_dir))
 
 

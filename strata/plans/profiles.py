@@ -132,21 +132,25 @@ def profiles_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profiles_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver profiles that pass the blood group rule, birth date typed."""
     t = run(spark, data_dir)
     return spark.read.parquet(t["profile_prepared"][1])
 
 
 def profiles_by_blood_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold: prepared profiles per blood group."""
     t = run(spark, data_dir)
     return spark.read.parquet(t["profile_blood_group"][1])
 
 
 def profiles_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold: prepared profiles per sex (NULL is its own group)."""
     t = run(spark, data_dir)
     return spark.read.parquet(t["profile_sex"][1])
 
 
 def profiles_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, fail, drop and output counts of the profile rules."""
     t = run(spark, data_dir)
     return spark.read.parquet(f"{t['_work']}/tables/profile_quality_metrics")
 

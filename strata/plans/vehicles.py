@@ -26,6 +26,7 @@ def with_types(vehicles: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def vehicles_with_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle with every localised row of its type (left join)."""
     return with_types(read_table(spark, data_dir, "vehicles"),
                       read_table(spark, data_dir, "vehicle_types")) \
         .select("id", "vehicle_type_id", "vin", "culture_code",
@@ -34,11 +35,13 @@ def vehicles_with_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_type_key_audit(spark: SparkSession, data_dir: str,
                            keys=("id", "culture_code")) -> DataFrame:
+    """NULL and repeated (id, culture_code) values of the vehicle types."""
     return key_violations(read_table(spark, data_dir, "vehicle_types"),
                           list(keys)).select(*keys, "n_rows", "reason")
 
 
 def vehicle_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles whose type id matches no vehicle type."""
     return orphans(read_table(spark, data_dir, "vehicles"),
                    read_table(spark, data_dir, "vehicle_types"),
                    "vehicle_type_id", "id").select("id", "vehicle_type_id",
