@@ -29,7 +29,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.neighbours import range_slices, with_neighbours
+from strata.operators.neighbours import SLICE, range_slices, with_neighbours
 
 DEL = "_is_delete"
 
@@ -99,18 +99,19 @@ def scd2(changes: DataFrame, keys: list[str], sequence: str, operation: str,
 
     # Pass 1: compare each change with its neighbours in sequence order.
     n1 = with_neighbours(d, keys, sequence, ["_t"], ranged=True,
-                         slices=slices)
+                         slices=slices, keep_slice=True)
     n1 = (n1.withColumn("_start", F.col("_prev").isNull()
                         | ~F.col("_prev._t").eqNullSafe(F.col("_t")))
             .withColumn("_end", F.col("_next").isNull()
                         | ~F.col("_next._t").eqNullSafe(F.col("_t"))))
     # Version boundaries: each version's first and last change.
     marks = n1.filter(F.col("_start") | F.col("_end")) \
-        .select(*keys, sequence, *payload, DEL, "_start", "_end")
+        .select(*keys, sequence, *payload, DEL, "_start", "_end", SLICE)
 
     # Pass 2: among boundaries, a version's last change sees its first
     # change just before it and the next version's first change just after.
-    n2 = with_neighbours(marks, keys, sequence, [sequence], slices=slices)
+    # The boundaries keep pass 1's slices, so no new range shuffle.
+    n2 = with_neighbours(marks, keys, sequence, [sequence], sliced=True)
     versions = n2.filter(F.col("_end")).select(
         *keys, *payload,
         F.when(F.col("_start"), F.col(sequence))

@@ -46,22 +46,28 @@ def range_slices(df: DataFrame, keys: list[str], order: str,
 def with_neighbours(df: DataFrame, keys: list[str], order: str,
                     carry: list[str], prev_col: str = "_prev",
                     next_col: str = "_next", ranged: bool = False,
-                    slices: int | None = None) -> DataFrame:
+                    slices: int | None = None, sliced: bool = False,
+                    keep_slice: bool = False) -> DataFrame:
     """Add ``prev_col`` and ``next_col``: ``carry`` structs of adjacent rows.
 
     Rows are ordered by ``order`` within equal ``keys`` (keys must not be
     NULL). The first row of a key gets a NULL ``prev_col``, the last a NULL
     ``next_col``. Pass ``ranged=True`` when ``df`` already comes straight out of
     ``range_slices`` (possibly through a narrow aggregate on the same keys).
+    Pass ``sliced=True`` when ``df`` still carries the slice column of an
+    earlier call (``keep_slice=True``), for example a filtered subset of its
+    output: its slices are reused, so there is no new range shuffle or
+    checkpoint, and the rows are already partitioned on (keys, slice).
     """
-    if not ranged:
-        df = range_slices(df, keys, order, slices)
-    ensure_checkpoint_dir(df.sparkSession)
-    # The slice number is read from the partition index. Both uses below
-    # (the local window and the slice summaries) must see the same
-    # assignment, so it is pinned once with a reliable checkpoint, which
-    # also cuts the lineage if an executor is lost later.
-    df = df.withColumn(SLICE, F.spark_partition_id()).checkpoint()
+    if not sliced:
+        if not ranged:
+            df = range_slices(df, keys, order, slices)
+        ensure_checkpoint_dir(df.sparkSession)
+        # The slice number is read from the partition index. Both uses
+        # below (the local window and the slice summaries) must see the
+        # same assignment, so it is pinned once with a reliable checkpoint,
+        # which also cuts the lineage if an executor is lost later.
+        df = df.withColumn(SLICE, F.spark_partition_id()).checkpoint()
     row = F.struct(*[F.col(c) for c in carry])
     w = Window.partitionBy(*keys, SLICE).orderBy(order)
     local = (df.withColumn("_lp", F.lag(row).over(w))
@@ -76,6 +82,7 @@ def with_neighbours(df: DataFrame, keys: list[str], order: str,
                        F.lead("_first").over(ws).alias("_sn"))
 
     joined = local.join(ends, on=[*keys, SLICE], how="left")
-    return (joined.withColumn(prev_col, F.coalesce("_lp", "_sp"))
-                  .withColumn(next_col, F.coalesce("_ln", "_sn"))
-                  .drop("_lp", "_ln", "_sp", "_sn", SLICE))
+    out = (joined.withColumn(prev_col, F.coalesce("_lp", "_sp"))
+                 .withColumn(next_col, F.coalesce("_ln", "_sn"))
+                 .drop("_lp", "_ln", "_sp", "_sn"))
+    return out if keep_slice else out.drop(SLICE)
