@@ -253,9 +253,12 @@ def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("dropped_records").cast("bigint").alias("dropped_records"),
         F.col("output_records").cast("bigint").alias("output_records"),
         parse_iso_instant("timestamp").alias("timestamp"))
+    from strata.session import work_root
+    from strata.sources.catalog import create_layers
     path = f"{new_work_dir(spark, 'quality_history')}/table"
-    spark.sql("CREATE SCHEMA IF NOT EXISTS gold")
-    save_table(typed, "gold.quality_history", path, mode="overwrite")
+    gold = create_layers(spark, f"{work_root(spark)}/catalog",
+                         layers=("gold",))["gold"]
+    save_table(typed, f"{gold}.quality_history", path, mode="overwrite")
     return spark.read.parquet(path)
 
 

@@ -31,6 +31,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.warehouse.dir",
+                tempfile.mkdtemp(prefix="strata-warehouse-"))
         .getOrCreate()
     )
 
