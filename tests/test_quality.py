@@ -99,3 +99,21 @@ def test_failed_load_leaves_earlier_output(spark, scratch):
         == [1]
     assert [r.id for r in read_output(spark, f"{scratch}/bad").collect()] \
         == [2]
+
+
+def test_replayed_micro_batch_writes_once(spark, scratch):
+    from strata.streaming.validated import read_output
+    df = _loans(spark).filter(F.col("id") != 6)
+    rules = [r for r in _rules() if r.action != q.FAIL]
+    paths = (f"{scratch}/valid", f"{scratch}/bad", f"{scratch}/metrics")
+    # A first attempt of batch 1 that stopped after its first write...
+    write_validated(df.limit(0), 0, rules, "d", *paths)
+    q.valid_rows(df, rules).withColumn("batch_id", F.lit(1)) \
+        .write.partitionBy("batch_id").mode("append").parquet(paths[0])
+    # ...then the replay of batch 1, and a replay of it once more.
+    write_validated(df, 1, rules, "d", *paths)
+    write_validated(df, 1, rules, "d", *paths)
+    assert sorted(r.id for r in read_output(spark, paths[0]).collect()) == [1, 2]
+    assert sorted(r.id for r in read_output(spark, paths[1]).collect()) == [3, 4, 5]
+    batch1 = spark.read.parquet(paths[2]).filter("batch_id = 1")
+    assert batch1.count() == len(rules)
