@@ -65,6 +65,26 @@ def apply_hints(schema: T.StructType, hints: str | None) -> T.StructType:
     return T.StructType(fields + list(by_name.values()))
 
 
+def _lenient(field: T.StructField, options: dict):
+    """A converter from text for hinted atomic, non-text fields, else None.
+
+    Such fields are read as text and converted after parsing, so a value
+    that does not fit the hinted type becomes NULL instead of making the
+    whole record unreadable.
+    """
+    t = field.dataType
+    c = F.col(field.name)
+    if isinstance(t, T.DateType):
+        return F.try_to_date(c, options.get("dateFormat", "yyyy-MM-dd"))
+    if isinstance(t, T.TimestampType):
+        fmt = options.get("timestampFormat")
+        return F.try_to_timestamp(c, F.lit(fmt)) if fmt \
+            else c.try_cast("timestamp")
+    if isinstance(t, (T.NumericType, T.BooleanType)):
+        return F.trim(c).try_cast(t)
+    return None
+
+
 def widen(saved: T.StructType, seen: T.StructType) -> list[T.StructField]:
     """Fields of ``seen`` that ``saved`` lacks, in ``seen`` order."""
     names = {f.name for f in saved.fields}
@@ -145,9 +165,15 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     if schema is None:
         return {"files": n_new, "schema": None, "added": []}
 
-    read_schema = schema
+    hinted = set(T._parse_datatype_string(hints).fieldNames()) \
+        if hints else set()
+    converters = {f.name: conv for f in schema.fields if f.name in hinted
+                  for conv in [_lenient(f, options)] if conv is not None}
+    read_schema = T.StructType([
+        T.StructField(f.name, T.StringType()) if f.name in converters else f
+        for f in schema.fields])
     if fmt == "json":
-        read_schema = T.StructType(schema.fields +
+        read_schema = T.StructType(read_schema.fields +
                                    [T.StructField(CORRUPT, T.StringType())])
         options.setdefault("columnNameOfCorruptRecord", CORRUPT)
     if fmt == "csv":
@@ -156,6 +182,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
     df = stream.load(source).withColumn("_path", F.col("_metadata.file_path"))
+    if converters:
+        df = df.withColumns(converters)
     if file_name_col:
         df = df.withColumn(file_name_col, F.col("_metadata.file_name"))
     if file_time_col:

@@ -47,10 +47,13 @@ def test_fail_mode_refuses_new_fields(spark, scratch):
 
 def test_hints_and_corrupt_records(spark, scratch):
     src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
-    _write(src, "a.json", '{"id": 1, "d": "2024-02-29"}\n{"id": 2, "d": ')
+    _write(src, "a.json", '{"id": 1, "d": "2024-02-29"}\n'
+                          '{"id": 3, "d": "2023-02-30"}\n{"id": 2, "d": ')
     ingest_files(spark, src, dst, state, hints="d DATE")
-    rows = read_bronze(spark, dst).collect()
-    assert [(r.id, str(r.d)) for r in rows] == [(1, "2024-02-29")]
+    rows = sorted(read_bronze(spark, dst).collect(), key=lambda r: r.id)
+    assert [(r.id, r.d and str(r.d)) for r in rows] == [
+        (1, "2024-02-29"), (3, None)]
+    assert dict(read_bronze(spark, dst).dtypes)["d"] == "date"
     assert rejected_files(spark, state).count() == 1
 
 
