@@ -174,8 +174,13 @@ def schema_of(df: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
-def record_loan_run(spark: SparkSession, run) -> DataFrame:
-    """Append the events of one loan job run to its event log; return them."""
+def record_loan_run(spark: SparkSession, run,
+                    counts: dict[str, int] | None = None) -> DataFrame:
+    """Append the events of one loan job run to its event log; return them.
+
+    ``counts`` gives the written tables' row counts when the caller already
+    has them; otherwise each table is counted here.
+    """
     from strata.plans import loans
     inputs = {
         "raw_txs": [], "raw_historical_loans": [],
@@ -191,10 +196,11 @@ def record_loan_run(spark: SparkSession, run) -> DataFrame:
     flows = []
     for name, (_, path) in run.tables.items():
         t = spark.read.parquet(path).drop("batch_id")
+        n = counts[name] if counts and name in counts else t.count()
         flows.append((name, inputs.get(name, []),
                       "APPEND" if name.startswith(("raw", "cleaned",
                                                    "quarantine")) else
-                      "COMPLETE", schema_of(t), t.count()))
+                      "COMPLETE", schema_of(t), n))
     flow_df = spark.createDataFrame(
         flows, "dataset STRING, input_datasets ARRAY<STRING>, "
                "flow_type STRING, "
