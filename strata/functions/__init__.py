@@ -20,6 +20,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def col_of(c: Column | str) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -48,14 +48,17 @@ class Rule:
 
 
 def expect(name: str, predicate) -> Rule:
+    """A rule that only counts violations (every row is kept)."""
     return Rule(name, predicate, WARN)
 
 
 def expect_or_drop(name: str, predicate) -> Rule:
+    """A rule whose violating rows are dropped (quarantined)."""
     return Rule(name, predicate, DROP)
 
 
 def expect_or_fail(name: str, predicate) -> Rule:
+    """A rule whose first violation fails the load before writing."""
     return Rule(name, predicate, FAIL)
 
 

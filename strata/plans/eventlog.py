@@ -171,6 +171,7 @@ def to_events(run_id: str, metrics: DataFrame, flows: DataFrame,
 
 
 def schema_of(df: DataFrame) -> list[tuple[str, str]]:
+    """The (name, type) pairs of a frame, as event logs record them."""
     return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 

@@ -23,10 +23,12 @@ PAYLOAD = ["name", "city"]
 
 
 def is_delete():
+    """TRUE for delete changes (operation exactly DELETE)."""
     return F.col("operation") == "DELETE"
 
 
 def is_truncate():
+    """TRUE for the keyless TRUNCATE change."""
     return F.col("operation") == "TRUNCATE"
 
 

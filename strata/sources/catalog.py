@@ -123,5 +123,6 @@ def table_properties(spark: SparkSession, table: str) -> DataFrame:
 
 
 def set_properties(spark: SparkSession, table: str, props: dict) -> None:
+    """Add or replace table properties."""
     pairs = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({pairs})")

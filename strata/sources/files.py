@@ -63,6 +63,7 @@ def write_json(df: DataFrame, folder: str, files: int,
 
 
 def read_json(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """JSON files read back, timestamps in the landing format."""
     reader = spark.read.option("timestampFormat", JSON_TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)

@@ -28,6 +28,7 @@ BATCH = "batch_id"
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Stable bucket number of a key, 0 to buckets - 1."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
 
