@@ -128,3 +128,32 @@ def file_times(paths: DataFrame, fallback: str | None = None) -> DataFrame:
     precise = F.timestamp_micros("_mtime_us")
     value = F.coalesce(precise, F.col(fallback)) if fallback else precise
     return out.withColumn("modified_at", value).drop("_mtime_us")
+
+
+def first_lines(paths: DataFrame) -> DataFrame:
+    """The first line of each file in ``paths`` (column ``path``).
+
+    Each task opens its files and reads one line only (POSIX-mounted
+    folders; other file systems give NULL), so checking headers costs
+    nothing like a scan of the data.
+    """
+    def heads(batches):
+        # Self-contained so it ships to Python workers by value.
+        import pandas as pd
+        for pdf in batches:
+            out = []
+            for p in pdf["path"].tolist():
+                lp = p[len("file:"):] if p.startswith("file:") else (
+                    None if "://" in p else p)
+                if lp is not None and lp.startswith("//"):
+                    lp = lp[2:]
+                try:
+                    with open(lp, "r", encoding="utf-8", newline="") as f:
+                        line = f.readline().rstrip("\r\n")
+                except (OSError, TypeError):
+                    line = None
+                out.append(line)
+            yield pd.DataFrame({"path": pdf["path"], "first_line": out})
+
+    return paths.select("path").distinct().mapInPandas(
+        heads, "path STRING, first_line STRING")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.files import file_times, list_files
+from strata.sources.files import file_times, first_lines, list_files
 
 CORRUPT = "_corrupt_record"
 BATCH = "batch_id"
@@ -140,16 +140,19 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
         paths = []
     else:
         schema = saved
+    rejected: list[str] = []
+    if paths and fmt == "csv" \
+            and str(options.get("header", "false")).lower() == "true":
+        # The stored header, or on the first run the earliest file's.
+        reference = saved or spark.read.format(fmt).options(**options) \
+            .load(paths[0]).schema
+        rejected = _changed_headers(spark, paths, reference, options, state)
+        paths = [p for p in paths if p not in set(rejected)]
     if paths:
         reader = spark.read.format(fmt).options(**options)
         inferred = reader.load(paths).schema
         inferred = T.StructType([f for f in inferred.fields
                                  if f.name != CORRUPT])
-        if fmt == "csv" and saved is not None and \
-                [f.name for f in inferred.fields] != \
-                [f.name for f in saved.fields]:
-            raise SchemaChanged(
-                f"CSV header changed: {[f.name for f in inferred.fields]}")
         if saved is None:
             schema = apply_hints(inferred, hints)
             _save_schema(spark, f"{state}/schema", schema)
@@ -177,7 +180,11 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                                    [T.StructField(CORRUPT, T.StringType())])
         options.setdefault("columnNameOfCorruptRecord", CORRUPT)
     if fmt == "csv":
-        options.setdefault("enforceSchema", "false")
+        # Headers of the files found now were checked above, so their rows
+        # can be bound by the stored column order; files landing while a
+        # following stream runs are still checked by Spark itself.
+        options.setdefault("enforceSchema",
+                           "false" if processing_time else "true")
     stream = spark.readStream.format(fmt).schema(read_schema).options(**options)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -198,6 +205,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
         batch = batch.persist()
         ok = batch.filter(F.col(CORRUPT).isNull()) if CORRUPT in batch.columns \
             else batch
+        if rejected:
+            ok = ok.filter(~F.col("_path").isin(rejected))
         if file_time_col:
             stamps = file_times(ok.select(F.col("_path").alias("path"),
                                           "_listed_at").distinct(),
@@ -243,6 +252,28 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     return {"files": n_new, "schema": schema, "added": added}
 
 
+def _changed_headers(spark: SparkSession, paths: list[str],
+                     saved: T.StructType, options: dict,
+                     state: str) -> list[str]:
+    """New CSV files whose header line differs from the stored columns.
+
+    They are recorded under ``state/rejected_headers`` and never read by
+    position; the caller leaves them out of this run.
+    """
+    sep = options.get("sep", options.get("delimiter", ","))
+    expected = sep.join(saved.fieldNames())
+    heads = first_lines(spark.createDataFrame([(p,) for p in paths],
+                                              "path STRING"))
+    bad = heads.filter(F.col("first_line").isNull()
+                       | (F.col("first_line") != F.lit(expected)))
+    found = [r.path for r in bad.collect()]
+    if found:
+        (heads.filter(F.col("path").isin(found))
+              .withColumn("expected", F.lit(expected))
+              .write.mode("append").parquet(f"{state}/rejected_headers"))
+    return found
+
+
 def read_bronze(spark: SparkSession, target: str,
                 columns: list[str] | None = None) -> DataFrame:
     """The bronze table, without its batch-id partition column.

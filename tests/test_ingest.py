@@ -57,6 +57,19 @@ def test_hints_and_corrupt_records(spark, scratch):
     assert rejected_files(spark, state).count() == 1
 
 
+def test_first_run_checks_headers_against_the_earliest_file(spark, scratch):
+    import time
+    src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
+    opts = {**landing.CSV_OPTIONS, "header": "true", "multiLine": "true"}
+    _write(src, "a.csv", "id,name\n1,x\n")
+    _write(src, "b.csv", "name,id\ny,2\n")
+    old = time.time() - 60
+    os.utime(os.path.join(src, "a.csv"), (old, old))
+    ingest_files(spark, src, dst, state, fmt="csv", options=opts)
+    assert [(r.id, r.name) for r in read_bronze(spark, dst).collect()] == [
+        ("1", "x")]
+
+
 def test_csv_header_change_is_rejected(spark, scratch):
     src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
     opts = {**landing.CSV_OPTIONS, "header": "true", "multiLine": "true"}
@@ -65,8 +78,12 @@ def test_csv_header_change_is_rejected(spark, scratch):
     got = sorted((r.id, r.name) for r in read_bronze(spark, dst).collect())
     assert got == [("1", " padded "), ("2", "multi\nline")]
     _write(src, "b.csv", "name,id\nx,3\n")
-    with pytest.raises(SchemaChanged):
-        ingest_files(spark, src, dst, state, fmt="csv", options=opts)
+    _write(src, "c.csv", "id,name\n4,y\n")
+    ingest_files(spark, src, dst, state, fmt="csv", options=opts)
+    got = sorted((r.id, r.name) for r in read_bronze(spark, dst).collect())
+    assert got == [("1", " padded "), ("2", "multi\nline"), ("4", "y")]
+    bad = spark.read.parquet(f"{state}/rejected_headers").collect()
+    assert [r.path.rsplit("/", 1)[-1] for r in bad] == ["b.csv"]
 
 
 def test_landing_round_trip(spark, scratch):
