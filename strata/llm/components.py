@@ -23,8 +23,9 @@ def components(links: DataFrame) -> DataFrame:
     grouped and each star is a join on its centre, so a centre with very many
     partners is split by adaptive skew joins; each round is stored.
     """
-    links = links.where("u <> v").select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    links = stored(links.where("u <> v").select(
+        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")),
+        "links")
     state = None
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"),
