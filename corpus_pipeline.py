@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from strata.llm import linededup, mixing, packing, quality, simhash
 from strata.llm.common import documents, labels, stored
+from strata.llm.linear import labelled_sample
 
 
 def good_documents(spark: SparkSession, docs: DataFrame,
                    data_dir: str) -> DataFrame:
     """Documents that are more likely good than not."""
-    weights = quality.train(quality.labelled(docs, labels(spark, data_dir)))
+    weights = quality.train(labelled_sample(
+        docs, labels(spark, data_dir), "quality"))
     return (quality.assess(docs, weights, docs.columns)
             .where("quality >= 0.5").select(docs.columns))
 

@@ -23,6 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if it has fewer.
+
+    Chosen by a hash of ``key``, so reruns agree and each task decides alone.
+    """
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.pmod(F.xxhash64(*key), F.lit(1 << 30))
+                    < int(rows / total * (1 << 30)))
+
+
 def utf8(column: str) -> Column:
     """The bytes of a text column, NULL read as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

@@ -8,7 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that a model is fitted on at most.
+from strata.llm.common import sampled
+
+#: Labelled rows that a model is fitted on, about, if there are more.
 SAMPLE = 8_000
 
 
@@ -17,24 +19,35 @@ def held_out(id_col: str) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
+def labelled_sample(docs: DataFrame, known: DataFrame, label_col: str,
+                    sample: int = SAMPLE) -> DataFrame:
+    """``doc_id, text`` and label of about ``sample`` labelled documents.
+
+    The fifth of the ids that is held out never takes part.
+    """
+    known = sampled(known.where(~held_out("doc_id"))
+                    .select("doc_id", label_col).dropna(), sample, "doc_id")
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+
+
 def features_of(texts: DataFrame, label_col: str,
-                features: Callable[[str], np.ndarray],
-                sample: int = SAMPLE) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and labels of up to ``sample`` rows of ``(doc_id, text, label)``.
+                features: Callable[[str], np.ndarray]
+                ) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and labels of all rows of ``(doc_id, text, label)``.
 
-    The rows are those with the smallest hashes, so reruns agree. Texts are
-    turned into features on the executors; only numbers reach the driver.
+    For samples of a bounded size, see ``labelled_sample``. Texts are turned
+    into features on the executors; only numbers reach the driver.
     """
     @F.pandas_udf("array<int>")
     def numbers(text):
         return text.map(lambda t: features(t or ""))
 
     rows = (texts.where(F.col(label_col).isNotNull())
-            .orderBy(F.xxhash64("doc_id"), "doc_id", label_col).limit(sample)
-            .select(numbers("text").alias("f"), F.col(label_col).alias("y"))
-            .toArrow())
-    return ([np.array(f.as_py(), int) for f in rows.column(0)],
-            rows.column(1).to_numpy().astype(float))
+            .select("doc_id", numbers("text").alias("f"),
+                    F.col(label_col).alias("y"))
+            .toArrow().sort_by([("doc_id", "ascending"), ("y", "ascending")]))
+    return ([np.array(f.as_py(), int) for f in rows["f"]],
+            rows["y"].to_numpy().astype(float))
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, size: int,

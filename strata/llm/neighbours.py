@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.common import stored
+from strata.llm.common import sampled, stored
 from strata.llm.forest import Forest
 
-#: Vectors that the forest is fitted and measured on at most.
+#: Vectors that the forest is fitted and measured on, about.
 SAMPLE = 8_192
 TREES = 4
 #: Vectors of a leaf, and queries, that meet in one group (about).
@@ -107,8 +107,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20,
         F.max(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)),
         F.max("n")).first()
     longest = math.sqrt(square)
-    sample = matrix(nodes.orderBy(F.xxhash64("node")).limit(SAMPLE)
-                    .select("v").toArrow().column(0))
+    sample = matrix(sampled(nodes, SAMPLE, "node").select("node", "v")
+                    .toArrow().sort_by("node")["v"])
     depth = min(max(math.ceil(math.log2(total / LEAF)), 1), 10)
     forest = Forest(raised(sample, longest, False), trees, depth, seed)
     visits = visits_needed(forest, sample, longest, k, recall)

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import documents
+from strata.llm.common import documents, sampled
 from strata.llm.segments import Field, Span, luhn
 
 KINDS = ("email", "ip", "card", "phone")
-#: Texts with digits or "@" that the model learns from at most, and regions.
-SAMPLE, REGIONS = 2_000, 1_200
+#: Texts that the model learns from (about), and regions of them at most.
+SAMPLE, REGIONS = 20_000, 1_200
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -81,9 +81,10 @@ def examples(text: str) -> Iterator[tuple[str, list[Span]]]:
                     for k, x, y in inside])
 
 
-def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE,
+def train(docs: DataFrame, id_col: str = "doc_id",
+          text_col: str = "text", sample: int = SAMPLE,
           regions: int = REGIONS) -> Field:
-    """A model of the regions in up to ``sample`` texts."""
+    """A model of the regions in about ``sample`` texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,9 +95,9 @@ def train(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE,
                  pa.array([s for _, s in found], pa.list_(pa.string()))],
                 ["region", "spans"])
 
-    texts = (docs.select(F.col(text_col).alias("text"))
-             .where(F.col("text").rlike("[0-9@]"))
-             .orderBy(F.xxhash64("text")).limit(sample))
+    texts = (sampled(docs, sample, id_col)
+             .select(F.col(text_col).alias("text"))
+             .where(F.col("text").rlike("[0-9@]")))
     rows = (texts.mapInArrow(run, "region string, spans array<string>")
             .distinct().orderBy(F.size("spans") == 0, F.xxhash64("region"))
             .limit(regions).toArrow().to_pylist())

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import documents, labels, stored
-from strata.llm.linear import SAMPLE, chance, features_of, fit, held_out
+from strata.llm.linear import (chance, features_of, fit, held_out,
+                               labelled_sample)
 
 #: Steps that each measure of a text is cut into.
 STEPS = 12
@@ -115,10 +116,9 @@ def posterior(scored: DataFrame, host_col: str, path_col: str) -> DataFrame:
             .drop("__s", "__host", "__path"))
 
 
-def train(texts: DataFrame, label_col: str = "quality",
-          sample: int = SAMPLE) -> np.ndarray:
+def train(texts: DataFrame, label_col: str = "quality") -> np.ndarray:
     """Weights of the text classifier from ``texts(doc_id, text, label)``."""
-    rows, y = features_of(texts, label_col, form_features, sample)
+    rows, y = features_of(texts, label_col, form_features)
     return fit(rows, y, MEASURES * STEPS)
 
 
@@ -140,16 +140,11 @@ def assess(docs: DataFrame, weights: np.ndarray, columns: list[str],
     return posterior(stored(scored, "evidence"), host_col, path_col)
 
 
-def labelled(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Texts with the labels that models may learn from."""
-    return docs.select("doc_id", "text").join(
-        known.where(~held_out("doc_id")).select("doc_id", "quality"), "doc_id")
-
-
 def corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, by its text, its source and its language."""
     docs = documents(spark, data_dir)
-    weights = train(labelled(docs, labels(spark, data_dir)))
+    weights = train(labelled_sample(docs, labels(spark, data_dir),
+                                    "quality"))
 
     return assess(docs, weights, ["doc_id", "source", "lang"]).select(
         "doc_id", held_out("doc_id").alias("held_out"), "evidence", "quality",

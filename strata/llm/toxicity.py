@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import documents, labels
-from strata.llm.linear import SAMPLE, chance, features_of, fit, held_out
+from strata.llm.linear import (chance, features_of, fit, held_out,
+                               labelled_sample)
 
 BUCKETS = 1 << 19
 STEMS = (4, 5, 6, 7)
@@ -60,9 +61,8 @@ def swap_terms(words: set[str], terms: tuple = IDENTITY_TERMS) -> set[str]:
     return {other.get(w, w) for w in words}
 
 
-def train(texts: DataFrame, label_col: str = "toxic",
-          sample: int = SAMPLE) -> np.ndarray:
-    """Weights from ``texts(doc_id, text, label)``; see ``features_of``."""
+def train(texts: DataFrame, label_col: str = "toxic") -> np.ndarray:
+    """Weights from ``texts(doc_id, text, label)``; see ``labelled_sample``."""
     # Both versions of a text travel as one row: own features, a mark, and
     # those of the version with swapped terms if it has any.
     def both(text: str) -> np.ndarray:
@@ -70,7 +70,7 @@ def train(texts: DataFrame, label_col: str = "toxic",
         own, other = word_features(words), swap_terms(words)
         return own if other == words else np.r_[own, -1, word_features(other)]
 
-    rows, y = features_of(texts, label_col, both, sample)
+    rows, y = features_of(texts, label_col, both)
     plain, swapped = [], []
     for row in rows:
         cut = np.flatnonzero(row < 0)
@@ -100,9 +100,7 @@ def score(docs: DataFrame, weights: np.ndarray,
 def corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labels."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    known = (labels(spark, data_dir).where(~held_out("doc_id"))
-             .select("doc_id", "toxic"))
-    weights = train(docs.join(known, "doc_id"))
+    weights = train(labelled_sample(docs, labels(spark, data_dir), "toxic"))
     return score(docs, weights).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
