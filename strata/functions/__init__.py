@@ -74,9 +74,9 @@ def parse_iso_instant(c: Column | str) -> Column:
     """Instant named by ISO text with optional fraction and offset (``Z`` = UTC).
 
     Accepts offsets written ``+0000``, ``+02:00`` or ``Z``; returns NULL for
-    anything else instead of failing.
+    anything else instead of failing. Fractions are cut to microseconds.
     """
-    t = strip_space(c)
+    t = F.regexp_replace(strip_space(c), r"(\.[0-9]{6})[0-9]+", "$1")
     return F.coalesce(
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XX")),
         F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX")),

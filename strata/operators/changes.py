@@ -71,8 +71,10 @@ def _prepare(changes: DataFrame, keys: list[str], sequence: str,
     df = changes
     if ignore_when is not None:
         df = df.filter(~F.coalesce(ignore_when, F.lit(False)))
-    df = df.filter(_key_not_null(keys) & F.col(sequence).isNotNull())
-    df = df.select(*keys, sequence, operation, *payload)
+    # A change without a key or a place in the order cannot be applied.
+    df = df.select(*[F.coalesce(F.col(c), F.raise_error(F.lit(
+        f"a change without {c}"))).alias(c) for c in [*keys, sequence]],
+        operation, *payload)
     if ranged:
         df = range_slices(df, keys, sequence, slices)
     if dedupe:

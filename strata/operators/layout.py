@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir
+from strata.session import ensure_checkpoint_dir, path_exists
 from strata.sources.files import list_files
 
 MiB = 1024 * 1024
@@ -98,18 +98,18 @@ def append_with_identity(spark: SparkSession, batch: DataFrame, table: str,
     proven bound for the broadcast) give each partition its offset, and
     rows are numbered within their partition. ``batch_key`` is the column
     naming the batch and ``key`` this batch's value; a batch already stored
-    is skipped, so reruns add nothing. Returns the number of rows added.
+    is skipped, so reruns add nothing. The highest id of each batch is kept in
+    ``<table>_batches``, written last: an append that broke off is repeated
+    and replaces its own rows. Returns the number of rows added.
     """
-    try:
-        stored = spark.read.parquet(table)
-        seen = stored.agg(
-            F.max(id_col).alias("top"),
-            F.count_if(F.col(batch_key) == F.lit(key)).alias("mine")).first()
+    batches, start = f"{table}_batches", 0
+    if path_exists(spark, batches):
+        seen = spark.read.parquet(batches).agg(
+            F.max("top").alias("top"),
+            F.count_if(F.col("batch") == F.lit(str(key))).alias("mine")).first()
         if seen["mine"]:
             return 0
         start = seen["top"] or 0
-    except Exception:
-        start = 0
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ensure_checkpoint_dir(spark)
     ranged = (batch.repartitionByRange(n, *order)
@@ -127,5 +127,11 @@ def append_with_identity(spark: SparkSession, batch: DataFrame, table: str,
                                   + F.coalesce("_offset", F.lit(0))
                                   + F.row_number().over(w))
                       .drop("_part", "_offset"))
-    numbered.write.mode("append").partitionBy(batch_key).parquet(table)
-    return ranged.count()
+    (numbered.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_key).parquet(table))
+    added = ranged.count()
+    spark.createDataFrame([(str(key), start + added)],
+                          "batch STRING, top BIGINT") \
+        .coalesce(1).write.mode("append").parquet(batches)
+    return added

@@ -43,11 +43,12 @@ def group_first(columns: list[str], order: str | None = None,
     """One aggregate per column: its value, named ``<col><suffix>``.
 
     With ``order`` the value comes from the row with the smallest order
-    value (deterministic); otherwise ``first`` of the group.
+    value (deterministic) among those where the column is not NULL; otherwise
+    it is the ``first`` of the group.
     """
     if order:
-        return [F.min_by(F.col(c), F.col(order)).alias(f"{c}{suffix}")
-                for c in columns]
+        return [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order)))
+                .alias(f"{c}{suffix}") for c in columns]
     return [F.first(c, ignorenulls=False).alias(f"{c}{suffix}")
             for c in columns]
 

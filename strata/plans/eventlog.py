@@ -43,14 +43,12 @@ RECENT_EVENTS = 100
 def parsed(events: DataFrame) -> DataFrame:
     """Events with ``d`` = details parsed once; invalid JSON removed.
 
-    A details text that is not valid JSON fills the ``_corrupt`` field of
-    the parse result (permissive mode), so those rows drop out here.
+    A member of another type than expected is NULL; the rest of its event
+    stays.
     """
-    d = F.from_json("details", DETAILS_SCHEMA + ", _corrupt STRING",
-                    {"columnNameOfCorruptRecord": "_corrupt",
-                     "mode": "PERMISSIVE"})
-    return events.withColumn("d", d).filter(
-        F.col("d").isNotNull() & F.col("d._corrupt").isNull())
+    d = F.from_json("details", DETAILS_SCHEMA)
+    return events.where(F.try_parse_json("details").isNotNull()) \
+        .withColumn("d", d).where(F.col("d").isNotNull())
 
 
 def lineage(events: DataFrame) -> DataFrame:

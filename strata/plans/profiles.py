@@ -49,9 +49,8 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_profiles(df: DataFrame, folder: str) -> None:
-    """Land one JSON file per profile, named and timed as delivered."""
-    landing.land_json_lines(df, folder, "file_name", [],
-                            mtime_col="landed_at").count()
+    """Land one JSON file per profile, named as delivered."""
+    landing.land_json_lines(df, folder, "file_name", []).count()
 
 
 def prepare(raw: DataFrame) -> DataFrame:
@@ -131,6 +130,21 @@ def profiles_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, target, src.columns)
 
 
+def profiles_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze profiles from the batch form, with the types of the stream form.
+
+    A field that no file fills is inferred as text, so arrays are cast.
+    """
+    work = new_work_dir(spark, "profiles_batch")
+    src, folder = _land(spark, data_dir, work)
+    raw = raw_batch(spark, folder)
+    target = f"{work}/bronze"
+    raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None))
+                 .cast(f.dataType).alias(f.name) for f in src.schema]) \
+        .write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def profiles_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver profiles that pass the blood group rule, birth date typed."""
     t = run(spark, data_dir)

@@ -59,7 +59,8 @@ def vehicle_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     joined = with_types(read_table(spark, data_dir, "vehicles"),
                         read_table(spark, data_dir, "vehicle_types"))
-    joined = joined.withColumn("_rank", F.struct("description", "model_body"))
+    joined = joined.withColumn("_rank", F.struct(
+        F.col("description").isNull(), "description", "model_body"))
     return pivot_multi(joined, ["id", "vin"], "culture_code",
                        ["description", "model_body"], order="_rank")
 

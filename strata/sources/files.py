@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import path_exists
 from strata.sources.landing import CSV_OPTIONS, JSON_TIMESTAMP_FORMAT
 
 
@@ -20,7 +21,7 @@ def list_files(spark: SparkSession, folder: str,
     Uses the ``binaryFile`` source with only metadata columns selected, so
     file contents are never read. Hidden files (``_`` or ``.`` prefix) are
     skipped, as by every Spark file source. With ``precise`` the
-    modification time comes from ``file_times`` (microseconds).
+    modification time is the recorded one (see ``with_file_times``).
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup",
                                                     "true")
@@ -32,8 +33,9 @@ def list_files(spark: SparkSession, folder: str,
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"))
     if precise:
-        df = file_times(df.withColumnRenamed("modified_at", "_listed_at"),
-                        "_listed_at").drop("_listed_at")
+        df = with_file_times(
+            df.withColumnRenamed("modified_at", "_listed_at"), folder, "file_name",
+            "modified_at", "_listed_at").drop("_listed_at")
     return df
 
 
@@ -94,66 +96,25 @@ def read_csv_text(spark: SparkSession, folder: str,
                        .alias(c) for c in df.columns])
 
 
-def file_times(paths: DataFrame, fallback: str | None = None) -> DataFrame:
-    """Precise modification times (microseconds) of the files in ``paths``.
+def times_folder(landing: str) -> str:
+    """Where a landing folder's exact file times are kept, beside it."""
+    return f"{landing.rstrip('/')}_times"
 
-    Hadoop listings report milliseconds; on a POSIX mount each task reads
-    the exact time with ``stat``. Elsewhere the time is NULL and
-    ``fallback`` (a column of ``paths``) is used instead. ``paths`` holds
-    one row per file, so the work is spread over the files' partitions.
-    """
-    def stat_times(batches):
-        # Self-contained so it ships to Python workers by value.
-        import os
-
-        import pandas as pd
-        for pdf in batches:
-            out = []
-            for p in pdf["path"].tolist():
-                lp = p[len("file:"):] if p.startswith("file:") else (
-                    None if "://" in p else p)
-                if lp is not None and lp.startswith("//"):
-                    lp = lp[2:]
-                try:
-                    ns = os.stat(lp).st_mtime_ns if lp is not None else None
-                except OSError:
-                    ns = None
-                out.append(None if ns is None else ns // 1000)
-            yield pd.DataFrame({"path": pdf["path"],
-                                "_mtime_us": pd.array(out, dtype="Int64")})
-
-    times = paths.select("path").distinct().mapInPandas(
-        stat_times, "path STRING, _mtime_us BIGINT")
-    out = paths.join(times, "path", "left")
-    precise = F.timestamp_micros("_mtime_us")
-    value = F.coalesce(precise, F.col(fallback)) if fallback else precise
-    return out.withColumn("modified_at", value).drop("_mtime_us")
-
-
-def first_lines(paths: DataFrame) -> DataFrame:
-    """The first line of each file in ``paths`` (column ``path``).
-
-    Each task opens its files and reads one line only (POSIX-mounted
-    folders; other file systems give NULL), so checking headers costs
-    nothing like a scan of the data.
+
+def with_file_times(rows: DataFrame, landing: str, file_name: str, name: str,
+                    listed: str) -> DataFrame:
+    """``rows`` with the modification time of their file as column ``name``.
+
+    Listings round times to milliseconds or less. Where the files' producer
+    recorded exact times (``landing.land_documents``), those hold; else the
+    time from the listing (column ``listed``).
     """
-    def heads(batches):
-        # Self-contained so it ships to Python workers by value.
-        import pandas as pd
-        for pdf in batches:
-            out = []
-            for p in pdf["path"].tolist():
-                lp = p[len("file:"):] if p.startswith("file:") else (
-                    None if "://" in p else p)
-                if lp is not None and lp.startswith("//"):
-                    lp = lp[2:]
-                try:
-                    with open(lp, "r", encoding="utf-8", newline="") as f:
-                        line = f.readline().rstrip("\r\n")
-                except (OSError, TypeError):
-                    line = None
-                out.append(line)
-            yield pd.DataFrame({"path": pdf["path"], "first_line": out})
-
-    return paths.select("path").distinct().mapInPandas(
-        heads, "path STRING, first_line STRING")
+    folder = times_folder(landing)
+    if not path_exists(rows.sparkSession, folder):
+        return rows.withColumn(name, F.col(listed))
+    times = (rows.sparkSession.read.parquet(folder)
+             .groupBy("file_name").agg(F.max("modified_at").alias("_exact"))
+             .withColumnRenamed("file_name", "_of"))
+    return (rows.join(times, F.col(file_name) == F.col("_of"), "left")
+            .withColumn(name, F.coalesce("_exact", listed))
+            .drop("_exact", "_of"))

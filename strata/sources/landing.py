@@ -2,8 +2,8 @@
 
 The raw tables hold what arrived in landing folders: one row per record,
 with the file it came in. Ingestion jobs read *files*, so these helpers write
-each group of rows back out as one file with its original name (and,
-where the folder is a POSIX mount, its original modification time).
+each group of rows back out as one file with its original name. Original
+modification times go to a small table beside the folder.
 
 The work is a Spark job: rows are hash-partitioned by file name, sorted
 within each partition, and each task streams its files to storage through
@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import local_path
-
 REPORT_SCHEMA = "file_name STRING, n_lines BIGINT, size_bytes BIGINT"
 
 # Timestamps inside landed JSON keep microseconds and the UTC offset.
@@ -31,96 +29,68 @@ CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false",
 
 
 def _file_writer(folder: str, header: str | None):
-    base = local_path(folder)
-    if base is None:
-        raise ValueError(f"landing needs a mounted folder, got {folder}")
-
     def write(batches):
         # Self-contained so it ships to Python workers by value. Each file
         # is written under a hidden temporary name and renamed into place,
         # so a retried or speculative task never leaves a torn file.
-        import os
         import uuid
+        from itertools import chain, groupby
 
         import pandas as pd
-        state = {"name": None, "tmp": None, "handle": None, "lines": 0,
-                 "size": 0, "mtime": None}
-        out = []
-
-        def close():
-            if state["handle"] is None:
-                return
-            state["handle"].close()
-            if state["mtime"] is not None:
-                ns = int(state["mtime"])
-                os.utime(state["tmp"], ns=(ns, ns))
-            os.replace(state["tmp"], os.path.join(base, state["name"]))
-            out.append((state["name"], state["lines"], state["size"]))
-            state["handle"] = None
-
-        os.makedirs(base, exist_ok=True)
-        for pdf in batches:
-            for name, body, t in zip(pdf["_name"].tolist(),
-                                     pdf["_body"].tolist(),
-                                     pdf["_mtime"].tolist()):
-                if name != state["name"]:
-                    close()
-                    tmp = os.path.join(base, f".{name}.{uuid.uuid4().hex}")
-                    state.update(name=name, tmp=tmp, lines=0, size=0,
-                                 mtime=None if pd.isna(t) else t,
-                                 handle=open(tmp, "wb"))
+        from pyarrow import fs
+        store, base = fs.FileSystem.from_uri(folder)
+        store.create_dir(base, recursive=True)
+        rows = chain.from_iterable(zip(b["_name"], b["_body"])
+                                   for b in batches)
+        for name, mine in groupby(rows, lambda r: r[0]):
+            part = f"{base}/.{name}.{uuid.uuid4().hex}"
+            lines = 0
+            with store.open_output_stream(part) as out:
+                if header is not None:
+                    out.write(f"{header}\n".encode())
+                for _, body in mine:
                     if header is not None:
-                        data = (header + "\n").encode("utf-8")
-                        state["handle"].write(data)
-                        state["size"] += len(data)
-                if header is None:
-                    data = (b"\n" if state["lines"] else b"") \
-                        + body.encode("utf-8")
-                else:
-                    data = body.encode("utf-8") + b"\n"
-                state["handle"].write(data)
-                state["size"] += len(data)
-                state["lines"] += 1
-        close()
-        if out:
-            yield pd.DataFrame(out, columns=["file_name", "n_lines",
-                                             "size_bytes"])
+                        body += "\n"
+                    elif lines:
+                        body = "\n" + body
+                    out.write(body.encode())
+                    lines += 1
+                size = out.tell()
+            store.move(part, f"{base}/{name}")
+            yield pd.DataFrame({"file_name": [name], "n_lines": [lines],
+                                "size_bytes": [size]})
 
     return write
 
 
 def land(df: DataFrame, folder: str, name: Column, body: Column,
-         order: list[Column] | None = None, mtime: Column | None = None,
+         order: list[Column] | None = None,
          header: str | None = None) -> DataFrame:
     """Write ``body`` texts into files named ``name`` under ``folder``.
 
-    Rows of one file are written in ``order``, joined by line breaks (JSON
-    lines) or, with ``header``, each followed by a line break under that
-    header line (CSV). ``mtime`` sets the files' modification time where
-    the folder is a POSIX mount. Returns the written files; the caller must
-    consume it (``count`` or ``collect``) to run the job.
+    ``folder`` is a path or a URI of any store that Arrow can write
+    (``file:``, ``hdfs://``, ``s3://``, ``gs://``, ``abfss://``). Rows of one
+    file are written in ``order``, joined by line breaks (JSON lines) or, with
+    ``header``, each followed by a line break under that header line (CSV).
+    Returns the written files; the caller must consume it (``count`` or
+    ``collect``) to run the job.
     """
-    t = F.unix_micros(mtime) * 1000 if mtime is not None \
-        else F.lit(None).cast("long")
-    rows = df.select(name.alias("_name"), body.alias("_body"),
-                     t.alias("_mtime"), *(order or []))
-    order_cols = [c for c in rows.columns if c not in ("_name", "_body",
-                                                       "_mtime")]
+    rows = df.select(name.alias("_name"), body.alias("_body"), *(order or []))
+    order_cols = [c for c in rows.columns if c not in ("_name", "_body")]
     rows = (rows.repartition("_name")
                 .sortWithinPartitions("_name", *order_cols)
-                .select("_name", "_body", "_mtime"))
+                .select("_name", "_body"))
     return rows.mapInPandas(_file_writer(folder, header), REPORT_SCHEMA)
 
 
 def land_json_lines(df: DataFrame, folder: str, name_col: str,
-                    order: list[str], mtime_col: str | None = None,
+                    order: list[str],
                     exclude: list[str] = ()) -> DataFrame:
     """One JSON-lines file per ``name_col`` value, one record per row."""
     fields = [c for c in df.columns if c != name_col and c not in exclude]
     body = F.to_json(F.struct(*fields), JSON_WRITE_OPTIONS)
     return land(df, folder, F.col(name_col), body,
-                [F.col(c) for c in order],
-                F.col(mtime_col) if mtime_col else None)
+                [F.col(c) for c in order])
 
 
 def land_csv(df: DataFrame, folder: str, name_col: str, order: list[str],
@@ -133,8 +103,12 @@ def land_csv(df: DataFrame, folder: str, name_col: str, order: list[str],
 
 
 def land_documents(df: DataFrame, folder: str, name_col: str,
-                   content_col: str, mtime_col: str | None = None
-                   ) -> DataFrame:
-    """One file per row whose bytes are exactly ``content_col`` in UTF-8."""
-    return land(df, folder, F.col(name_col), F.col(content_col), [],
-                F.col(mtime_col) if mtime_col else None)
+                   content_col: str, time_col: str) -> DataFrame:
+    """One file per row whose bytes are exactly ``content_col`` in UTF-8.
+
+    The files' times are kept in a table beside ``folder``.
+    """
+    df.select(F.col(name_col).alias("file_name"),
+              F.col(time_col).alias("modified_at")).write.mode("append") \
+        .parquet(f"{folder.rstrip('/')}_times")
+    return land(df, folder, F.col(name_col), F.col(content_col))

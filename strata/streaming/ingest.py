@@ -1,37 +1,39 @@
 """Incremental ingestion of a landing folder into a bronze table.
 
 One call drains the folder once (``availableNow``) or keeps following it
-(``processingTime``). Per run:
-
-1. List the folder (names, sizes and times only; contents are not read) and
-   subtract the ledger of files already ingested: the *new* files.
-2. Schema: the first run infers it from the new files, overlays the type
-   hints and stores it under the state folder, never inside the landing
-   folder. Later runs reuse it. When new files bring new fields the schema
-   is widened (``evolution="add"``, existing columns keep their type),
-   refused (``"fail"``) or left alone (``"none"``).
-3. A Structured Streaming file source with that schema reads only files it
-   has not seen (its checkpoint lives in the state folder), so a rerun
-   without new files adds nothing and a stopped run resumes.
-4. ``foreachBatch`` writes each micro-batch to the bronze table under its
-   batch id with dynamic partition overwrite - a replayed batch replaces
-   its own rows instead of adding them again - and records the ingested
-   file paths in the ledger. Records that do not parse go to a rejects
-   table with their file.
+(``processingTime``). A stream discovers new files, by name only, in
+micro-batches of a bounded number of files; its checkpoint lives in the state
+folder, so a rerun without new files adds nothing and a stopped run resumes.
+Everything else happens to exactly the files of one micro-batch:
+
+1. Schema: inferred from these files and merged with the one stored under the
+   state folder, never inside the landing folder. New fields widen it
+   (``evolution="add"``, existing columns keep their type), stop the stream
+   (``"fail"``) or are left alone (``"none"``). Type hints always hold.
+2. Records that are not valid JSON, and CSV files whose parsed header differs
+   from the stored columns, go to tables of rejects. A value of another type
+   than its column becomes NULL; the rest of its record stays.
+3. Rows go to the bronze table in a folder named by the batch id, so a
+   replayed batch replaces its own rows.
 """
 
 from __future__ import annotations
 
 import json
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.sources.files import file_times, first_lines, list_files
+from strata.session import path_exists
+from strata.sources.files import with_file_times
 
 CORRUPT = "_corrupt_record"
 BATCH = "batch_id"
+# The columns of Spark's source of whole files.
+FILES = ("path STRING, modificationTime TIMESTAMP, length BIGINT, "
+         "content BINARY")
 # Files per micro-batch: a first run over a large backlog is split into
 # bounded micro-batches instead of one batch over every landed file.
 MAX_FILES_PER_BATCH = 10_000
@@ -48,10 +50,9 @@ def _save_schema(spark: SparkSession, path: str, schema: T.StructType):
 
 def load_schema(spark: SparkSession, state: str) -> T.StructType | None:
     """The schema stored by an earlier run, or None."""
-    try:
-        row = spark.read.text(f"{state}/schema").first()
-    except Exception:
+    if not path_exists(spark, f"{state}/schema"):
         return None
+    row = spark.read.text(f"{state}/schema").first()
     return T.StructType.fromJson(json.loads(row[0])) if row else None
 
 
@@ -91,187 +92,169 @@ def widen(saved: T.StructType, seen: T.StructType) -> list[T.StructField]:
     return [f for f in seen.fields if f.name not in names and f.name != CORRUPT]
 
 
-def new_files(spark: SparkSession, source: str, state: str) -> DataFrame:
-    """Files in ``source`` that the ledger has not recorded yet."""
-    listed = list_files(spark, source)
-    try:
-        seen = spark.read.parquet(f"{state}/ledger").select("path")
-    except Exception:
-        return listed
-    return listed.join(seen, "path", "left_anti")
-
-
 def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                  fmt: str = "json", options: dict | None = None,
                  hints: str | None = None, evolution: str = "add",
                  file_name_col: str | None = "file_name",
                  file_time_col: str | None = None,
-                 max_files_per_trigger: int | None = MAX_FILES_PER_BATCH,
+                 max_files_per_trigger: int = MAX_FILES_PER_BATCH,
                  processing_time: str | None = None,
                  columns: list[str] | None = None,
                  prepare=None, schema: T.StructType | None = None,
                  stop_after: int | None = None) -> dict:
     """Drain new files of ``source`` into the bronze table at ``target``.
 
-    ``options`` go to both inference and the stream (``multiLine``,
-    ``header`` and so on). ``file_name_col`` and ``file_time_col`` add the
-    file's name and modification time. ``columns`` fixes the bronze column
-    order; ``schema`` declares the schema instead of inferring it;
-    ``prepare`` (a DataFrame function) is applied to each
-    micro-batch's good rows before they are written. ``stop_after`` stops
-    the stream after that many micro-batches (a later call resumes from
-    the checkpoint). Returns a small report: new files found for
-    inference, schema, fields added.
+    ``options`` go to inference and reading alike (``multiLine``, ``header``
+    and so on). ``file_name_col`` and ``file_time_col`` add the file's name and
+    modification time. ``columns`` fixes the bronze column order; ``schema``
+    declares the schema instead of inferring it; ``prepare`` (a DataFrame
+    function) is applied to the good rows of each micro-batch. ``stop_after``
+    stops the stream after that many micro-batches (a later call resumes from
+    the checkpoint). Returns the number of files, the schema and the fields
+    added.
     """
     options = dict(options or {})
-    paths = []
-    if schema is None:
-        # Only inference needs the new files by name; with a declared
-        # schema the stream's own checkpoint finds them.
-        fresh = new_files(spark, source, state)
-        paths = [r.path for r in fresh.orderBy("modified_at", "path")
-                 .select("path").collect()]
-    n_new = len(paths)
-    saved = load_schema(spark, state)
-    added: list[str] = []
-    if schema is not None:
-        if saved is None:
-            _save_schema(spark, f"{state}/schema", schema)
-        paths = []
-    else:
-        schema = saved
-    rejected: list[str] = []
-    if paths and fmt == "csv" \
-            and str(options.get("header", "false")).lower() == "true":
-        # The stored header, or on the first run the earliest file's.
-        reference = saved or spark.read.format(fmt).options(**options) \
-            .load(paths[0]).schema
-        rejected = _changed_headers(spark, paths, reference, options, state)
-        paths = [p for p in paths if p not in set(rejected)]
-    if paths:
-        reader = spark.read.format(fmt).options(**options)
-        inferred = reader.load(paths).schema
-        inferred = T.StructType([f for f in inferred.fields
-                                 if f.name != CORRUPT])
-        if saved is None:
-            schema = apply_hints(inferred, hints)
-            _save_schema(spark, f"{state}/schema", schema)
+    done = {"batches": 0, "files": 0, "added": [], "changed": None}
+
+    def batch_schema(paths: list[str]) -> T.StructType:
+        saved = load_schema(spark, state)
+        if schema is not None or saved is not None and fmt == "csv":
+            result = schema or saved
         else:
-            extra = widen(saved, inferred)
+            seen = spark.read.format(fmt).options(**options).load(
+                paths[:1] if fmt == "csv" else paths).schema
+            seen = T.StructType([f for f in seen.fields if f.name != CORRUPT])
+            extra = widen(saved, seen) if saved else []
             if extra and evolution == "fail":
-                raise SchemaChanged(
-                    f"new fields {[f.name for f in extra]} in {source}")
-            if extra and evolution == "add":
-                schema = apply_hints(T.StructType(saved.fields + extra), hints)
-                _save_schema(spark, f"{state}/schema", schema)
-                added = [f.name for f in extra]
-    if schema is None:
-        return {"files": n_new, "schema": None, "added": []}
-
-    hinted = set(T._parse_datatype_string(hints).fieldNames()) \
-        if hints else set()
-    converters = {f.name: conv for f in schema.fields if f.name in hinted
-                  for conv in [_lenient(f, options)] if conv is not None}
-    read_schema = T.StructType([
-        T.StructField(f.name, T.StringType()) if f.name in converters else f
-        for f in schema.fields])
-    if fmt == "json":
-        read_schema = T.StructType(read_schema.fields +
-                                   [T.StructField(CORRUPT, T.StringType())])
-        options.setdefault("columnNameOfCorruptRecord", CORRUPT)
-    if fmt == "csv":
-        # Headers of the files found now were checked above, so their rows
-        # can be bound by the stored column order; files landing while a
-        # following stream runs are still checked by Spark itself.
-        options.setdefault("enforceSchema",
-                           "false" if processing_time else "true")
-    stream = spark.readStream.format(fmt).schema(read_schema).options(**options)
-    if max_files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = stream.load(source).withColumn("_path", F.col("_metadata.file_path"))
-    if converters:
-        df = df.withColumns(converters)
-    if file_name_col:
-        df = df.withColumn(file_name_col, F.col("_metadata.file_name"))
-    if file_time_col:
-        df = df.withColumn("_listed_at",
-                           F.col("_metadata.file_modification_time"))
-    keep = columns or [c for c in df.columns
-                       if c not in ("_path", CORRUPT, "_listed_at")]
-    if file_time_col and file_time_col not in keep:
-        keep = [*keep, file_time_col]
+                done["changed"] = (f"new fields {[f.name for f in extra]} "
+                                   f"in {source}")
+                raise SchemaChanged(done["changed"])
+            if saved is None:
+                result = apply_hints(seen, hints)
+            elif evolution == "add":
+                result = T.StructType(saved.fields + extra)
+                done["added"] += [f.name for f in extra]
+            else:
+                result = saved
+        if result != saved:
+            _save_schema(spark, f"{state}/schema", result)
+        return result
+
+    def write(df: DataFrame, path: str, batch_id: int):
+        df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
     def write_batch(batch: DataFrame, batch_id: int):
-        batch = batch.persist()
-        ok = batch.filter(F.col(CORRUPT).isNull()) if CORRUPT in batch.columns \
-            else batch
-        if rejected:
-            ok = ok.filter(~F.col("_path").isin(rejected))
+        # At most ``max_files_per_trigger`` names
+        paths = [r.path for r in batch.orderBy("modificationTime", "path")
+                 .select("path").collect()]
+        if not paths:
+            return
+        known = batch_schema(paths)
+        if fmt == "csv":
+            read, rows, bad = _csv_rows(spark, paths, known, options)
+            write(bad, f"{state}/rejected_headers", batch_id)
+        else:
+            read, rows, bad = _parsed_rows(spark, fmt, paths, known, options,
+                                           hints)
+            write(bad, f"{state}/rejected", batch_id)
         if file_time_col:
-            stamps = file_times(ok.select(F.col("_path").alias("path"),
-                                          "_listed_at").distinct(),
-                                "_listed_at")
-            ok = ok.join(stamps.select(F.col("path").alias("_path"),
-                                       F.col("modified_at")
-                                       .alias(file_time_col)), "_path")
-        ok = ok.select(*keep)
-        if prepare is not None:
-            ok = prepare(ok)
-        (ok.withColumn(BATCH, F.lit(batch_id))
-           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BATCH).parquet(target))
-        if CORRUPT in batch.columns:
-            (batch.filter(F.col(CORRUPT).isNotNull())
-                  .select(F.col("_path").alias("path"), F.col(CORRUPT))
-                  .withColumn(BATCH, F.lit(batch_id))
-                  .write.mode("overwrite")
-                  .option("partitionOverwriteMode", "dynamic")
-                  .partitionBy(BATCH).parquet(f"{state}/rejected"))
-        (batch.select(F.col("_path").alias("path")).distinct()
-              .withColumn(BATCH, F.lit(batch_id))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(BATCH).parquet(f"{state}/ledger"))
-        batch.unpersist()
-        done["n"] += 1
-
-    done = {"n": 0}
-    writer = (df.writeStream.foreachBatch(write_batch)
-                .option("checkpointLocation", f"{state}/checkpoint"))
-    writer = writer.trigger(processingTime=processing_time) if processing_time \
-        else writer.trigger(availableNow=True)
-    query = writer.start()
+            rows = with_file_times(rows, source, "_file", file_time_col,
+                                   "_listed_at")
+        if file_name_col:
+            rows = rows.withColumn(file_name_col, F.col("_file"))
+        rows = rows.drop("_file", "_listed_at")
+        keep = columns or rows.columns
+        if file_time_col and file_time_col not in keep:
+            keep = [*keep, file_time_col]
+        rows = rows.select(*keep)
+        write(prepare(rows) if prepare else rows, target, batch_id)
+        read.unpersist()
+        done["batches"] += 1
+        done["files"] += len(paths)
+
+    # Only names and times are selected, so file contents are not read here.
+    writer = (spark.readStream.format("binaryFile").schema(FILES)
+              .option("maxFilesPerTrigger", max_files_per_trigger)
+              .load(source).select("path", "modificationTime")
+              .writeStream.foreachBatch(write_batch)
+              .option("checkpointLocation", f"{state}/checkpoint"))
     if processing_time:
-        return {"files": n_new, "schema": schema, "added": added,
-                "query": query}
-    if stop_after is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and done["n"] < stop_after:
+        return {**done, "schema": load_schema(spark, state), "query":
+                writer.trigger(processingTime=processing_time).start()}
+    query = writer.trigger(availableNow=True).start()
+    try:
+        if stop_after is None:
+            query.awaitTermination()
+        while query.isActive and done["batches"] < stop_after:
             query.awaitTermination(0.2)
         query.stop()
-    return {"files": n_new, "schema": schema, "added": added}
-
-
-def _changed_headers(spark: SparkSession, paths: list[str],
-                     saved: T.StructType, options: dict,
-                     state: str) -> list[str]:
-    """New CSV files whose header line differs from the stored columns.
-
-    They are recorded under ``state/rejected_headers`` and never read by
-    position; the caller leaves them out of this run.
+    except StreamingQueryException:
+        if done["changed"]:
+            raise SchemaChanged(done["changed"]) from None
+        raise
+    return {"files": done["files"], "schema": load_schema(spark, state),
+            "added": done["added"]}
+
+
+def _parsed_rows(spark: SparkSession, fmt: str, paths: list[str],
+                 schema: T.StructType, options: dict, hints: str | None
+                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What was read (persisted), its rows, and records that are not valid."""
+    hinted = set(T._parse_datatype_string(hints).fieldNames()) \
+        if hints else set()
+    converters = {f.name: conv for f in schema.fields if f.name in hinted
+                  for conv in [_lenient(f, options)] if conv is not None}
+    fields = [T.StructField(f.name, T.StringType())
+              if f.name in converters else f for f in schema.fields]
+    rows = (spark.read.format(fmt)
+            .schema(T.StructType([*fields, T.StructField(CORRUPT,
+                                                         T.StringType())]))
+            .options(**{"columnNameOfCorruptRecord": CORRUPT, **options})
+            .load(paths).select(
+                "*", F.col("_metadata.file_path").alias("_path"),
+                F.col("_metadata.file_name").alias("_file"),
+                F.col("_metadata.file_modification_time").alias("_listed_at"))
+            .withColumns(converters).persist())
+    # Valid JSON with a value of another type is marked too, but parsed.
+    invalid = F.col(CORRUPT).isNotNull() & F.try_parse_json(CORRUPT).isNull()
+    return (rows, rows.where(~invalid).drop(CORRUPT, "_path"),
+            rows.where(invalid).select(F.col("_path").alias("path"), CORRUPT))
+
+
+def _csv_rows(spark: SparkSession, paths: list[str], schema: T.StructType,
+              options: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What was read (persisted), its rows, and files with another header.
+
+    The header is read as a row like any other, so quoting and line breaks are
+    those of the data; each file's first row is compared with the columns.
     """
-    sep = options.get("sep", options.get("delimiter", ","))
-    expected = sep.join(saved.fieldNames())
-    heads = first_lines(spark.createDataFrame([(p,) for p in paths],
-                                              "path STRING"))
-    bad = heads.filter(F.col("first_line").isNull()
-                       | (F.col("first_line") != F.lit(expected)))
-    found = [r.path for r in bad.collect()]
-    if found:
-        (heads.filter(F.col("path").isin(found))
-              .withColumn("expected", F.lit(expected))
-              .write.mode("append").parquet(f"{state}/rejected_headers"))
-    return found
+    names = schema.fieldNames()
+    header = str(options.get("header", "false")).lower() == "true"
+    read = T.StructType([T.StructField(n, T.StringType())
+                         for n in [*names, "_more"]])
+    rows = (spark.read.schema(read).options(**{**options, "header": "false"})
+            .csv(paths).select(
+                "*", F.col("_metadata.file_path").alias("_path"),
+                F.col("_metadata.file_name").alias("_file"),
+                F.col("_metadata.file_modification_time").alias("_listed_at"),
+                F.struct("_metadata.file_block_start",
+                         F.monotonically_increasing_id()).alias("_place"))
+            .persist())
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name)
+             for f in schema.fields]
+    if not header:
+        return (rows, rows.select(*typed, "_file", "_listed_at"),
+                rows.select(F.col("_path").alias("path")).limit(0))
+    # One row for each file of the micro-batch
+    heads = rows.groupBy("_path").agg(
+        F.min("_place").alias("_first"),
+        F.min_by(F.array(*names, "_more"), "_place").alias("_header"))
+    same = F.col("_header").eqNullSafe(F.array(*map(F.lit, [*names, None])))
+    good = rows.join(F.broadcast(heads.where(same)), "_path").where(
+        F.col("_place") != F.col("_first"))
+    return (rows, good.select(*typed, "_file", "_listed_at"),
+            heads.where(~same).select(F.col("_path").alias("path"),
+                                      F.col("_header").alias("header")))
 
 
 def read_bronze(spark: SparkSession, target: str,

@@ -4,14 +4,13 @@ For each micro-batch: persist it once, check the fail rules (a separate
 action, so no later filter can optimize the check away) and abort before any
 write if one is broken; then write the valid rows, the quarantined rows and
 one metrics row per rule. Every output is written under the micro-batch id
-with dynamic partition overwrite, so a replayed micro-batch (foreachBatch is
+in a folder of its own, so a replayed micro-batch (foreachBatch is
 at-least-once) replaces its own rows rather than adding them twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.operators.quality import (Rule, check_fail_rules, metrics,
                                       quarantined_rows, valid_rows)
@@ -20,9 +19,8 @@ BATCH = "batch_id"
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH).parquet(path))
+    # Written even without rows, so the table and its schema always exist.
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def write_validated(batch: DataFrame, batch_id: int, rules: list[Rule],

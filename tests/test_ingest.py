@@ -123,3 +123,42 @@ def test_stop_after_each_file_and_restart(spark, scratch):
     ingest_files(spark, src, dst, state, max_files_per_trigger=1)
     got = sorted(r.id for r in read_bronze(spark, dst).collect())
     assert got == sorted(i * 10 + j for i in range(4) for j in range(3))
+
+
+def test_late_fields_and_mistyped_values_lose_no_record(spark, scratch):
+    src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
+    opts = {"multiLine": "true"}
+    _write(src, "a", json.dumps([{"q": "a", "n": 1}, {"q": "b", "n": 2}]))
+    ingest_files(spark, src, dst, state, options=opts)
+    _write(src, "b", json.dumps([{"q": "c", "n": "many"}, {"q": "d", "n": 4},
+                                 {"q": "e", "late": ["x"]}], indent=2))
+    _write(src, "c", '[{"q": "cut')
+    ingest_files(spark, src, dst, state, options=opts)
+    rows = {r.q: (r.n, r.late, r.file_name)
+            for r in read_bronze(spark, dst).collect()}
+    assert rows == {"a": (1, None, "a"), "b": (2, None, "a"),
+                    "c": (None, None, "b"), "d": (4, None, "b"),
+                    "e": (None, ["x"], "b")}
+    assert [r.path.rsplit("/", 1)[-1]
+            for r in rejected_files(spark, state).collect()] == ["c"]
+
+
+def test_csv_headers_are_compared_as_parsed(spark, scratch):
+    src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
+    opts = {**landing.CSV_OPTIONS, "header": "true", "multiLine": "true"}
+    _write(src, "a.csv", '"id","name"\n1,x\n')
+    report = ingest_files(spark, src, dst, state, fmt="csv", options=opts,
+                          processing_time="1 second")
+    try:
+        report["query"].processAllAvailable()
+        _write(src, "late.csv", "name,id\ny,2\n")
+        _write(src, "more.csv", "id,name,more\n3,z,1\n")
+        _write(src, "good.csv", "id,name\nid,name\n")
+        report["query"].processAllAvailable()
+    finally:
+        report["query"].stop()
+    assert sorted((r.id, r.name) for r in read_bronze(spark, dst).collect()
+                  ) == [("1", "x"), ("id", "name")]
+    bad = spark.read.parquet(f"{state}/rejected_headers").collect()
+    assert sorted(r.path.rsplit("/", 1)[-1] for r in bad) == [
+        "late.csv", "more.csv"]

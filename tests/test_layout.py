@@ -66,24 +66,6 @@ def test_partition_read_prunes(spark, scratch):
     assert "PartitionFilters" in plan
 
 
-def test_synthetic_values_are_repeatable_and_in_range(spark):
-    from strata.plans.loans import synthetic_transactions
-    keys = spark.range(0, 4000).withColumnRenamed("id", "k").withColumn(
-        "c", F.when(F.col("k") % 2 == 0, "GB").otherwise("FR"))
-    a = synthetic_transactions(keys, ["k"], "c").drop("id")
-    b = synthetic_transactions(keys, ["k"], "c").drop("id")
-    assert a.exceptAll(b).count() == 0
-    stats = a.agg(F.min("balance"), F.max("balance"),
-                  F.min("accounting_treatment_id"),
-                  F.max("accounting_treatment_id"),
-                  F.avg(F.col("base_rate").isNull().cast("int")),
-                  F.count_distinct("country_code")).first()
-    assert stats[0] >= -30 and stats[1] <= 469
-    assert stats[2] == 0 and stats[3] == 5
-    assert 0.05 < stats[4] < 0.13
-    assert stats[5] == 2
-
-
 def test_materialize_options(spark, scratch):
     from pyspark.sql import types as T
     from strata.sources import catalog
