@@ -38,6 +38,12 @@ def _key_not_null(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
+def required(column: str) -> Column:
+    """The column; NULL fails the job, as such a change cannot be applied."""
+    return F.coalesce(F.col(column), F.raise_error(F.lit(
+        f"a change without {column}"))).alias(column)
+
+
 def unique_changes(changes: DataFrame, keys: list[str], sequence: str,
                    fields: list[str]) -> DataFrame:
     """One row per (key, sequence); fails the job on conflicting changes.
@@ -71,10 +77,7 @@ def _prepare(changes: DataFrame, keys: list[str], sequence: str,
     df = changes
     if ignore_when is not None:
         df = df.filter(~F.coalesce(ignore_when, F.lit(False)))
-    # A change without a key or a place in the order cannot be applied.
-    df = df.select(*[F.coalesce(F.col(c), F.raise_error(F.lit(
-        f"a change without {c}"))).alias(c) for c in [*keys, sequence]],
-        operation, *payload)
+    df = df.select(*map(required, [*keys, sequence]), operation, *payload)
     if ranged:
         df = range_slices(df, keys, sequence, slices)
     if dedupe:

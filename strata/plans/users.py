@@ -32,6 +32,9 @@ def is_truncate():
     return F.col("operation") == "TRUNCATE"
 
 
+# Changes in one landed file of the feed, about.
+FEED_FILE_ROWS = 1_000_000
+
 # Point in time used by the as-of report (a sequence_num value).
 AS_OF_SEQUENCE = 171192960000000000
 
@@ -115,15 +118,18 @@ def user_changes_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str, scd_type: int,
-            files: int = 4) -> tuple[str, str]:
+            batches: int = 4) -> tuple[str, str]:
+    """Feed all changes through the stream, in about ``batches`` micro-batches
+    of files of a bounded size."""
     changes = _changes(spark, data_dir)
+    files_per_batch = changes.count() // (batches * FEED_FILE_ROWS) + 1
     work = new_work_dir(spark, f"users_scd{scd_type}_stream")
     feed, target = f"{work}/feed", f"{work}/dimension"
-    land_feed(changes, feed, "change_id", files)
+    land_feed(changes, feed, "change_id", batches * files_per_batch)
     apply_changes_stream(spark, feed, changes.schema, target, f"{work}/state",
                          KEYS, "sequence_num", "operation", PAYLOAD,
                          is_delete(), ignore_when=is_truncate(),
-                         scd_type=scd_type)
+                         scd_type=scd_type, files_per_batch=files_per_batch)
     return work, target
 
 

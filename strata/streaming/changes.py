@@ -4,27 +4,35 @@ Parquet has no MERGE, and a dimension alone cannot absorb late changes (it
 has lost deletes and collapsed updates). So each micro-batch:
 
 1. appends its changes to a retained, append-only change log, laid out by
-   key bucket and batch id (a replayed batch overwrites its own folders);
-2. finds the buckets it touched (at most ``buckets`` values);
-3. recomputes those buckets from the log - late changes are placed by
-   sequence, re-deliveries collapse - and overwrites only those bucket
-   partitions of the dimension (dynamic partition overwrite).
-
-Delete versions and deleted keys are stored as tombstones, so a touched
-bucket never ends up empty and the latest applied sequence of every key,
-deletes included, is kept. Readers filter the tombstones out. Any batching,
-arrival order, restart or replay gives the same final table.
+   batch id and key bucket (a replayed batch overwrites its own folder);
+2. recomputes exactly the keys it touched from their changes in the log - late
+   changes are placed by sequence, re-deliveries collapse; buckets only keep
+   the scan to a part of the log;
+3. writes the result for those keys to a folder of its own.
+
+A key's rows in its newest folder replace those in older ones. Now and then a
+micro-batch writes the keys it did not touch as well; reading starts at the last
+such complete folder, so folders before it can be deleted.
+
+Delete versions and deleted keys are stored as tombstones, so a key that was
+touched always has rows and the latest applied sequence of every key, deletes
+included, is kept. Readers filter the tombstones out. Any batching, arrival
+order, restart or replay gives the same final table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.operators.changes import DEL, scd1, scd2
+from strata.operators.changes import DEL, required, scd1, scd2
 
 BUCKET = "bucket"
 BATCH = "batch_id"
+COMPLETE = "complete"
+#: Every so many micro-batches the whole dimension is written anew.
+COMPACT_EVERY = 16
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
@@ -38,53 +46,55 @@ def land_feed(df: DataFrame, folder: str, order: str, files: int) -> None:
         .write.mode("errorifexists").parquet(folder)
 
 
-def apply_changes_stream(spark: SparkSession, source: str, schema,
+def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
                          target: str, state: str, keys: list[str],
                          sequence: str, operation: str, payload: list[str],
                          delete_when: Column, ignore_when: Column | None = None,
                          scd_type: int = 2, untracked: list[str] = (),
                          buckets: int = 64, files_per_batch: int = 1,
-                         stop_after: int | None = None) -> None:
+                         stop_after: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> None:
     """Drain the change feed under ``source`` into the dimension at ``target``.
 
     ``files_per_batch`` sets the micro-batch size; ``stop_after`` stops the
     stream after that many micro-batches (a restart then resumes from the
-    checkpoint in ``state``).
+    checkpoint in ``state``). A change without a key or sequence fails the job.
     """
     log = f"{state}/log"
+    log_schema = T.StructType([*schema, T.StructField(BATCH, T.LongType()),
+                               T.StructField(BUCKET, T.LongType())])
     done = {"n": 0}
 
     def rebuild(changes: DataFrame) -> DataFrame:
         if scd_type == 2:
-            out = scd2(changes, keys, sequence, operation, payload,
-                       delete_when, untracked=untracked,
-                       ignore_when=ignore_when, keep_deletes=True)
-        else:
-            out = scd1(changes, keys, sequence, operation, payload,
-                       delete_when, ignore_when=ignore_when,
-                       keep_deletes=True)
-        return out.withColumn(BUCKET, key_bucket(keys, buckets))
+            return scd2(changes, keys, sequence, operation, payload,
+                        delete_when, untracked=untracked, keep_deletes=True)
+        return scd1(changes, keys, sequence, operation, payload, delete_when,
+                    keep_deletes=True)
 
     def apply(batch: DataFrame, batch_id: int):
         if ignore_when is not None:
             batch = batch.filter(~F.coalesce(ignore_when, F.lit(False)))
-        batch = batch.withColumn(BUCKET, key_bucket(keys, buckets)).persist()
-        # Rebalancing by bucket gives about one file per bucket and batch
-        # instead of one per bucket and task; AQE still splits a bucket that
-        # a hot key makes too large for one task.
-        (batch.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", BUCKET)
-              .write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic")
-              .partitionBy(BUCKET, BATCH).parquet(log))
-        touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
-        batch.unpersist()
-        if touched:
-            changes = spark.read.parquet(log) \
-                .filter(F.col(BUCKET).isin(touched)).drop(BATCH)
-            (rebuild(changes).hint("rebalance", BUCKET)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET).parquet(target))
+        # Rebalancing by bucket gives about one file per bucket instead of one
+        # per bucket and task; AQE still splits a bucket that a hot key makes
+        # too large for one task.
+        (batch.withColumns({c: required(c) for c in [*keys, sequence]})
+              .withColumn(BUCKET, key_bucket(keys, buckets))
+              .hint("rebalance", BUCKET).write.mode("overwrite")
+              .partitionBy(BUCKET).parquet(f"{log}/{BATCH}={batch_id}"))
+        changes = spark.read.schema(log_schema).parquet(log) \
+            .filter(F.col(BATCH) <= batch_id)
+        new = changes.filter(F.col(BATCH) == batch_id)
+        near = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        touched = new.select(*keys).distinct()
+        out = rebuild(changes.filter(F.col(BUCKET).isin(near))
+                      .join(touched, keys, "left_semi"))
+        complete = (batch_id + 1) % compact_every == 0
+        if complete and batch_id:
+            out = out.unionByName(_newest(spark, target, keys, batch_id)
+                                  .join(touched, keys, "left_anti"))
+        out.write.mode("overwrite").parquet(
+            f"{target}/{BATCH}={batch_id}/{COMPLETE}={int(complete)}")
         done["n"] += 1
 
     query = (spark.readStream.schema(schema)
@@ -101,10 +111,23 @@ def apply_changes_stream(spark: SparkSession, source: str, schema,
     query.stop()
 
 
+def _newest(spark: SparkSession, target: str, keys: list[str],
+            before: int | None = None) -> DataFrame:
+    """Each key's rows from the newest folder that holds it."""
+    rows = spark.read.parquet(target)
+    if before is not None:
+        rows = rows.filter(F.col(BATCH) < before)
+    start = rows.filter(F.col(COMPLETE) == 1).agg(F.max(BATCH)).first()[0]
+    if start is not None:
+        rows = rows.filter(F.col(BATCH) >= start)
+    last = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(last, [*keys, BATCH], "left_semi").drop(BATCH, COMPLETE)
+
+
 def read_dimension(spark: SparkSession, target: str, keys: list[str],
                    payload: list[str], scd_type: int = 2) -> DataFrame:
     """The dimension without tombstones and bookkeeping columns."""
-    df = spark.read.parquet(target).filter(~F.col(DEL))
+    df = _newest(spark, target, keys).filter(~F.col(DEL))
     if scd_type == 2:
         return df.select(*keys, *payload, "start_at", "end_at")
     return df.select(*keys, *payload)

@@ -156,7 +156,7 @@ def test_stream_any_batching_equals_batch(spark, scratch, files, per_batch):
     land_feed(changes, f"{scratch}/feed", "change_id", files)
     args = dict(keys=["user_id"], sequence="seq", operation="operation",
                 payload=["name", "city"], delete_when=_is_delete(),
-                buckets=8, files_per_batch=per_batch)
+                buckets=8, files_per_batch=per_batch, compact_every=2)
     # Stop after one micro-batch, then resume from the checkpoint.
     apply_changes_stream(spark, f"{scratch}/feed", changes.schema,
                          f"{scratch}/dim", f"{scratch}/state", stop_after=1,
@@ -168,3 +168,31 @@ def test_stream_any_batching_equals_batch(spark, scratch, files, per_batch):
     cols = ["user_id", "name", "city", "start_at", "end_at"]
     assert sorted((tuple(r[c] for c in cols) for r in got.collect()),
                   key=lambda r: (r[0], r[3])) == _brute_history(rows)
+
+
+def test_stream_rewrites_only_touched_keys(spark, scratch):
+    feed = [(0, 1, "A", "x", "INSERT", 1), (1, 2, "B", "y", "INSERT", 1),
+            (2, 3, "C", "z", "INSERT", 1), (3, 2, "B", "w", "UPDATE", 2)]
+    changes = spark.createDataFrame(feed, "change_id BIGINT, " + SCHEMA)
+    for part in (changes.where("change_id < 3"), changes.where("change_id = 3")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        apply_changes_stream(
+            spark, f"{scratch}/feed", changes.schema, f"{scratch}/dim",
+            f"{scratch}/state", ["user_id"], "seq", "operation",
+            ["name", "city"], _is_delete(), buckets=1)
+    last = spark.read.parquet(f"{scratch}/dim").where("batch_id = 1")
+    assert _rows(last, ["user_id", "city"]) == [(2, "w"), (2, "y")]
+    got = read_dimension(spark, f"{scratch}/dim", ["user_id"], ["city"])
+    assert _rows(got, ["user_id", "city", "end_at"]) == [
+        (1, "x", None), (2, "w", None), (2, "y", 2), (3, "z", None)]
+
+
+def test_stream_fails_on_a_change_without_key(spark, scratch):
+    changes = spark.createDataFrame([(0, None, "A", "x", "INSERT", 1)],
+                                    "change_id BIGINT, " + SCHEMA)
+    land_feed(changes, f"{scratch}/feed", "change_id", 1)
+    with pytest.raises(Exception, match="without user_id"):
+        apply_changes_stream(
+            spark, f"{scratch}/feed", changes.schema, f"{scratch}/dim",
+            f"{scratch}/state", ["user_id"], "seq", "operation",
+            ["name", "city"], _is_delete())
