@@ -200,9 +200,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  F.col("fits"), F.col("end"))).over(whole), F.lit(0)))
              .withColumn("rank", F.row_number().over(
                  whole.orderBy("fits", far, "block")))
-             .withColumn("takes", F.col("passes") + (
+             .withColumn("takes", F.least(F.lit(most), F.col("passes") + (
                  F.col("fits") | (F.col("rank") == 1) & (far < F.col("gap")))
-                 .cast("int")))
+                 .cast("int"))))
     dealt = stored(dealt, "takes")
 
     # Every taking of a block is one draw, in a permuted order by source.

@@ -59,6 +59,14 @@ def test_mix_meets_targets_and_splits_evenly(spark):
     assert max(sizes) < 2 * min(sizes)
 
 
+def test_texts_without_words_stay_within_the_limit(spark):
+    rows = [(i, "" if i < 50 else "w", "a") for i in range(60)]
+    rows += [(i, "w " * 50, "b") for i in range(60, 100)]
+    got = mix(spark.createDataFrame(
+        rows, "doc_id long, text string, source string")).collect()
+    assert max(len(r.shards) for r in got) == 3
+
+
 def test_odd_documents(odd_docs, no_docs):
     got = {r.doc_id: r for r in mix(odd_docs).collect()}
     assert len(got) == odd_docs.count() and got[1].size == got[2].size == 0
