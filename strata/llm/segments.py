@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]")
 LONGEST = 20
@@ -20,6 +21,11 @@ PRIOR = -4.0
 Span = tuple[str, int, int]
 
 
+def token_bounds(text: str) -> list[int]:
+    """Where tokens start, and the end of the text."""
+    return [m.start() for m in TOKEN.finditer(text)] + [len(text)]
+
+
 def luhn(digits: str) -> bool:
     """Check digit of payment cards."""
     double = "0246813579"
@@ -55,31 +61,29 @@ class Field:
         rows = [w for f in features if (w := self.weights.get(f))]
         return [sum(c) for c in zip(*rows)]
 
-    def candidates(self, text: str) -> tuple[list[int], list[tuple]]:
-        """Token bounds, and ``(first token, end token, features)``."""
-        bounds = [m.start() for m in TOKEN.finditer(text)] + [len(text)]
-        found = []
+    def candidates(self, text: str, bounds: list[int]) -> Iterator[tuple]:
+        """``(first token, end token, features)``, in order of the start."""
         for i, a in enumerate(bounds[:-1]):
             if not (text[a].isalnum() or text[a] in "+("):
                 continue
             for j in range(i + 1, min(i + LONGEST, len(bounds) - 1) + 1):
                 b = bounds[j]
                 if text[b - 1].isalnum() and re.search("[0-9@]", text[a:b]):
-                    found.append((i, j, span_features(text, a, b)))
-        return bounds, found
+                    yield i, j, span_features(text, a, b)
 
     def best(self, text: str) -> list[Span]:
         """The most probable entities, as ``(kind, start, end)``."""
-        bounds, found = self.candidates(text)
-        ends: list[list[tuple]] = [[] for _ in bounds]
-        for i, j, features in found:
+        bounds = token_bounds(text)
+        # Only likely candidates are held, so long tables of numbers fit.
+        ends: dict[int, list[tuple]] = {}
+        for i, j, features in self.candidates(text, bounds):
             score, kind = max(zip(self.scores(features), self.kinds))
             if score > 0:
-                ends[j].append((i, score, kind))
+                ends.setdefault(j, []).append((i, score, kind))
         value, back = [0.0], [None]
         for j in range(1, len(bounds)):
             score, step = value[-1], None
-            for i, gain, kind in ends[j]:
+            for i, gain, kind in ends.get(j, ()):
                 if value[i] + gain > score:
                     score, step = value[i] + gain, (i, kind)
             value.append(score)
@@ -97,9 +101,13 @@ class Field:
     def learn(self, examples: list[tuple[str, list[Span]]], rounds: int = 4,
               rate: float = 0.3) -> None:
         """Raise the likelihood of the given entities by gradient steps."""
-        made = [(self.candidates(text), set(spans)) for text, spans in examples]
+        made = []
+        for text, spans in examples:
+            bounds = token_bounds(text)
+            made.append((bounds, list(self.candidates(text, bounds)),
+                         set(spans)))
         for turn in range(rounds):
-            for (bounds, found), spans in made:
+            for bounds, found, spans in made:
                 self._step(bounds, found, spans, rate / (1 + turn))
 
     def _step(self, bounds: list[int], found: list[tuple], spans: set[Span],
