@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.session import new_work_dir, read_table
+from strata.session import (ensure_checkpoint_dir, new_work_dir,
+                            read_table)
 
 EXPECTATION = ("STRUCT<name: STRING, dataset: STRING, "
                "passed_records: BIGINT, failed_records: BIGINT>")
@@ -38,6 +39,8 @@ DETAILS_SCHEMA = (
 
 # Number of events in the recent-events report.
 RECENT_EVENTS = 100
+# Share of failed records, in percent, above which a rule's day is bad.
+ALERT_PERCENT = 10
 
 
 def parsed(events: DataFrame) -> DataFrame:
@@ -120,6 +123,70 @@ def daily_quality(events: DataFrame) -> DataFrame:
         F.count_distinct("id").alias("n_events"))
 
 
+def alerts(daily: DataFrame, percent: int = ALERT_PERCENT) -> DataFrame:
+    """Spells of bad days per dataset and rule, from ``daily_quality`` rows.
+
+    A day is bad when more than ``percent`` of its records failed. Days without
+    a report do not count. ``resolved_on`` is the next reported day after the
+    spell, NULL while it lasts.
+    """
+    passed, failed = (F.coalesce(c, F.lit(0)).alias(c)
+                      for c in ("passed_records", "failed_records"))
+    # One row per rule and day, so a window over a rule stays small.
+    by_day = Window.partitionBy("dataset", "name").orderBy("day")
+    wide = "decimal(38,0)"
+    bad = (F.col("failed_records").cast(wide) * 100
+           > (F.col("passed_records").cast(wide)
+              + F.col("failed_records").cast(wide)) * percent)
+    days = (daily.select("day", "dataset", "name", passed, failed)
+            .withColumn("bad", bad)
+            .withColumn("next_day", F.lead("day").over(by_day))
+            .withColumn("good_before", F.sum((~F.col("bad")).cast("int"))
+                        .over(by_day)))
+    return days.where("bad").groupBy("dataset", "name", "good_before").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.count("*").alias("n_days"),
+        F.sum("passed_records").alias("passed_records"),
+        F.sum("failed_records").alias("failed_records"),
+        F.max_by("next_day", "day").alias("resolved_on")).drop("good_before")
+
+
+def direct_inputs(events: DataFrame) -> DataFrame:
+    """``(dataset, upstream)`` for each input of a current definition.
+
+    A dataset's latest definition counts, of equally late ones that with the
+    smallest event id.
+    """
+    order = F.struct(-F.unix_micros("timestamp"), "id")
+    return (lineage(events).where("output_dataset is not null")
+            .groupBy(F.col("output_dataset").alias("dataset"))
+            .agg(F.min_by("input_datasets", order).alias("inputs"))
+            .select("dataset", F.explode("inputs").alias("upstream"))
+            .where("upstream is not null").distinct())
+
+
+def upstream(inputs: DataFrame) -> DataFrame:
+    """All that each dataset depends on, with the fewest steps between them.
+
+    Follows ``inputs(dataset, upstream)`` one step further each time, from the
+    pairs found last, until a step finds none that is new; circles end there.
+    """
+    ensure_checkpoint_dir(inputs.sparkSession)
+    inputs = inputs.checkpoint()
+    found = newest = inputs.withColumn("distance", F.lit(1))
+    while not newest.isEmpty():
+        further = (newest.select("dataset", F.col("upstream").alias("via"),
+                                 "distance")
+                   .join(inputs.withColumnRenamed("dataset", "via"), "via")
+                   .select("dataset", "upstream",
+                           (F.col("distance") + 1).alias("distance"))
+                   .distinct())
+        newest = further.join(found, ["dataset", "upstream"],
+                              "left_anti").checkpoint()
+        found = found.unionByName(newest)
+    return found
+
+
 # ---- writing events -----------------------------------------------------
 
 def to_events(run_id: str, metrics: DataFrame, flows: DataFrame,
@@ -244,6 +311,16 @@ def quality_dashboard_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quality(_events(spark, data_dir))
 
 
+def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of days on which a rule failed too often, and when they ended."""
+    return alerts(daily_quality(_events(spark, data_dir)))
+
+
+def lineage_upstream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset that a dataset depends on, directly or through others."""
+    return upstream(direct_inputs(_events(spark, data_dir)))
+
+
 def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed dashboard table from text rule-metric rows, replacing the
     table and its schema."""
@@ -349,3 +426,44 @@ SELECT id, dataset, name, passed_records::BIGINT AS passed_records,
   TRY_CAST(timestamp AS TIMESTAMPTZ) AS timestamp
 FROM rule_history
 """
+
+RULE_ALERTS_SQL = f"""
+WITH d AS (SELECT day, dataset, name,
+                  COALESCE(passed_records, 0) AS p, COALESCE(failed_records, 0) AS f
+           FROM ({DAILY_RULE_TOTALS_SQL}) t),
+g AS (SELECT *, f::HUGEINT * 100 > (p::HUGEINT + f) * {ALERT_PERCENT} AS bad,
+             LEAD(day) OVER w AS next_day,
+             ROW_NUMBER() OVER w AS pos
+      FROM d WINDOW w AS (PARTITION BY dataset, name ORDER BY day)),
+r AS (SELECT *, pos - ROW_NUMBER() OVER (PARTITION BY dataset, name
+                                         ORDER BY day) AS run
+      FROM g WHERE bad)
+SELECT dataset, name, MIN(day) AS first_day, MAX(day) AS last_day,
+       COUNT(*)::BIGINT AS n_days, SUM(p)::BIGINT AS passed_records,
+       SUM(f)::BIGINT AS failed_records,
+       CASE WHEN COUNT(next_day) = COUNT(*) THEN MAX(next_day) END
+         AS resolved_on
+FROM r GROUP BY dataset, name, run
+"""
+
+# Walks of any length up to the number of links; the shortest one counts.
+UPSTREAM_DATASETS_SQL = f"""
+WITH RECURSIVE defs AS (
+    SELECT output_dataset AS dataset, input_datasets,
+           ROW_NUMBER() OVER (PARTITION BY output_dataset
+                              ORDER BY timestamp DESC, id) AS r
+    FROM ({LINEAGE_SQL}) l WHERE output_dataset IS NOT NULL),
+links AS (
+    SELECT DISTINCT dataset, upstream
+    FROM (SELECT dataset, unnest(input_datasets) AS upstream
+          FROM defs WHERE r = 1) u
+    WHERE upstream IS NOT NULL),
+walks AS (
+    SELECT dataset, upstream, 1 AS distance FROM links
+    UNION
+    SELECT w.dataset, l.upstream, w.distance + 1
+    FROM walks w JOIN links l ON w.upstream = l.dataset
+    WHERE w.distance < (SELECT COUNT(*) FROM links))
+SELECT dataset, upstream, MIN(distance)::INTEGER AS distance
+FROM walks GROUP BY dataset, upstream
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date
+from strata.operators.changes import scd2
 from strata.operators.quality import (DROP, WARN, Rule, metrics, valid_rows)
 from strata.operators.reshape import drop_columns
 from strata.session import new_work_dir, read_table
@@ -118,6 +119,23 @@ def count_by(df: DataFrame, column: str) -> DataFrame:
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
 
 
+def history(states: DataFrame) -> DataFrame:
+    """Versions of each person's profile, from files with the same ssn.
+
+    A file is the person's full state from ``landed_at`` on; of several that
+    landed at once, the one with the greatest name counts. Files without an ssn
+    are left out.
+    """
+    fields = [c for c in states.columns
+              if c not in ("ssn", "file_name", "landed_at")]
+    latest = (states.where("ssn is not null").groupBy("ssn", "landed_at")
+              .agg(F.max_by(F.struct(*fields), "file_name").alias("s"))
+              .select("ssn", "landed_at", "s.*",
+                      F.lit("UPSERT").alias("operation")))
+    return scd2(latest, ["ssn"], "landed_at", "operation", fields,
+                F.lit(False), dedupe=False)
+
+
 # ---- published tables -----------------------------------------------------
 
 def profiles_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,6 +163,13 @@ def profiles_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every version of every person's profile."""
+    path = f"{new_work_dir(spark, 'profiles_history')}/table"
+    history(profiles(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def profiles_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver profiles that pass the blood group rule, birth date typed."""
     t = run(spark, data_dir)
@@ -224,6 +249,24 @@ FROM ({_PROFILES}) p
 
 RAW_PROFILES_SQL = _PROFILES
 
+PROFILE_VERSIONS_SQL = f"""
+WITH s AS (
+    SELECT ssn, landed_at, file_name, ROW(address, birthdate, blood_group,
+           company, current_location, job, mail, name, residence, sex, username,
+           website) AS state, * EXCLUDE (ssn, landed_at, file_name)
+    FROM ({_PROFILES}) p WHERE ssn IS NOT NULL
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY ssn, landed_at
+                               ORDER BY file_name DESC) = 1),
+v AS (
+    SELECT * FROM s
+    WINDOW w AS (PARTITION BY ssn ORDER BY landed_at)
+    QUALIFY ROW_NUMBER() OVER w = 1
+         OR LAG(state) OVER w IS DISTINCT FROM state)
+SELECT * EXCLUDE (state, landed_at, file_name), landed_at AS start_at,
+       LEAD(landed_at) OVER (PARTITION BY ssn ORDER BY landed_at) AS end_at
+FROM v
+"""
+
 PREPARED_PROFILES_SQL = f"SELECT * FROM ({_SHAPED}) s WHERE {_VALID_GROUP}"
 
 PROFILES_PER_BLOOD_GROUP_SQL = f"""

@@ -87,6 +87,23 @@ def users_scd2_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
                    dedupe=False).select(*KEYS, *PAYLOAD, "start_at", "end_at")
 
 
+def users_history_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 history as JSON files, one object per user, read back.
+
+    Sequence numbers are text: many JSON readers round large integers.
+    """
+    version = F.struct("start_at", "name", "city", "end_at")
+    users = (history(_changes(spark, data_dir)).groupBy("user_id")
+             .agg(F.sort_array(F.collect_list(version)).alias("v"))
+             .select("user_id", F.col("v.name").alias("names"),
+                     F.col("v.city").alias("cities"),
+                     F.col("v.start_at").cast("array<string>").alias("starts"),
+                     F.col("v.end_at").cast("array<string>").alias("ends")))
+    path = f"{new_work_dir(spark, 'users_history_json')}/users"
+    users.write.option("ignoreNullFields", "false").json(path)
+    return spark.read.schema(users.schema).json(path)
+
+
 def users_scd1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the type 1 current state of users."""
     return _stored(spark, current(_changes(spark, data_dir)), "users_scd1")
@@ -186,6 +203,14 @@ SELECT user_id, name, city, start_at, end_at FROM h WHERE NOT del
 
 USER_HISTORY_SQL = _history_sql("sequence_num", _UNIQUE_CHANGES, "name city")
 
+USER_HISTORY_DOCUMENTS_SQL = f"""
+SELECT user_id, list(name ORDER BY start_at) AS names,
+       list(city ORDER BY start_at) AS cities,
+       list(start_at::VARCHAR ORDER BY start_at) AS starts,
+       list(end_at::VARCHAR ORDER BY start_at) AS ends
+FROM ({USER_HISTORY_SQL}) h GROUP BY user_id
+"""
+
 USER_HISTORY_CITY_UNTRACKED_SQL = _history_sql("sequence_num",
                                                _UNIQUE_CHANGES, "name")
 
