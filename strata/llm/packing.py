@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm.common import documents, stored
 
@@ -28,6 +31,9 @@ from strata.llm.common import documents, stored
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
+#: Characters of white space in a row beyond which SPLIT may exhaust the stack
+#: of tiktoken's pattern matcher; it fails at about a million.
+LONG_SPACE = 50_000
 #: Pieces that are packed together, about.
 GROUP = 50_000
 
@@ -40,6 +46,34 @@ def encoder(path: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def has_long_space(text: str) -> bool:
+    """Whether more than LONG_SPACE characters of white space stand in a row."""
+    return len(text) > LONG_SPACE and any(
+        m.end() - m.start() > LONG_SPACE for m in re.finditer(r"\s+", text))
+
+
+def token_ids(path: str) -> Callable[[str], list[int]]:
+    """Encoder of texts, from a file of token ranks.
+
+    Texts with very long white space go through the tokenizer's description,
+    the ``.json`` file beside the ranks. It gives the same ids, but slower.
+    """
+    fast = encoder(path)
+
+    @cache
+    def thorough() -> Tokenizer:
+        return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+    def encode(text: str) -> list[int]:
+        if has_long_space(text):
+            return thorough().encode(text, add_special_tokens=False).ids
+        if END_OF_TEXT in text:
+            return fast.encode(text, allowed_special="all")
+        return fast.encode_ordinary(text)
+
+    return encode
+
+
 def pieces(docs: DataFrame, ranks: str, id_col: str = "doc_id",
            text_col: str = "text", length: int = 2048, separator: int = 0,
            with_ids: bool = True) -> DataFrame:
@@ -52,13 +86,11 @@ def pieces(docs: DataFrame, ranks: str, id_col: str = "doc_id",
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
+        encode = token_ids(ranks)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                ids = (encode.encode(text, allowed_special="all")
-                       if END_OF_TEXT in text else encode.encode_ordinary(text))
+                ids = encode(text.as_py() or "")
                 ids.append(separator)
                 data, start = array("I", ids).tobytes(), 0
                 end = len(ids) % length or length
@@ -160,7 +192,7 @@ def packed_documents(docs: DataFrame, ranks: str | None = None,
     NULL and empty texts are one separator. Repeated rows and rows without an
     id are packed like any other; other columns are ignored. The ids themselves
     are those of ``pieces``. ``ranks`` defaults to the byte-level BPE in the
-    folder that TOKENIZER_DIR names.
+    folder that TOKENIZER_DIR names; its ``.json`` file lies beside it.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"],
                                   "byte_bpe_50k.tiktoken")
