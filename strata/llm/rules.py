@@ -5,6 +5,10 @@ or encoded data far worse. A document is compressed as a whole and in fixed
 chunks, each with zstandard; the compressed share must lie within limits that
 depend on the length, as short texts compress less. Chunks find a bad passage
 in an otherwise good document.
+
+Hex digits compress about as well as short prose, and some scripts worse. So
+a text must also compress better than its own bytes in random order, or at
+least its neighbouring characters must depend on each other.
 """
 
 from __future__ import annotations
@@ -20,11 +24,19 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import documents, utf8
 
-#: From so many bytes on: least and greatest compressed share. Shares of prose
-#: in several languages lie well between them.
-BANDS = ((0, 0.0, 9.9), (200, 0.4, 1.0), (500, 0.36, 0.85),
-         (1_000, 0.33, 0.8), (4_000, 0.29, 0.75), (16_000, 0.25, 0.7))
+#: From so many bytes on: least compressed bytes a character, and greatest
+#: compressed share. Prose in some eighty languages stays below the latter.
+BANDS = ((0, 0.0, 9.9), (200, 0.4, 1.1), (300, 0.4, 1.05), (500, 0.36, 0.97),
+         (700, 0.36, 0.89), (1_000, 0.33, 0.83), (1_500, 0.33, 0.77),
+         (2_000, 0.33, 0.72), (3_000, 0.33, 0.66), (4_000, 0.29, 0.64),
+         (6_000, 0.29, 0.59), (8_000, 0.29, 0.57), (16_000, 0.25, 0.5))
+#: Texts of twice as many bytes are also checked in equal parts of at most this.
 CHUNK = 4_096
+#: Noise compresses to at least this share of its bytes in random order, and
+#: its characters meet each other at least this nearly as often as by chance.
+SHUFFLED, CHANCE = 0.96, 0.65
+#: Bytes that zstandard adds to a short text for its header and code table.
+OVERHEAD = 25
 #: Share of a document's chunks that may lie outside their band.
 BAD_CHUNKS = 0.3
 
@@ -53,22 +65,50 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
-def outside(share: float, length: int) -> bool:
-    """Whether a compressed share lies outside the band of its length."""
-    _, least, most = BANDS[bisect_right(BANDS, length, key=lambda b: b[0]) - 1]
-    return not least <= share <= most
-
+def by_chance(text: bytes) -> float:
+    """Equal pairs of neighbours expected by chance, over those found.
 
-def shares(text: bytes, compress) -> tuple[float, float]:
-    """Compressed share of the whole text, and share of chunks out of band."""
+    About 1 if characters do not depend on the one before, well below in prose.
+    """
+    points = np.frombuffer(text.decode(errors="ignore").encode("utf-32-le"),
+                           np.uint32).astype(np.int64)
+    n = len(points)
+    if n < 3:
+        return 0.0
+    one = np.unique(points, return_counts=True)[1]
+    two = np.unique(points[:-1] << 32 | points[1:], return_counts=True)[1]
+    alike = (one * (one - 1)).sum() / (n * (n - 1))
+    return alike ** 2 * (n - 1) * (n - 2) / max((two * (two - 1)).sum(), 1)
+
+
+def outside(text: bytes, size: int, compress) -> bool:
+    """Whether ``text``, of compressed ``size``, is repetitive or noise."""
+    length = len(text)
+    start, least, most = BANDS[
+        bisect_right(BANDS, length, key=lambda b: b[0]) - 1]
+    points = length if text.isascii() else len(text.decode(errors="ignore"))
+    if size < least * points or size > most * length:
+        return True
+    # Random hex digits, the plainest encoding, hold half a byte each.
+    if not start or size - OVERHEAD <= length / 2:
+        return False
+    mixed = np.random.default_rng(0).permutation(np.frombuffer(text, np.uint8))
+    return (size > SHUFFLED * len(compress(mixed.tobytes()))
+            and by_chance(text) > CHANCE)
+
+
+def shares(text: bytes, compress) -> tuple[float, bool, float]:
+    """Compressed share, whether it is out of band, and share of such chunks."""
     if not text:
-        return 1.0, 0.0
-    whole = len(compress(text)) / len(text)
+        return 1.0, False, 0.0
+    size = len(compress(text))
+    whole, count = outside(text, size, compress), -(-len(text) // CHUNK)
     if len(text) < 2 * CHUNK:
-        return whole, 0.0
-    parts = [text[i:i + CHUNK] for i in range(0, len(text), CHUNK)]
-    bad = sum(outside(len(compress(p)) / len(p), len(p)) for p in parts)
-    return whole, bad / len(parts)
+        return size / len(text), whole, 0.0
+    cuts = [len(text) * i // count for i in range(count + 1)]
+    parts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+    bad = sum(outside(p, len(compress(p)), compress) for p in parts)
+    return size / len(text), whole, bad / count
 
 
 def describe(text: bytes, compress) -> tuple:
@@ -78,12 +118,11 @@ def describe(text: bytes, compress) -> tuple:
     points = len(text) if text.isascii() else len(text.decode())
     repeats = repeated_words(words)
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
-    whole, bad = shares(text, compress)
+    share, out, bad = shares(text, compress)
     return (len(words), points - (len(text) - in_words),
             sum(text.count(c) for c in SYMBOLS), len(lines) - len(set(lines)),
             repeats, failed,
-            not (failed or outside(whole, len(text)) or bad > BAD_CHUNKS),
-            whole, bad)
+            not (failed or out or bad > BAD_CHUNKS), share, bad)
 
 
 COLUMNS = (("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"),

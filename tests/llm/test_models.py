@@ -1,9 +1,11 @@
 """Toxicity, quality and rules: held-out accuracy, brute force, odd rows."""
 
+import base64
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -117,6 +119,31 @@ def test_bands_reject_repetition_and_noise():
             for t in (prose, again, "few words")]
     assert kept == [True, False, False]
     assert rules.shares(noise.encode(), compress)[0] > 0.5
+    assert not rules.describe(noise.encode(), compress)[6]
+
+
+SYLLABLES = ("the an ing ion tor ed er men con re ly ble is at on ver sta pro "
+             "ne ti ous com per al").split()
+
+
+def invented_prose(rng, size):
+    words = ("".join(rng.choice(SYLLABLES, rng.integers(1, 4)))
+             for _ in range(size // 2))
+    return " ".join(words).encode()[:size]
+
+
+@pytest.mark.parametrize("size", [250, 700, 1_500, 4_000, 15_000, 60_000])
+def test_encoded_data_is_rejected_and_prose_kept(size):
+    # Random bytes made up for the test, written like keys and hashes.
+    compress = zstandard.ZstdCompressor(level=3).compress
+    rng = np.random.default_rng(size)
+    keys = b" ".join(base64.b64encode(rng.bytes(12))[:rng.integers(4, 13)]
+                     for _ in range(size // 4))[:size]
+    hashes = b"\n".join(rng.bytes(16).hex().encode()
+                        for _ in range(size // 32 + 1))[:size]
+    kept = [rules.describe(t, compress)[6]
+            for t in (invented_prose(rng, size), keys, hashes)]
+    assert kept == [True, False, False]
 
 
 def test_odd_documents(spark, odd_docs, no_docs):
