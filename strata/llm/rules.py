@@ -30,8 +30,8 @@ BANDS = ((0, 0.0, 9.9), (200, 0.4, 1.1), (300, 0.4, 1.05), (500, 0.36, 0.97),
          (700, 0.36, 0.89), (1_000, 0.33, 0.83), (1_500, 0.33, 0.77),
          (2_000, 0.33, 0.72), (3_000, 0.33, 0.66), (4_000, 0.29, 0.64),
          (6_000, 0.29, 0.59), (8_000, 0.29, 0.57), (16_000, 0.25, 0.5))
-#: Texts of twice as many bytes are also checked in equal parts of at most this.
-CHUNK = 4_096
+#: Longer texts are also checked in equal parts of at most so many bytes.
+CHUNK = 1_024
 #: Noise compresses to at least this share of its bytes in random order, and
 #: its characters meet each other at least this nearly as often as by chance.
 SHUFFLED, CHANCE = 0.96, 0.65
@@ -103,8 +103,8 @@ def shares(text: bytes, compress) -> tuple[float, bool, float]:
         return 1.0, False, 0.0
     size = len(compress(text))
     whole, count = outside(text, size, compress), -(-len(text) // CHUNK)
-    if len(text) < 2 * CHUNK:
-        return size / len(text), whole, 0.0
+    if count == 1:
+        return size / len(text), whole, float(whole)
     cuts = [len(text) * i // count for i in range(count + 1)]
     parts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
     bad = sum(outside(p, len(compress(p)), compress) for p in parts)

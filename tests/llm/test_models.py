@@ -146,6 +146,18 @@ def test_encoded_data_is_rejected_and_prose_kept(size):
     assert kept == [True, False, False]
 
 
+@pytest.mark.parametrize("size", [2_000, 5_000, 8_100, 8_300])
+def test_a_repetitive_passage_is_found_at_any_length(size):
+    compress = zstandard.ZstdCompressor(level=3).compress
+    prose = invented_prose(np.random.default_rng(size), size)
+    tail = " ".join(f"item {i} of the list" for i in range(1, 400)).encode()
+    cut = size * 5 // 8
+    mixed = prose[:cut] + b" " + tail[:size - cut]
+    found = [rules.describe(t, compress) for t in (prose, mixed)]
+    assert [x[5] for x in found] == [False, False]
+    assert [x[6] for x in found] == [True, False]
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], KNOWN)
     docs = odd_docs.withColumnRenamed("node", "lang")
