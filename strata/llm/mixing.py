@@ -159,6 +159,32 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     return node.select("shard", F.inline("q"))
 
 
+def chosen(dealt: str, share: Column, blocks: int) -> Column:
+    """``block, again`` for each of a source's blocks: whether the share has it.
+
+    ``dealt`` holds ``words, block``, largest first. A block is chosen if that
+    brings the words chosen so far nearer to their share, so smaller blocks make
+    up for what larger ones leave over or missing. Blocks without words are
+    chosen by number.
+    """
+    def step(state: Column, x: Column) -> Column:
+        upto = state["upto"] + x["words"]
+        takes = F.when(x["words"] > 0, state["taken"] + x["words"] / 2
+                       <= share * upto).otherwise(x["block"] < share * blocks)
+        return let(takes, lambda again: F.struct(
+            upto.alias("upto"),
+            (state["taken"] + F.when(again, x["words"]).otherwise(0))
+            .alias("taken"),
+            F.concat(state["list"], F.array(F.struct(
+                x["block"].alias("block"), again.alias("again"))))
+            .alias("list")))
+
+    zero = F.lit(0).cast("long")
+    start = F.struct(zero.alias("upto"), zero.alias("taken"), F.array().cast(
+        "array<struct<block:bigint,again:boolean>>").alias("list"))
+    return F.aggregate(dealt, start, step, lambda state: state["list"])
+
+
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", weights: tuple[float, ...] = WEIGHTS,
         most: int = 3, levels: int = 4, seed: int = 17,
@@ -169,8 +195,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shard for each time the mix takes the document, none if it leaves it out,
     never more than ``most``. Columns with these names are replaced.
 
-    A source's words come to its target up to part of a block, or of a document
-    where a block holds one. Rows without a source form the last source. Rows
+    A source's words come to its target up to part of one of its small blocks, or
+    of a document where a block holds one. Rows without a source form the last source. Rows
     with the same id share their shards; rows without an id count as the same
     id. Reruns give the same shards.
     """
@@ -184,25 +210,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     aims = targets(dealt.groupBy("source").agg(
         F.sum("words").alias("source_size")), weights, most)
 
-    # Whole passes over the source, then blocks as long as they fit, then the
-    # block that comes nearest to what is still missing.
-    whole = Window.partitionBy("source")
-    order = whole.orderBy("block")
-    rest = F.col("target") - F.col("passes") * F.col("source_size")
-    far = F.abs(F.col("words") - F.col("gap"))
+    # Whole passes over the source, then a share of its blocks.
+    passes = F.when(F.col("source_size") > 0, F.floor(
+        F.col("target") / F.col("source_size") + 1e-9)).otherwise(0)
+    share = F.when(F.col("source_size") > 0, F.col("target")
+                   / F.col("source_size") - F.col("passes")).otherwise(1.0)
     dealt = (dealt.join(aims, dealt.source.eqNullSafe(aims.source))
-             .drop(aims.source)
-             .withColumn("passes", F.when(F.col("source_size") > 0, F.floor(
-                 F.col("target") / F.col("source_size") + 1e-9)).otherwise(0))
-             .withColumn("end", F.sum("words").over(order))
-             .withColumn("fits", F.col("end") <= rest)
-             .withColumn("gap", rest - F.coalesce(F.max(F.when(
-                 F.col("fits"), F.col("end"))).over(whole), F.lit(0)))
-             .withColumn("rank", F.row_number().over(
-                 whole.orderBy("fits", far, "block")))
-             .withColumn("takes", F.least(F.lit(most), F.col("passes") + (
-                 F.col("fits") | (F.col("rank") == 1) & (far < F.col("gap")))
-                 .cast("int"))))
+             .drop(aims.source).groupBy("source", "source_size", "target")
+             .agg(F.sort_array(F.collect_list(F.struct("words", "block")),
+                               asc=False).alias("of"))
+             .withColumn("passes", passes).withColumn("share", share)
+             .select("source", "source_size", "target", "passes",
+                     F.inline(chosen("of", F.col("share"), blocks)))
+             .withColumn("takes", F.least(F.lit(most), F.col("passes")
+                                          + F.col("again").cast("int"))))
     dealt = stored(dealt, "takes")
 
     # Every taking of a block is one draw, in a permuted order by source.

@@ -59,6 +59,20 @@ def test_mix_meets_targets_and_splits_evenly(spark):
     assert max(sizes) < 2 * min(sizes)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_one_very_long_document_does_not_spoil_the_target(spark, seed):
+    rows = [(i, "w " * 100, "a") for i in range(600)] + [
+        (600, "w " * 40_000, "a")]
+    rows += [(i, "w " * 100, "b") for i in range(1000, 2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mix(docs, weights=(0.182, 0.818), seed=seed).groupBy("source").agg(
+        F.sum(F.col("size") * F.size("shards")).alias("taken"),
+        F.first("target").alias("target")).collect()
+    assert len(got) == 2
+    for r in got:
+        assert r.taken == pytest.approx(r.target, rel=0.01)
+
+
 def test_texts_without_words_stay_within_the_limit(spark):
     rows = [(i, "" if i < 50 else "w", "a") for i in range(60)]
     rows += [(i, "w " * 50, "b") for i in range(60, 100)]
