@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import ensure_checkpoint_dir, path_exists
+from strata.operators.numbering import numbered
+from strata.session import new_work_dir, path_exists
 from strata.sources.files import list_files
 
 MiB = 1024 * 1024
@@ -51,18 +52,23 @@ def compact(spark: SparkSession, source: str, target: str,
 
 
 def cluster_by(df: DataFrame, column: str, target: str,
-               rows_per_file: int = 1_000_000,
+               target_bytes: int = 128 * MiB,
                mode: str = "errorifexists") -> int:
     """Write ``df`` sorted by ``column`` into files of disjoint value ranges.
 
-    Range partitioning sends each value range to one file and sorts inside
-    it, so Parquet min/max statistics let a selective read skip files.
-    NULLs sort first. Returns the number of files requested.
+    Parquet min/max statistics then let a selective read skip files. ``df`` is
+    evaluated once, into a work folder; its size there gives the number of
+    files and a sample of it the ranges. NULLs sort first. Returns the number
+    of files requested.
     """
-    n = max(1, math.ceil(df.count() / rows_per_file))
-    (df.repartitionByRange(n, F.col(column).asc_nulls_first())
-       .sortWithinPartitions(F.col(column).asc_nulls_first())
-       .write.mode(mode).parquet(target))
+    spark = df.sparkSession
+    staged = f"{new_work_dir(spark, 'cluster')}/rows"
+    df.write.parquet(staged)
+    n = max(1, math.ceil(folder_bytes(spark, staged) / target_bytes))
+    by = F.col(column).asc_nulls_first()
+    (spark.read.schema(df.schema).parquet(staged)
+     .repartitionByRange(n, by).sortWithinPartitions(by)
+     .write.mode(mode).parquet(target))
     return n
 
 
@@ -87,51 +93,33 @@ def read_partition(spark: SparkSession, target: str, schema, column: str,
         .filter(F.col(column) == F.lit(value))
 
 
-def append_with_identity(spark: SparkSession, batch: DataFrame, table: str,
-                         order: list[str], batch_key: str, key,
+def append_with_identity(spark: SparkSession, rows: DataFrame, table: str,
+                         order: list[str], batch_key: str,
                          id_col: str = "row_id") -> int:
-    """Append ``batch`` to ``table`` with ids continuing after the stored max.
-
-    Ids are dense and follow ``order``. Numbering never funnels the batch
-    through one task: the batch is range-partitioned on ``order`` and
-    checkpointed, per-partition row counts (one row per partition, a
-    proven bound for the broadcast) give each partition its offset, and
-    rows are numbered within their partition. ``batch_key`` is the column
-    naming the batch and ``key`` this batch's value; a batch already stored
-    is skipped, so reruns add nothing. The highest id of each batch is kept in
-    ``<table>_batches``, written last: an append that broke off is repeated
-    and replaces its own rows. Returns the number of rows added.
+    """Append the waiting batches of ``rows``, ids continuing after the last.
+
+    Rows with equal ``batch_key`` (never NULL) are one batch; batches already
+    stored are skipped, so reruns add nothing. All waiting batches are numbered
+    in one pass, in order of ``batch_key`` and within a batch of ``order``, so
+    their number does not add jobs. The highest id of each batch is kept in
+    ``<table>_batches``, written last: an append that broke off is repeated and
+    replaces its own rows. Returns the number of rows added.
     """
     batches, start = f"{table}_batches", 0
     if path_exists(spark, batches):
-        seen = spark.read.parquet(batches).agg(
-            F.max("top").alias("top"),
-            F.count_if(F.col("batch") == F.lit(str(key))).alias("mine")).first()
-        if seen["mine"]:
-            return 0
-        start = seen["top"] or 0
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-    ranged = (batch.repartitionByRange(n, *order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .checkpoint())
-    counts = ranged.groupBy("_part").count()
-    offsets = counts.select(
-        "_part",
-        (F.sum("count").over(Window.orderBy("_part")
-                             .rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    w = Window.partitionBy("_part").orderBy(*order)
-    numbered = (ranged.join(F.broadcast(offsets), "_part")
-                      .withColumn(id_col, F.lit(start)
-                                  + F.coalesce("_offset", F.lit(0))
-                                  + F.row_number().over(w))
-                      .drop("_part", "_offset"))
-    (numbered.write.mode("overwrite")
+        stored = spark.read.parquet(batches)
+        start = stored.agg(F.max("top")).first()[0] or 0
+        rows = rows.join(stored.select(F.col("batch").alias(batch_key)),
+                         batch_key, "left_anti")
+    waiting = numbered(rows, [batch_key, *order], id_col, start)
+    (waiting.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_key).parquet(table))
-    added = ranged.count()
-    spark.createDataFrame([(str(key), start + added)],
-                          "batch STRING, top BIGINT") \
-        .coalesce(1).write.mode("append").parquet(batches)
+    tops = waiting.groupBy(F.col(batch_key).alias("batch")).agg(
+        F.max(id_col).alias("top"), F.count("*").alias("n")).persist()
+    added = tops.agg(F.sum("n")).first()[0] or 0
+    if added:
+        tops.select("batch", "top").coalesce(1).write.mode("append") \
+            .parquet(batches)
+    tops.unpersist()
     return added

@@ -55,7 +55,8 @@ def vehicle_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     present (Spark collects the distinct locales first, a list bounded by
     ``spark.sql.pivotMaxValues``) gives ``<locale>_description_translated``
     and ``<locale>_model_body_translated``. When a type has two rows for a
-    locale, the smallest description wins, so the result is deterministic.
+    locale, each column takes its text from the first of them, by description,
+    that has one; so the result is deterministic and may mix the two rows.
     """
     joined = with_types(read_table(spark, data_dir, "vehicles"),
                         read_table(spark, data_dir, "vehicle_types"))

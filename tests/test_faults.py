@@ -102,7 +102,7 @@ def test_identities_continue_and_reruns_add_nothing(spark, scratch):
     for day in (1, 2, 2):
         rows = spark.range(3).select("id", F.lit(day).alias("day"))
         layout.append_with_identity(spark, rows, f"{scratch}/t", ["id"],
-                                    "day", day)
+                                    "day")
     got = spark.read.parquet(f"{scratch}/t").orderBy("row_id").collect()
     assert [(r.row_id, r.day) for r in got] == [
         (1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)]

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strata.operators import layout
+from strata.operators.numbering import numbered
 
 
 def test_compact_bounds_files_and_keeps_rows(spark, scratch):
@@ -21,8 +22,16 @@ def test_compact_bounds_files_and_keeps_rows(spark, scratch):
 
 def test_cluster_by_writes_disjoint_ranges(spark, scratch):
     rows = [(None if i % 13 == 0 else f"k{i % 50:02d}", i) for i in range(3000)]
+    seen = spark.sparkContext.accumulator(0)
     df = spark.createDataFrame(rows, "code STRING, v INT")
-    layout.cluster_by(df, "code", f"{scratch}/out", rows_per_file=500)
+
+    def count(batches):
+        for b in batches:
+            seen.add(b.num_rows)
+            yield b
+    df = df.mapInArrow(count, df.schema)
+    assert layout.cluster_by(df, "code", f"{scratch}/out", 2_000) > 2
+    assert seen.value == 3000      # the input is evaluated once
     ranges = []
     for f in sorted(glob.glob(f"{scratch}/out/*.parquet")):
         t = pq.read_table(f)
@@ -42,15 +51,37 @@ def test_cluster_by_writes_disjoint_ranges(spark, scratch):
 
 def test_identity_continues_and_reruns_add_nothing(spark, scratch):
     table = f"{scratch}/t"
-    a = spark.createDataFrame([(3, "d1"), (1, "d1"), (2, "d1")],
-                              "k INT, day STRING")
-    b = spark.createDataFrame([(5, "d2"), (4, "d2")], "k INT, day STRING")
-    add = layout.append_with_identity
-    assert add(spark, a, table, ["k"], "day", "d1") == 3
-    assert add(spark, b, table, ["k"], "day", "d2") == 2
-    assert add(spark, a, table, ["k"], "day", "d1") == 0
+    rows = [(3, "d1"), (1, "d1"), (2, "d1"), (5, "d2"), (4, "d2"), (0, "d3")]
+    df = spark.createDataFrame(rows, "k INT, day STRING")
+
+    def add(df):
+        return layout.append_with_identity(spark, df, table, ["k"], "day")
+    assert add(df.where("day = 'd1'")) == 3
+    assert add(df) == 3          # both waiting batches, in their order
+    assert add(df) == 0
     got = sorted((r.row_id, r.k) for r in spark.read.parquet(table).collect())
-    assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+    assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 0)]
+
+
+def test_jobs_do_not_grow_with_the_number_of_batches(spark, scratch):
+    def jobs(days):
+        sc, group = spark.sparkContext, f"{scratch}-{days}"
+        sc.setJobGroup(group, "identity append")
+        layout.append_with_identity(
+            spark, spark.range(200).withColumn("day", F.col("id") % days),
+            f"{scratch}/{days}", ["id"], "day")
+        sc.setJobGroup("", "")
+        return len(sc.statusTracker().getJobIdsForGroup(group))
+    assert jobs(2) == jobs(50) > 0
+
+
+def test_numbers_are_dense_with_a_hot_key(spark):
+    # Two thirds of the rows share the first column.
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, id, -1) AS hot", "id")
+    got = numbered(rows, ["hot", F.desc("id")], "n", start=10).collect()
+    want = sorted(got, key=lambda r: (r.hot, -r.id))
+    assert [r.n for r in want] == list(range(11, 3011))
+    assert numbered(rows.limit(0), ["id"], "n").count() == 0
 
 
 def test_partition_read_prunes(spark, scratch):

@@ -22,7 +22,8 @@ def test_pivot_multi_matches_brute_force(spark):
     assert got[1]["de-DE_description_translated"] == "Auto"
     assert got[1]["en-US_model_body_translated"] == "Wagon"
     assert got[1]["fr-FR_description_translated"] == "Voiture"
-    assert got[1]["fr-FR_model_body_translated"] is None
+    # Each column takes its first text, so two rows of a locale may mix.
+    assert got[1]["fr-FR_model_body_translated"] == "Break"
     assert all(v is None for k, v in got[2].items() if k not in ("id", "vin"))
 
 
