@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.functions.json_text import valid_json
 from strata.session import (ensure_checkpoint_dir, new_work_dir,
                             read_table)
 
@@ -44,13 +45,13 @@ ALERT_PERCENT = 10
 
 
 def parsed(events: DataFrame) -> DataFrame:
-    """Events with ``d`` = details parsed once; invalid JSON removed.
+    """Events with ``d`` = details parsed once, if they are valid JSON.
 
     A member of another type than expected is NULL; the rest of its event
     stays.
     """
     d = F.from_json("details", DETAILS_SCHEMA)
-    return events.where(F.try_parse_json("details").isNotNull()) \
+    return events.where(valid_json("details")) \
         .withColumn("d", d).where(F.col("d").isNotNull())
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.json_text import (record_schema, valid_json,
+                                        with_records)
 from strata.session import path_exists
 from strata.sources.landing import CSV_OPTIONS, JSON_TIMESTAMP_FORMAT
 
@@ -39,20 +41,47 @@ def list_files(spark: SparkSession, folder: str,
     return df
 
 
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, name and time of a folder's files without any byte.
+
+    Spark's file sources pass over such files, so a task lists the folder.
+    """
+    def run(batches):
+        import pyarrow as pa
+        from pyarrow import fs
+        store, base = fs.FileSystem.from_uri(folder)
+        for _ in batches:
+            found = [f for f in store.get_file_info(
+                         fs.FileSelector(base, allow_not_found=True))
+                     if f.is_file and not f.size and f.base_name[0] not in "._"]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f.path for f in found], pa.string()),
+                 pa.array([f.base_name for f in found], pa.string()),
+                 pa.array([f.mtime for f in found],
+                          pa.timestamp("us", tz="UTC"))],
+                ["path", "file_name", "modified_at"])
+
+    return spark.range(1).coalesce(1).mapInArrow(
+        run, "path STRING, file_name STRING, modified_at TIMESTAMP")
+
+
 def json_view(spark: SparkSession, name: str, folder: str,
               multiline: bool = True) -> DataFrame:
     """A temporary SQL view over a folder of JSON files.
 
     With ``multiline`` each file is one JSON document holding an object or
-    an array of objects; every object becomes a row, whatever the file's
-    name or extension. Files that are not valid JSON produce a
-    ``_corrupt_record`` row, which the view's readers filter out.
+    an array of objects, else each line is; every object becomes a row with
+    its fields and ``file_name``, whatever the file's name or extension. Texts
+    that are not valid JSON give none.
     """
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW {name}
-        USING json
-        OPTIONS (path '{folder}', multiLine '{str(multiline).lower()}')
-    """)
+    texts = (spark.read.text(folder, wholetext=multiline)
+             .select("value", F.col("_metadata.file_name").alias("_file"))
+             .where(valid_json("value")))
+    records = with_records(texts, "value")
+    fields = F.from_json("record", record_schema(records))
+    records.select(fields.alias("_r"), "_file").select(
+        "_r.*", F.col("_file").alias("file_name")) \
+        .createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -6,28 +6,34 @@ micro-batches of a bounded number of files; its checkpoint lives in the state
 folder, so a rerun without new files adds nothing and a stopped run resumes.
 Everything else happens to exactly the files of one micro-batch:
 
-1. Schema: inferred from these files and merged with the one stored under the
-   state folder, never inside the landing folder. New fields widen it
+1. Schema: inferred from their records and merged with the one stored under
+   the state folder, never inside the landing folder. New fields widen it
    (``evolution="add"``, existing columns keep their type), stop the stream
    (``"fail"``) or are left alone (``"none"``). Type hints always hold.
-2. Records that are not valid JSON, and CSV files whose parsed header differs
-   from the stored columns, go to tables of rejects. A value of another type
-   than its column becomes NULL; the rest of its record stays.
+2. Texts that are not exactly one JSON value, and CSV files whose parsed header
+   differs from the stored columns, go to tables of rejects. A value of another
+   type than its column becomes NULL; the rest of its record stays.
 3. Rows go to the bronze table in a folder named by the batch id, so a
    replayed batch replaces its own rows.
+
+A JSON file is read once, by the stream itself; schema, checks and rows all come
+from the texts of the micro-batch.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.json_text import (record_schema, valid_json,
+                                        with_records)
 from strata.session import path_exists
-from strata.sources.files import with_file_times
+from strata.sources.files import empty_files, with_file_times
 
 CORRUPT = "_corrupt_record"
 BATCH = "batch_id"
@@ -89,7 +95,7 @@ def _lenient(field: T.StructField, options: dict):
 def widen(saved: T.StructType, seen: T.StructType) -> list[T.StructField]:
     """Fields of ``seen`` that ``saved`` lacks, in ``seen`` order."""
     names = {f.name for f in saved.fields}
-    return [f for f in seen.fields if f.name not in names and f.name != CORRUPT]
+    return [f for f in seen.fields if f.name not in names]
 
 
 def ingest_files(spark: SparkSession, source: str, target: str, state: str,
@@ -100,13 +106,14 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                  max_files_per_trigger: int = MAX_FILES_PER_BATCH,
                  processing_time: str | None = None,
                  columns: list[str] | None = None,
-                 prepare=None, schema: T.StructType | None = None,
+                 record_col: str | None = None, prepare=None, schema: T.StructType | None = None,
                  stop_after: int | None = None) -> dict:
     """Drain new files of ``source`` into the bronze table at ``target``.
 
     ``options`` go to inference and reading alike (``multiLine``, ``header``
     and so on). ``file_name_col`` and ``file_time_col`` add the file's name and
-    modification time. ``columns`` fixes the bronze column order; ``schema``
+    modification time, ``record_col`` the JSON text of each record. ``columns``
+    fixes the bronze column order; ``schema``
     declares the schema instead of inferring it; ``prepare`` (a DataFrame
     function) is applied to the good rows of each micro-batch. ``stop_after``
     stops the stream after that many micro-batches (a later call resumes from
@@ -116,14 +123,13 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     options = dict(options or {})
     done = {"batches": 0, "files": 0, "added": [], "changed": None}
 
-    def batch_schema(paths: list[str]) -> T.StructType:
+    def batch_schema(infer) -> T.StructType:
         saved = load_schema(spark, state)
-        if schema is not None or saved is not None and fmt == "csv":
+        if schema is not None or saved is not None and (
+                fmt == "csv" or evolution == "none"):
             result = schema or saved
         else:
-            seen = spark.read.format(fmt).options(**options).load(
-                paths[:1] if fmt == "csv" else paths).schema
-            seen = T.StructType([f for f in seen.fields if f.name != CORRUPT])
+            seen = infer()
             extra = widen(saved, seen) if saved else []
             if extra and evolution == "fail":
                 done["changed"] = (f"new fields {[f.name for f in extra]} "
@@ -131,11 +137,9 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                 raise SchemaChanged(done["changed"])
             if saved is None:
                 result = apply_hints(seen, hints)
-            elif evolution == "add":
+            else:
                 result = T.StructType(saved.fields + extra)
                 done["added"] += [f.name for f in extra]
-            else:
-                result = saved
         if result != saved:
             _save_schema(spark, f"{state}/schema", result)
         return result
@@ -144,19 +148,28 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
         df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
     def write_batch(batch: DataFrame, batch_id: int):
-        # At most ``max_files_per_trigger`` names
-        paths = [r.path for r in batch.orderBy("modificationTime", "path")
-                 .select("path").collect()]
-        if not paths:
-            return
-        known = batch_schema(paths)
         if fmt == "csv":
-            read, rows, bad = _csv_rows(spark, paths, known, options)
-            write(bad, f"{state}/rejected_headers", batch_id)
+            # At most ``max_files_per_trigger`` names
+            paths = [r.path for r in batch.orderBy("modificationTime", "path")
+                     .select("path").collect()]
+            n = len(paths)
+            if n:
+                known = batch_schema(lambda: spark.read.format(fmt).options(
+                    **options).load(paths[:1]).schema)
+                read, rows, bad = _csv_rows(spark, paths, known, options)
+                write(bad, f"{state}/rejected_headers", batch_id)
         else:
-            read, rows, bad = _parsed_rows(spark, fmt, paths, known, options,
-                                           hints)
-            write(bad, f"{state}/rejected", batch_id)
+            read = batch.withColumn("_valid", valid_json("value")).persist()
+            n = read.agg(F.count_distinct("_path")).first()[0]
+            if n:
+                records = with_records(read.where("_valid"), "value")
+                known = batch_schema(lambda: record_schema(records))
+                rows = _typed(records, known, options, hints, record_col)
+                write(read.where("not _valid").select(
+                    F.col("_path").alias("path"), F.col("value").alias(CORRUPT),
+                    "_file", "_listed_at"), f"{state}/rejected", batch_id)
+        if not n:
+            return
         if file_time_col:
             rows = with_file_times(rows, source, "_file", file_time_col,
                                    "_listed_at")
@@ -170,13 +183,18 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
         write(prepare(rows) if prepare else rows, target, batch_id)
         read.unpersist()
         done["batches"] += 1
-        done["files"] += len(paths)
-
-    # Only names and times are selected, so file contents are not read here.
-    writer = (spark.readStream.format("binaryFile").schema(FILES)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .load(source).select("path", "modificationTime")
-              .writeStream.foreachBatch(write_batch)
+        done["files"] += n
+
+    stream = spark.readStream.option("maxFilesPerTrigger",
+                                     max_files_per_trigger)
+    if fmt == "csv":
+        # Only names and times are selected, so contents are not read here.
+        stream = (stream.format("binaryFile").schema(FILES).load(source)
+                  .select("path", "modificationTime"))
+    else:
+        stream = read_texts(stream, source, str(options.get(
+            "multiLine", "false")).lower() == "true")
+    writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", f"{state}/checkpoint"))
     if processing_time:
         return {**done, "schema": load_schema(spark, state), "query":
@@ -196,29 +214,44 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
             "added": done["added"]}
 
 
-def _parsed_rows(spark: SparkSession, fmt: str, paths: list[str],
-                 schema: T.StructType, options: dict, hints: str | None
-                 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """What was read (persisted), its rows, and records that are not valid."""
+def read_texts(reader, folder: str, whole: bool) -> DataFrame:
+    """Lines or ``whole`` files as texts, with their file's name and time.
+
+    ``reader`` is a batch or a streaming reader. Blank lines are left out.
+    """
+    texts = reader.text(folder, wholetext=whole).select(
+        "value", F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_modification_time").alias("_listed_at"))
+    return texts if whole else texts.where(F.trim("value") != "")
+
+
+def _typed(records: DataFrame, schema: T.StructType, options: dict,
+           hints: str | None, record_col: str | None = None) -> DataFrame:
+    """JSON texts in column ``record`` as columns of the schema's types."""
     hinted = set(T._parse_datatype_string(hints).fieldNames()) \
         if hints else set()
     converters = {f.name: conv for f in schema.fields if f.name in hinted
                   for conv in [_lenient(f, options)] if conv is not None}
-    fields = [T.StructField(f.name, T.StringType())
-              if f.name in converters else f for f in schema.fields]
-    rows = (spark.read.format(fmt)
-            .schema(T.StructType([*fields, T.StructField(CORRUPT,
-                                                         T.StringType())]))
-            .options(**{"columnNameOfCorruptRecord": CORRUPT, **options})
-            .load(paths).select(
-                "*", F.col("_metadata.file_path").alias("_path"),
-                F.col("_metadata.file_name").alias("_file"),
-                F.col("_metadata.file_modification_time").alias("_listed_at"))
-            .withColumns(converters).persist())
-    # Valid JSON with a value of another type is marked too, but parsed.
-    invalid = F.col(CORRUPT).isNotNull() & F.try_parse_json(CORRUPT).isNull()
-    return (rows, rows.where(~invalid).drop(CORRUPT, "_path"),
-            rows.where(invalid).select(F.col("_path").alias("path"), CORRUPT))
+    fields = T.StructType([T.StructField(f.name, T.StringType())
+                           if f.name in converters else f
+                           for f in schema.fields])
+    formats = {k: v for k, v in options.items() if k.endswith("Format")}
+    return (records.withColumn("_r", F.from_json("record", fields, formats))
+            .select("_r.*", "_file", "_listed_at", *(
+                [F.col("record").alias(record_col)] if record_col else []))
+            .withColumns(converters))
+
+
+def _with_broken_lines(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Names of those CSV files that have line breaks inside values.
+
+    One task must read such a file; Spark splits all others. A line that ends
+    within a value has an odd number of quotation marks.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return {r[0] for r in spark.read.text(paths).where(quotes % 2 == 1)
+            .select("_metadata.file_name").distinct().collect()}
 
 
 def _csv_rows(spark: SparkSession, paths: list[str], schema: T.StructType,
@@ -232,14 +265,24 @@ def _csv_rows(spark: SparkSession, paths: list[str], schema: T.StructType,
     header = str(options.get("header", "false")).lower() == "true"
     read = T.StructType([T.StructField(n, T.StringType())
                          for n in [*names, "_more"]])
-    rows = (spark.read.schema(read).options(**{**options, "header": "false"})
-            .csv(paths).select(
-                "*", F.col("_metadata.file_path").alias("_path"),
-                F.col("_metadata.file_name").alias("_file"),
-                F.col("_metadata.file_modification_time").alias("_listed_at"),
-                F.struct("_metadata.file_block_start",
-                         F.monotonically_increasing_id()).alias("_place"))
-            .persist())
+
+    def load(some: list[str], multiline: bool) -> DataFrame:
+        return (spark.read.schema(read).options(**{
+                    **options, "header": "false", "multiLine": multiline})
+                .csv(some).select(
+                    "*", F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_name").alias("_file"),
+                    F.col("_metadata.file_modification_time")
+                    .alias("_listed_at"),
+                    F.struct("_metadata.file_block_start",
+                             F.monotonically_increasing_id()).alias("_place")))
+
+    broken = _with_broken_lines(spark, paths) if str(options.get(
+        "multiLine", "false")).lower() == "true" else set()
+    split = {many: [p for p in paths if (p.rsplit("/", 1)[-1] in broken) == many]
+             for many in (False, True)}
+    parts = [load(some, many) for many, some in split.items() if some]
+    rows = reduce(DataFrame.unionByName, parts).persist()
     typed = [F.col(f.name).cast(f.dataType).alias(f.name)
              for f in schema.fields]
     if not header:
@@ -268,6 +311,19 @@ def read_bronze(spark: SparkSession, target: str,
     return df.select(*columns) if columns else df
 
 
-def rejected_files(spark: SparkSession, state: str) -> DataFrame:
-    """Files with records that did not parse, with the raw record."""
-    return spark.read.parquet(f"{state}/rejected").drop(BATCH)
+def rejected_files(spark: SparkSession, state: str, source: str | None = None
+                   ) -> DataFrame:
+    """Texts that were not valid JSON, with the path of their file.
+
+    With the landing folder ``source``, whole files are meant: their names and
+    times are added, and files without any byte are among them.
+    """
+    bad = spark.read.parquet(f"{state}/rejected").drop(BATCH)
+    if source is None:
+        return bad.select("path", CORRUPT)
+    bad = bad.unionByName(empty_files(spark, source).select(
+        "path", F.lit("").alias(CORRUPT), F.col("file_name").alias("_file"),
+        F.col("modified_at").alias("_listed_at")))
+    return with_file_times(bad, source, "_file", "modified_at", "_listed_at") \
+        .select("path", F.col("_file").alias("file_name"), "modified_at",
+                CORRUPT)

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.json_text import is_json
 from strata.operators import layout
 from strata.operators.changes import scd2
 from strata.operators.quality import ExpectationFailed
@@ -81,7 +82,7 @@ def test_a_number_in_a_text_field_is_rescued(spark):
     ("[1] [2]", False), ("[NaN]", False), ("{'a': 1}", False), ("[1,]", False),
     ('"a\nb"', False), ("1" * 9000, True)])
 def test_json_validity(text, valid):
-    assert quotes.is_json(text) == valid
+    assert is_json(text) == valid
 
 
 def test_real_text_beats_null_in_a_pivot(spark):
@@ -106,3 +107,21 @@ def test_identities_continue_and_reruns_add_nothing(spark, scratch):
     got = spark.read.parquet(f"{scratch}/t").orderBy("row_id").collect()
     assert [(r.row_id, r.day) for r in got] == [
         (1, 1), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)]
+
+
+def test_only_whole_json_details_are_read(spark):
+    body = ('"flow_progress": {"metrics": {"num_output_rows": 1}, "data_quality":'
+            ' {"expectations": [{"name": "r", "dataset": "d"}]}}')
+    deep = "[" * 500 + "]" * 500
+    details = {"plain": f"{{{body}}}", "twice": f'{{"x": 1, "x": 2, {body}}}',
+               "deep": f'{{"x": {deep}, {body}}}', "more": f"{{{body}}} x",
+               "two": f"{{{body}}}{{}}", "cut": f"{{{body}",
+               "single": f"{{{body}}}".replace('"', "'"),
+               "abyss": "[" * 100_000 + "]" * 100_000}
+    events = spark.createDataFrame(list(details.items()),
+                                   "id STRING, details STRING") \
+        .withColumn("timestamp", F.current_timestamp())
+    for report in (eventlog.quality, eventlog.flow_metrics):
+        assert {r.id for r in report(events).collect()} == {
+            "plain", "twice", "deep"}
+    assert eventlog.lineage(events).count() == 0
