@@ -148,10 +148,20 @@ def profiles_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, target, src.columns)
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, by their number and hashes."""
+    def marks(df: DataFrame):
+        row = F.xxhash64(*sorted(df.columns))
+        return tuple(df.agg(F.count("*"), F.bit_xor(row), F.sum(
+            row.bitwiseAND(F.lit((1 << 31) - 1)))).first())
+    return marks(a) == marks(b)
+
+
 def profiles_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze profiles from the batch form, with the types of the stream form.
 
-    A field that no file fills is inferred as text, so arrays are cast.
+    A field that no file fills is inferred as text, so arrays are cast. The job
+    fails if the stream form reads other rows from the same files.
     """
     work = new_work_dir(spark, "profiles_batch")
     src, folder = _land(spark, data_dir, work)
@@ -160,7 +170,12 @@ def profiles_raw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     raw.select(*[(F.col(f.name) if f.name in raw.columns else F.lit(None))
                  .cast(f.dataType).alias(f.name) for f in src.schema]) \
         .write.parquet(target)
-    return spark.read.parquet(target)
+    batch = spark.read.parquet(target)
+    raw_stream(spark, folder, f"{work}/streamed", f"{work}/state", src.schema)
+    if not same_rows(batch, read_bronze(spark, f"{work}/streamed",
+                                        src.columns)):
+        raise RuntimeError("batch and stream form read different profiles")
+    return batch
 
 
 def profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     added.
     """
     options = dict(options or {})
-    done = {"batches": 0, "files": 0, "added": [], "changed": None}
+    done = {"batches": 0, "files": 0, "added": [], "changed": None, "last": 0}
 
     def batch_schema(infer) -> T.StructType:
         saved = load_schema(spark, state)
@@ -183,6 +183,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
         write(prepare(rows) if prepare else rows, target, batch_id)
         read.unpersist()
         done["batches"] += 1
+        if done["batches"] == stop_after:
+            done["last"] = batch_id
         done["files"] += n
 
     stream = spark.readStream.option("maxFilesPerTrigger",
@@ -203,8 +205,11 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
     try:
         if stop_after is None:
             query.awaitTermination()
-        while query.isActive and done["batches"] < stop_after:
-            query.awaitTermination(0.2)
+        # Progress is reported once a micro-batch is recorded as done.
+        while query.isActive and (
+                done["batches"] < stop_after or not query.lastProgress
+                or query.lastProgress["batchId"] < done["last"]):
+            query.awaitTermination(0.1)
         query.stop()
     except StreamingQueryException:
         if done["changed"]:

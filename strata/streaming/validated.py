@@ -6,14 +6,22 @@ write if one is broken; then write the valid rows, the quarantined rows and
 one metrics row per rule. Every output is written under the micro-batch id
 in a folder of its own, so a replayed micro-batch (foreachBatch is
 at-least-once) replaces its own rows rather than adding them twice.
+
+A stream writes these outputs aside. Only when all that waited has passed are
+they published, so a broken fail rule anywhere leaves the tables as they were,
+and no run reads rows that an earlier one has checked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from strata.operators.quality import (Rule, check_fail_rules, metrics,
+from strata.operators.quality import (ExpectationFailed, Rule,
+                                      check_fail_rules, metrics,
                                       quarantined_rows, valid_rows)
+from strata.session import path_exists
 
 BATCH = "batch_id"
 
@@ -44,14 +52,60 @@ def validated_stream(stream: DataFrame, rules: list[Rule], dataset: str,
                      valid_path: str, checkpoint: str,
                      quarantine_path: str | None = None,
                      metrics_path: str | None = None) -> None:
-    """Drain ``stream`` once through the rules into the given tables."""
-    query = (stream.writeStream
-             .foreachBatch(lambda b, i: write_validated(
-                 b, i, rules, dataset, valid_path, quarantine_path,
-                 metrics_path))
+    """Drain ``stream`` once through the rules into the given tables.
+
+    Outputs wait in ``<checkpoint>_aside`` until the whole load has passed. What
+    is published there may be expired.
+    """
+    aside = {f"{checkpoint}_aside/{name}": path for name, path in
+             (("valid", valid_path), ("quarantine", quarantine_path),
+              ("metrics", metrics_path)) if path}
+    where = {path: waiting for waiting, path in aside.items()}
+    broken = []
+
+    def write(batch: DataFrame, batch_id: int):
+        try:
+            write_validated(batch, batch_id, rules, dataset, where[valid_path],
+                            where.get(quarantine_path), where.get(metrics_path))
+        except ExpectationFailed as e:
+            broken.append(e)
+            raise
+
+    query = (stream.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if broken:
+            raise broken[0] from None
+        raise
+    publish(stream.sparkSession, aside, f"{checkpoint}_published")
+
+
+def publish(spark: SparkSession, aside: dict[str, str], log: str) -> None:
+    """Add the micro-batches that wait ``aside`` to their tables.
+
+    ``aside`` maps each waiting folder to its table; ``log`` records the last
+    micro-batch published, after all tables are written. A run that broke off
+    in between is repeated under the same folder names, so no row is added
+    twice.
+    """
+    start = 0
+    if path_exists(spark, log):
+        start = spark.read.parquet(log).agg(F.max(BATCH)).first()[0] + 1
+    last = -1
+    for waiting, table in aside.items():
+        if not path_exists(spark, waiting):
+            return
+        new = spark.read.parquet(waiting).where(F.col(BATCH) >= start)
+        newest = new.agg(F.max(BATCH)).first()[0]
+        if newest is not None or not start:
+            _write(new.drop(BATCH), table, start)
+        last = max(last, -1 if newest is None else newest)
+    if last >= 0:
+        spark.createDataFrame([(last,)], f"{BATCH} BIGINT").coalesce(1) \
+            .write.mode("append").parquet(log)
 
 
 def read_output(spark, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Odd input, all made up for the tests, that must not lose or misread rows."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from strata.operators.changes import scd2
 from strata.operators.quality import ExpectationFailed
 from strata.operators.reshape import pivot_multi
 from strata.plans import eventlog, loans, quotes
+from strata.streaming import validated
 
 
 def _loan_tables(spark, small, folder, change):
@@ -71,7 +73,7 @@ def test_events_with_a_mistyped_member_keep_the_rest(spark):
 def test_a_number_in_a_text_field_is_rescued(spark):
     docs = spark.createDataFrame(
         [('{"quote": 5, "length": "7", "author": "x"}', "f")],
-        "value STRING, file_name STRING")
+        "value STRING, _file STRING")
     row = quotes.with_rescue(docs).first()
     assert (row.quote, row.length, row.author) == (None, None, "x")
     assert json.loads(row._rescued_data) == {"quote": 5, "length": "7"}
@@ -125,3 +127,59 @@ def test_only_whole_json_details_are_read(spark):
         assert {r.id for r in report(events).collect()} == {
             "plain", "twice", "deep"}
     assert eventlog.lineage(events).count() == 0
+
+
+def test_a_second_load_checks_only_new_rows(spark, small, scratch,
+                                            monkeypatch):
+    sizes = []
+    real = validated.check_fail_rules
+
+    def check(df, rules, dataset):
+        sizes.append(df.count())
+        real(df, rules, dataset)
+    monkeypatch.setattr(validated, "check_fail_rules", check)
+    loans.run(spark, small, "silver", work=f"{scratch}/run", waves=1)
+    first = validated.read_output(spark, f"{scratch}/run/tables/cleaned_new_txs")
+    n, seen = first.count(), len(sizes)
+    assert n and sum(sizes) >= n
+    loans.run(spark, small, "silver", work=f"{scratch}/run", waves=1)
+    assert len(sizes) == seen     # nothing new, so nothing is read again
+    assert validated.read_output(
+        spark, f"{scratch}/run/tables/cleaned_new_txs").count() == n
+
+
+def test_publishing_again_after_a_stop_adds_no_row_twice(spark, scratch):
+    aside, log = {f"{scratch}/a": f"{scratch}/t"}, f"{scratch}/log"
+    for i in (0, 1):
+        spark.range(3).write.parquet(f"{scratch}/a/batch_id={i}")
+    # Broke off before the log was written, then one more batch came.
+    validated.publish(spark, aside, f"{scratch}/lost")
+    spark.range(3).write.parquet(f"{scratch}/a/batch_id=2")
+    validated.publish(spark, aside, log)
+    validated.publish(spark, aside, log)
+    assert validated.read_output(spark, f"{scratch}/t").count() == 9
+
+
+def test_each_stream_run_takes_one_file(spark, small, scratch):
+    txs = loans.transactions(spark, small).persist()
+    got = loans.ingest_file_by_file(spark, txs, scratch)
+    files = txs.groupBy("file_name").agg(F.min("landed_at").alias("at")) \
+        .orderBy("at", "file_name").collect()
+    runs = {r.file_name: r.run for r in
+            got.select("file_name", "run").distinct().collect()}
+    assert runs == {f.file_name: i + 1 for i, f in enumerate(files)}
+    want = sorted(map(str, txs.collect()))
+    assert sorted(map(str, got.drop("run").collect())) == want
+    # The last run's progress was not stored: its file is read again.
+    for name in ("{}", ".{}.crc"):
+        os.remove(f"{scratch}/state/raw_txs/checkpoint/commits/"
+                  + name.format(len(files) - 1))
+    loans.ingest_transactions(spark, loans.LoanRun(scratch), txs.columns)
+    again = spark.read.parquet(f"{scratch}/tables/raw_txs")
+    assert sorted(map(str, again.select(txs.columns).collect())) == want
+
+
+def test_default_model_beats_one_chance_for_all(spark, data_root):
+    scored = loans.loans_default_model(spark, f"{data_root}/sf0.01")
+    fit = loans.measure(scored).first()
+    assert fit["n_loans"] > 50 and 0 < fit["log_loss"] < fit["base_log_loss"] + .02
