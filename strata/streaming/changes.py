@@ -5,10 +5,11 @@ has lost deletes and collapsed updates). So each micro-batch:
 
 1. appends its changes to a retained, append-only change log, laid out by
    batch id and key bucket (a replayed batch overwrites its own folder);
-2. recomputes exactly the keys it touched from their changes in the log - late
-   changes are placed by sequence, re-deliveries collapse; buckets only keep
-   the scan to a part of the log;
-3. writes the result for those keys to a folder of its own.
+2. notes which keys each new log file holds, so that only files with touched
+   keys are ever opened;
+3. recomputes exactly the keys it touched from their changes in the log - late
+   changes are placed by sequence, re-deliveries collapse;
+4. writes the result for those keys to a folder of its own.
 
 A key's rows in its newest folder replace those in older ones. Now and then a
 micro-batch writes the keys it did not touch as well; reading starts at the last
@@ -40,6 +41,24 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
 
+def index_keys(spark: SparkSession, log: str, index: str, keys: list[str],
+               batch_id: int) -> None:
+    """Note which keys each log file of a micro-batch holds, by their hash."""
+    (spark.read.parquet(f"{log}/{BATCH}={batch_id}")
+     .select(F.xxhash64(*keys).alias("key"), BUCKET,
+             F.col("_metadata.file_name").alias("file")).distinct()
+     .write.mode("overwrite").parquet(f"{index}/{BATCH}={batch_id}"))
+
+
+def files_with(index: DataFrame, touched: DataFrame, keys: list[str],
+               log: str) -> list[str]:
+    """Log files that can hold changes of the ``touched`` keys."""
+    hashes = touched.select(F.xxhash64(*keys).alias("key"))
+    return sorted(f"{log}/{BATCH}={r[0]}/{BUCKET}={r[1]}/{r[2]}" for r in
+                  index.join(hashes, "key", "left_semi")
+                  .select(BATCH, BUCKET, "file").distinct().collect())
+
+
 def land_feed(df: DataFrame, folder: str, order: str, files: int) -> None:
     """Write a change feed as ``files`` Parquet files in ``order`` ranges."""
     df.repartitionByRange(files, order).sortWithinPartitions(order) \
@@ -60,7 +79,7 @@ def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
     stream after that many micro-batches (a restart then resumes from the
     checkpoint in ``state``). A change without a key or sequence fails the job.
     """
-    log = f"{state}/log"
+    log, index = f"{state}/log", f"{state}/keys"
     log_schema = T.StructType([*schema, T.StructField(BATCH, T.LongType()),
                                T.StructField(BUCKET, T.LongType())])
     done = {"n": 0}
@@ -82,13 +101,15 @@ def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
               .withColumn(BUCKET, key_bucket(keys, buckets))
               .hint("rebalance", BUCKET).write.mode("overwrite")
               .partitionBy(BUCKET).parquet(f"{log}/{BATCH}={batch_id}"))
-        changes = spark.read.schema(log_schema).parquet(log) \
-            .filter(F.col(BATCH) <= batch_id)
-        new = changes.filter(F.col(BATCH) == batch_id)
-        near = [r[0] for r in new.select(BUCKET).distinct().collect()]
-        touched = new.select(*keys).distinct()
-        out = rebuild(changes.filter(F.col(BUCKET).isin(near))
-                      .join(touched, keys, "left_semi"))
+        index_keys(spark, log, index, keys, batch_id)
+        touched = spark.read.schema(log_schema).parquet(log) \
+            .filter(F.col(BATCH) == batch_id).select(*keys).distinct()
+        near = files_with(
+            spark.read.parquet(index).filter(F.col(BATCH) <= batch_id),
+            touched, keys, log)
+        changes = spark.read.schema(log_schema).option("basePath", log) \
+            .parquet(*(near or [f"{log}/{BATCH}={batch_id}"]))
+        out = rebuild(changes.join(touched, keys, "left_semi"))
         complete = (batch_id + 1) % compact_every == 0
         if complete and batch_id:
             out = out.unionByName(_newest(spark, target, keys, batch_id)

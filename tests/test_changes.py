@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import changes as cdc
 from strata.operators.neighbours import with_neighbours
-from strata.streaming.changes import (apply_changes_stream, land_feed,
+from strata.streaming.changes import (apply_changes_stream, files_with, land_feed,
                                       read_dimension)
 
 SCHEMA = "user_id BIGINT, name STRING, city STRING, operation STRING, seq BIGINT"
@@ -196,3 +196,29 @@ def test_stream_fails_on_a_change_without_key(spark, scratch):
             spark, f"{scratch}/feed", changes.schema, f"{scratch}/dim",
             f"{scratch}/state", ["user_id"], "seq", "operation",
             ["name", "city"], _is_delete())
+
+
+def test_log_files_without_touched_keys_are_not_read(spark, scratch):
+    args = (["user_id"], "seq", "operation", ["name", "city"], _is_delete())
+    for i in range(3):           # each micro-batch brings users of its own
+        rows = [(u, u, "A", "x", "INSERT", 1)
+                for u in range(i * 10, i * 10 + 10)] + [(99, 5, "B", "y",
+                                                         "UPDATE", 2 + i)]
+        changes = spark.createDataFrame(rows, "change_id BIGINT, " + SCHEMA)
+        changes.coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        apply_changes_stream(spark, f"{scratch}/feed", changes.schema,
+                             f"{scratch}/dim", f"{scratch}/state", *args,
+                             buckets=4)
+    log = f"{scratch}/state/log"
+    index = spark.read.parquet(f"{scratch}/state/keys")
+
+    def batches(*users):
+        found = files_with(index, spark.createDataFrame(
+            [(u,) for u in users], "user_id BIGINT"), ["user_id"], log)
+        for name in found:      # every file named does hold one of them
+            assert spark.read.parquet(name).where(
+                F.col("user_id").isin(*users)).count()
+        return {f.split("batch_id=")[1][0] for f in found}, len(found)
+    assert batches(12) == ({"1"}, 1)
+    assert batches(5) == ({"0", "1", "2"}, 3)
+    assert batches(1000) == (set(), 0)
