@@ -9,10 +9,12 @@ tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import changes as cdc
+from strata.operators.known import known_at
+from strata.operators.layout import write_partitioned
 from strata.operators.quality import key_violations
 from strata.session import new_work_dir, read_table
 from strata.streaming.changes import (apply_changes_stream, land_feed,
@@ -134,6 +136,64 @@ def user_changes_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("user_id", "sequence_num", "n_rows", "n_changes", "reason")
 
 
+def daily_changes(changes: DataFrame) -> DataFrame:
+    """What each UTC day changed in the set of current users, net.
+
+    A user's state is that of the change with the highest sequence (then
+    ``change_id``) landed so far. Late changes that no longer matter, repeated
+    deliveries and changes undone within the day give no row.
+    """
+    day = F.date_from_unix_date(F.floor(
+        F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
+    # One row for each user and day, so a window over a user stays small.
+    best = (changes.where(~F.coalesce(is_truncate(), F.lit(False))
+                          & F.col("user_id").isNotNull())
+            .groupBy("user_id", day.alias("day"))
+            .agg(F.max(F.struct("sequence_num", "change_id", "operation",
+                                *PAYLOAD)).alias("best")))
+    by_day = Window.partitionBy("user_id").orderBy("day")
+
+    def state(last: int):
+        top = F.max("best").over(by_day.rowsBetween(
+            Window.unboundedPreceding, last))
+        gone = top.isNull() | F.coalesce(top["operation"] == "DELETE",
+                                         F.lit(False))
+        return F.when(~gone, F.struct(top["name"].alias("name"),
+                                      top["city"].alias("city")))
+
+    return (best.withColumns({"now": state(0), "was": state(-1)})
+            .where(~F.col("now").eqNullSafe(F.col("was")))
+            .select("day", "user_id", F.when(F.col("was").isNull(), "insert")
+                    .when(F.col("now").isNull(), "delete").otherwise("update")
+                    .alias("action"), "now.name", "now.city"))
+
+
+def users_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's inserts, updates and deletes of users, one folder a day."""
+    rows = daily_changes(_changes(spark, data_dir))
+    path = f"{new_work_dir(spark, 'users_daily_changes')}/table"
+    write_partitioned(rows, path, "day")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def with_known_user(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Events with what was known about their user when they happened.
+
+    ``events`` has ``event_id, event_type, user_id, at``. A change that landed
+    later never affects an event.
+    """
+    rows = known_at(events, changes.where(~F.coalesce(is_truncate(),
+                                                      F.lit(False))),
+                    "user_id", "at", "landed_at", ["sequence_num", "change_id"],
+                    ["operation", *PAYLOAD])
+    known = F.col("known").isNotNull() & ~F.coalesce(
+        F.col("known.operation") == "DELETE", F.lit(False))
+    return rows.select("event_id", "event_type", "user_id",
+                       known.alias("known"),
+                       *[F.when(known, F.col(f"known.{c}")).alias(c)
+                         for c in PAYLOAD])
+
+
 def _stream(spark: SparkSession, data_dir: str, scd_type: int,
             batches: int = 4) -> tuple[str, str]:
     """Feed all changes through the stream, in about ``batches`` micro-batches
@@ -264,3 +324,27 @@ FROM user_changes
 GROUP BY user_id, sequence_num
 HAVING user_id IS NULL OR COUNT(*) > 1
 """
+
+USERS_DAILY_CHANGES_SQL = """
+WITH c AS (
+    SELECT user_id, landed_at::DATE AS day,
+           max((sequence_num, change_id)) AS best
+    FROM user_changes
+    WHERE user_id IS NOT NULL AND operation IS DISTINCT FROM 'TRUNCATE'
+    GROUP BY ALL),
+s AS (SELECT user_id, day, max(best) OVER (PARTITION BY user_id ORDER BY day)
+             AS best FROM c),
+v AS (SELECT s.user_id, day, operation IS NOT DISTINCT FROM 'DELETE' AS gone,
+             name, city
+      FROM s JOIN user_changes u ON u.change_id = best[2]),
+w AS (SELECT *, COALESCE(LAG(gone) OVER w, true) AS was_gone,
+             (LAG(name) OVER w, LAG(city) OVER w) AS was
+      FROM v WINDOW w AS (PARTITION BY user_id ORDER BY day))
+SELECT day, user_id,
+       CASE WHEN was_gone THEN 'insert' WHEN gone THEN 'delete'
+            ELSE 'update' END AS action,
+       CASE WHEN NOT gone THEN name END AS name,
+       CASE WHEN NOT gone THEN city END AS city
+FROM w WHERE gone <> was_gone OR NOT gone AND (
+    name IS DISTINCT FROM was[1] OR city IS DISTINCT FROM was[2])
+"""
