@@ -2,14 +2,16 @@
 
 Documents pass in batches of ascending id. The keys of all lines seen so far
 lie in sorted runs of line hashes; each batch is anti-joined with the runs,
-keeps the lines that are new, and adds them as a run of its own. Runs of a
-level are merged into one of the next level when enough have gathered, so a
-batch meets few runs however many came before.
+keeps the lines that are new, and adds them as a run of its own. When enough
+runs of a level have gathered, the next batch first merges them into one of the
+next level, so a batch meets few runs however many came before.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +22,9 @@ from pyspark.sql import types as T
 from strata.llm.common import documents, stored, utf8
 
 #: Runs of one level that are merged into a run of the next.
-FAN_IN = 4
+FAN_IN = 3
+#: Documents of a batch at most; there are at least so many batches.
+BATCH, BATCHES = 50_000_000, 4
 #: Where rows without an id stand: after all others.
 LAST = 2 ** 63 - 1
 
@@ -46,27 +50,30 @@ class Runs:
 
     def unseen(self, keys: DataFrame) -> DataFrame:
         """The rows of ``keys`` whose key is in no run."""
+        self.compact()
         for run in (r for level in self.levels for r in level):
             keys = keys.join(run.hint("merge"), "key", "left_anti")
         return keys
 
     def add(self, keys: DataFrame) -> DataFrame:
-        """Store ``keys`` as a run; merge full levels. Returns the run."""
+        """Store ``keys`` as a run and return it."""
         run = stored(keys.sortWithinPartitions("key"), "run")
-        level, new = 0, run
-        while True:
-            if level == len(self.levels):
-                self.levels.append([])
-            self.levels[level].append(new)
-            if len(self.levels[level]) < self.fan_in:
-                return run
-            merged = self.levels[level][0]
-            for other in self.levels[level][1:]:
-                merged = merged.unionByName(other)
-            new = stored(merged.repartition("key")
-                         .sortWithinPartitions("key"), "merged_run")
-            self.levels[level] = []
-            level += 1
+        if not self.levels:
+            self.levels.append([])
+        self.levels[0].append(run)
+        return run
+
+    def compact(self) -> None:
+        """Merge every full level into one run of the next."""
+        for level, runs in enumerate(self.levels):
+            if len(runs) >= self.fan_in:
+                merged = reduce(DataFrame.unionByName, runs)
+                if level + 1 == len(self.levels):
+                    self.levels.append([])
+                self.levels[level + 1].append(stored(
+                    merged.repartition("key").sortWithinPartitions("key"),
+                    "merged_run"))
+                self.levels[level] = []
 
 
 def _keys(min_chars: int):
@@ -115,7 +122,7 @@ def _without(min_chars: int, text_at: int):
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id",
                 text_col: str = "text", min_chars: int = 10,
-                batches: int = 4, runs: Runs | None = None) -> DataFrame:
+                batches: int | None = None, runs: Runs | None = None) -> DataFrame:
     """``docs`` with each repeated line kept in one document only.
 
     Lines are compared without outer white space and ASCII case. A line of at
@@ -126,8 +133,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id",
     ``n_dropped`` are added and replace columns of these names. NULL text
     counts as one empty line and comes back empty. Rows with the same id are
     one document; rows without an id come last and count as one document.
-    Pass ``runs`` to keep what was seen for documents with higher ids.
+    Pass ``runs`` to keep what was seen for documents with higher ids. The
+    number of ``batches`` grows with that of the documents.
     """
+    batches = batches or max(BATCHES, math.ceil(docs.count() / BATCH))
     runs = runs or Runs()
     docs = docs.drop("n_lines", "n_dropped")
     owner = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))

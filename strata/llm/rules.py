@@ -26,7 +26,7 @@ from strata.llm.common import documents, utf8
 
 #: From so many bytes on: least compressed bytes a character, and greatest
 #: compressed share. Prose in some eighty languages stays below the latter.
-BANDS = ((0, 0.0, 9.9), (200, 0.4, 1.1), (300, 0.4, 1.05), (500, 0.36, 0.97),
+BANDS = ((0, 0.45, 1.2), (200, 0.4, 1.1), (300, 0.4, 1.05), (500, 0.36, 0.97),
          (700, 0.36, 0.89), (1_000, 0.33, 0.83), (1_500, 0.33, 0.77),
          (2_000, 0.33, 0.72), (3_000, 0.33, 0.66), (4_000, 0.29, 0.64),
          (6_000, 0.29, 0.59), (8_000, 0.29, 0.57), (16_000, 0.25, 0.5))
@@ -35,6 +35,8 @@ CHUNK = 1_024
 #: Noise compresses to at least this share of its bytes in random order, and
 #: its characters meet each other at least this nearly as often as by chance.
 SHUFFLED, CHANCE = 0.96, 0.65
+#: The latter for texts of the first band, whose few characters meet by accident.
+SHORT_CHANCE = 0.8
 #: Bytes that zstandard adds to a short text for its header and code table.
 OVERHEAD = 25
 #: Share of a document's chunks that may lie outside their band.
@@ -90,11 +92,11 @@ def outside(text: bytes, size: int, compress) -> bool:
     if size < least * points or size > most * length:
         return True
     # Random hex digits, the plainest encoding, hold half a byte each.
-    if not start or size - OVERHEAD <= length / 2:
+    if size - OVERHEAD <= length / 2:
         return False
     mixed = np.random.default_rng(0).permutation(np.frombuffer(text, np.uint8))
     return (size > SHUFFLED * len(compress(mixed.tobytes()))
-            and by_chance(text) > CHANCE)
+            and by_chance(text) > (CHANCE if start else SHORT_CHANCE))
 
 
 def shares(text: bytes, compress) -> tuple[float, bool, float]:

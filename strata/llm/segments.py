@@ -13,8 +13,13 @@ import math
 import re
 from collections.abc import Iterator
 
+import numpy as np
+
 TOKEN = re.compile(r"[A-Za-z]+|[0-9]+|[^A-Za-z0-9]")
 LONGEST = 20
+#: Regions of more tokens are first searched by a bound on the scores, some
+#: starts at a time. The result is the same.
+LARGE, STARTS = 200, 1 << 15
 #: Score of an entity before anything is learnt: none is found without cause.
 PRIOR = -4.0
 
@@ -71,12 +76,96 @@ class Field:
                 if text[b - 1].isalnum() and re.search("[0-9@]", text[a:b]):
                     yield i, j, span_features(text, a, b)
 
+    def group(self, name: str, *values) -> np.ndarray:
+        """For each type, the most that a feature of this name can add.
+
+        Only features whose text starts with ``name`` and that pass all tests in
+        ``values`` count; one never learnt adds nothing.
+        """
+        rows = [w for f, w in self.weights.items() if f.startswith(name)
+                and all(test(f[len(name):]) for test in values)]
+        return np.max([[0.0] * len(self.kinds), *rows], axis=0)
+
+    def likely(self, text: str, bounds: list[int]) -> Iterator[tuple]:
+        """The ``candidates`` that may score above zero.
+
+        A bound on the score comes from counts over tokens, for many spans at
+        once. Features are computed only for spans that it leaves.
+        """
+        def exact(feature: str) -> np.ndarray:
+            return np.array(self.weights.get(feature, [0.0] * len(self.kinds)))
+
+        def near(side: str) -> np.ndarray:
+            # By character; the last row is for all beyond ASCII.
+            rows = [exact(f"{side} " + ("a" if c.isalpha() else "0" if
+                                        c.isdigit() else c))
+                    for c in map(chr, range(128))]
+            return np.array([*rows, self.group(f"{side} ")])
+
+        digits_of = np.array([exact(f"digits {n}") for n in range(64)]
+                             + [self.group("digits ")])
+        plus = np.array([[exact(f"plus {a} {b}") for b in (False, True)]
+                         for a in (False, True)])
+        at = np.array([exact("at 0 False"), self.group("at ")])
+        dots_of = np.array([exact("bytes False"), self.group("bytes ")])
+        check = np.array([[exact(f"check False {a}"), self.group("check ")]
+                          for a in (False, True)])
+        shape = np.array([[self.group("shape ", lambda f: len(f) == min(n, 24),
+                                      lambda f: ("a" in f) == a)
+                           for a in (False, True)] for n in range(LONGEST + 1)])
+        left, right = near("left"), near("right")
+
+        where = np.array(bounds)
+        chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"),
+                              np.uint32)
+        head = np.minimum(chars[where[:-1]], 128).astype(np.int16)
+        last = np.minimum(chars[where[1:] - 1], 128).astype(np.int16)
+        known = np.array([c.isalnum() for c in map(chr, range(128))] + [True])
+        starts = known[head] | np.isin(head, [ord("+"), ord("(")])
+        is_digit = (head >= 48) & (head < 58)
+        sizes = np.diff(where)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.r_[0, np.cumsum(values)]
+        n_digits = total(is_digit * sizes)
+        n_letters = total(known[head] & ~is_digit & (head < 128))
+        n_at, n_dots = total(head == ord("@")), total(head == ord("."))
+        # No character stands before the first token or after the last.
+        before = np.r_[exact("left ")[None], left[last[:-1]]]
+        after = np.r_[right[head[1:]], exact("right ")[None]]
+        for first in range(0, len(head), STARTS):
+            found = []
+            for size in range(1, LONGEST + 1):
+                i = np.arange(first, min(first + STARTS, len(head) - size + 1))
+                j = i + size
+                digits, ats = n_digits[j] - n_digits[i], n_at[j] - n_at[i]
+                good = starts[i] & known[last[j - 1]] & (digits + ats > 0)
+                i, j, digits, ats = i[good], j[good], digits[good], ats[good]
+                letters = (n_letters[j] > n_letters[i]).astype(int)
+                most = (exact("any") + before[i] + after[j - 1]
+                        + digits_of[np.minimum(digits, 64)]
+                        + plus[(head[i] == ord("+")).astype(int),
+                               ((digits >= 9) & (digits <= 15)).astype(int)]
+                        + at[(ats > 0).astype(int)]
+                        + dots_of[(n_dots[j] - n_dots[i] == 3).astype(int)]
+                        + check[letters, ((digits >= 12) & (digits <= 19))
+                                .astype(int)] + shape[size, letters])
+                left_over = (most > -1e-9).any(axis=1)
+                found.append(np.c_[i[left_over], j[left_over]])
+            found = np.concatenate(found)
+            for i, j in found[np.lexsort(found.T[::-1])].tolist():
+                a, b = bounds[i], bounds[j]
+                if (text[a].isalnum() or text[a] in "+(") and text[
+                        b - 1].isalnum():
+                    yield i, j, span_features(text, a, b)
+
     def best(self, text: str) -> list[Span]:
         """The most probable entities, as ``(kind, start, end)``."""
         bounds = token_bounds(text)
         # Only likely candidates are held, so long tables of numbers fit.
         ends: dict[int, list[tuple]] = {}
-        for i, j, features in self.candidates(text, bounds):
+        search = self.likely if len(bounds) > LARGE else self.candidates
+        for i, j, features in search(text, bounds):
             score, kind = max(zip(self.scores(features), self.kinds))
             if score > 0:
                 ends.setdefault(j, []).append((i, score, kind))

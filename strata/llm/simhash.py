@@ -8,19 +8,20 @@ The comparison is exact. Two fingerprints within ``max_bits`` agree wholly in
 one of ``max_bits + 1`` slices of their bits, so fingerprints meet by slice.
 Those that meet are compared tile against tile with exclusive-or and bit
 counts; tiles are in order of population count, and pairs of tiles whose
-counts lie further apart than the radius are skipped. A slice value that very
+counts lie further apart than the radius are never formed. A slice value that very
 many fingerprints share is cut into tiles that are compared in separate groups
 of bounded size.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.common import documents, stored, utf8
@@ -28,25 +29,44 @@ from strata.llm.components import components
 
 #: Fingerprints that one tile holds at most (about); a group holds two tiles.
 TILE = 4096
+#: Bytes of a text whose shingles are in memory at once, about.
+PIECE = 1 << 20
+SPACES = re.compile(rb"[\x20\x09-\x0D]")
 #: Side of the blocks that are compared in memory at once.
 BLOCK = 1024
 
 
+def shingles(text: bytes, words: int, piece: int = PIECE
+             ) -> Iterator[list[bytes]]:
+    """Runs of ``words`` words, in lists for about ``piece`` bytes of text.
+
+    A text with fewer words is one run; one without words gives none.
+    """
+    held, at, whole = [], 0, True
+    while at < len(text):
+        gap = SPACES.search(text, at + piece)
+        end = gap.start() if gap else len(text)
+        held += text[at:end].lower().split()
+        at = end
+        if len(held) >= words:
+            whole = False
+            yield list(map(b" ".join, zip(*(held[i:] for i in range(words)))))
+            held = held[len(held) - words + 1:]
+    if whole and held:
+        yield [b" ".join(held)]
+
+
 def fingerprint(text: bytes, words: int) -> int:
     """SimHash of one text; 0 if it has no word."""
-    parts = text.lower().split()
-    if not parts:
-        return 0
-    if len(parts) <= words:
-        shingles = [b" ".join(parts)]
-    else:
-        shingles = map(b" ".join, zip(*(parts[i:] for i in range(words))))
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(s, 42) for s in shingles], dtype="<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1,
-                         bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
-    return int(np.packbits(majority, bitorder="little").view("<i8")[0])
+    votes, total = np.zeros(64, np.int64), 0
+    for some in shingles(text, words):
+        hashes = np.array([digest(s, 42) for s in some], dtype="<u8")
+        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1,
+                               bitorder="little").sum(axis=0, dtype=np.int64)
+        total += len(some)
+    return int(np.packbits(2 * votes > total, bitorder="little")
+               .view("<i8")[0])
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id",
@@ -160,17 +180,25 @@ def near_links(classes: DataFrame, max_bits: int = 4,
     by_slice = Window.partitionBy("slice")
     before = by_slice.orderBy("ones").rowsBetween(
         Window.unboundedPreceding, -1)
+    # Only tiles that hold counts within the radius can hold a partner.
+    within = by_slice.orderBy("ones").rangeBetween(-max_bits, max_bits)
     counts = (met.groupBy("slice", "ones").agg(F.count("*").alias("n"))
               .withColumn("start", F.coalesce(F.sum("n").over(before),
                                               F.lit(0)))
-              .withColumn("total", F.sum("n").over(by_slice))
+              .withColumns({"total": F.sum("n").over(by_slice),
+                            "low": F.min("start").over(within),
+                            "high": F.max(F.col("start") + F.col("n") - 1)
+                            .over(within)})
               .where(F.col("total") > tile))
     place = F.col("start") + F.pmod(F.xxhash64("node"), F.col("n"))
-    last = F.coalesce(F.floor((F.col("total") - 1) / tile), F.lit(0))
+
+    def tile_of(at) -> Column:
+        return F.coalesce(F.floor(at / tile), F.lit(0))
+
     units = (met.join(counts, ["slice", "ones"], "left")
-             .withColumn("own", F.coalesce(F.floor(place / tile), F.lit(0)))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                       last)))
+             .withColumn("own", tile_of(place))
+             .withColumn("other", F.explode(F.sequence(
+                 tile_of(F.col("low")), tile_of(F.col("high")))))
              .select(F.xxhash64("slice", F.least("own", "other"),
                                 F.greatest("own", "other")).alias("unit"),
                      "node", "bits",

@@ -61,8 +61,15 @@ def swap_terms(words: set[str], terms: tuple = IDENTITY_TERMS) -> set[str]:
     return {other.get(w, w) for w in words}
 
 
+#: Logarithm of the odds that a text is toxic where no text is labelled.
+UNTAUGHT = -3.0
+
+
 def train(texts: DataFrame, label_col: str = "toxic") -> np.ndarray:
-    """Weights from ``texts(doc_id, text, label)``; see ``labelled_sample``."""
+    """Weights from ``texts(doc_id, text, label)``; see ``labelled_sample``.
+
+    Without any labelled text, all texts get the same low score.
+    """
     # Both versions of a text travel as one row: own features, a mark, and
     # those of the version with swapped terms if it has any.
     def both(text: str) -> np.ndarray:
@@ -77,7 +84,10 @@ def train(texts: DataFrame, label_col: str = "toxic") -> np.ndarray:
         plain.append(row[:cut[0]] if len(cut) else row)
         if len(cut):
             swapped.append((row[:cut[0]], row[cut[0] + 1:]))
-    return fit(plain, y, BUCKETS, swapped)
+    weights = fit(plain, y, BUCKETS, swapped)
+    if not plain:
+        weights[-1] = UNTAUGHT
+    return weights
 
 
 def score(docs: DataFrame, weights: np.ndarray,

@@ -51,6 +51,22 @@ def test_later_documents_meet_earlier_runs(spark):
                                                            None: "new"}
 
 
+def test_a_batch_meets_a_merged_run(spark):
+    met = []
+
+    class Watched(Runs):
+        def unseen(self, keys):
+            found = super().unseen(keys)
+            met.append([len(level) for level in self.levels])
+            return found
+    docs = spark.range(40).selectExpr(
+        "id AS doc_id", "concat('a line of its own ', id % 30) AS text")
+    rows = dedup_lines(docs, runs=Watched()).collect()
+    # The last batch meets one merged run instead of three.
+    assert met == [[], [1], [2], [0, 1]]
+    assert sum(r.n_dropped for r in rows) == 10
+
+
 def test_odd_documents(odd_docs, no_docs):
     texts = {r.doc_id: r.text for r in odd_docs.collect()}
     got = dedup_lines(odd_docs)

@@ -167,3 +167,28 @@ def test_odd_documents(spark, odd_docs, no_docs):
         for out in (toxicity.score(table, toxic), rules.quality_rules(table),
                     quality.assess(table, good, ["doc_id", "source", "lang"])):
             assert out.count() == table.count()
+
+
+def test_short_texts_are_judged_too():
+    compress = zstandard.ZstdCompressor(level=3).compress
+
+    def kept(text):
+        found = rules.describe(text.encode(), compress)
+        assert not found[5] and len(text.encode()) < 200
+        return found[6]
+    assert kept("the cat sat on a mat and saw how all the dogs ran off to the "
+                "old barn as the sun went down by the hill")
+    assert not kept(" ".join(w for w in ("all", "the", "cats", "dog", "of")
+                             for _ in range(6)))
+    rng = np.random.default_rng(5)
+    noise = [" ".join(base64.b64encode(rng.bytes(6)).decode()
+                      for _ in range(21)) for _ in range(50)]
+    assert np.mean([kept(t) for t in noise]) < 0.5
+
+
+def test_without_labels_no_text_is_toxic(spark, odd_docs):
+    docs, known = made_up(spark)
+    weights = toxicity.train(toxicity.labelled_sample(docs, known.limit(0),
+                                                      "toxic"))
+    assert {r.score < 0.1 for r in
+            toxicity.score(odd_docs, weights).collect()} == {True}

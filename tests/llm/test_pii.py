@@ -1,11 +1,15 @@
 """All addresses and numbers here are made up for the tests."""
 
+import base64
+import random
 import re
+import time
 from hashlib import sha256
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from strata.llm import segments
 from strata.llm.pii import (KINDS, REGION, all_spans, examples, pattern_spans,
                             personal_data, written)
 from strata.llm.segments import Field, luhn
@@ -77,3 +81,48 @@ def test_odd_documents(odd_docs, no_docs):
     assert {r.base_sha256 for r in rows} == {sha256(b"").hexdigest()}
     assert personal_data(no_docs, field).count() == 0
     assert written([("ip", 1, 2), ("card", 3, 4)]) == "ip:1:2,card:3:4"
+
+
+def test_large_regions_give_the_same_spans(monkeypatch):
+    field = taught()
+    rng = random.Random(3)
+    parts = ["+1 (234) 555-0199", "12.3.4.5", "4111 1111 1111 1111", "é7",
+             "a1@b2.com", "x7", "9-8", "(3)", "Zm9vYmFy1", "555-1037", "\n"]
+    for size in (1, 2, 30, 400):
+        text = " ".join(rng.choice(parts) for _ in range(size))
+        monkeypatch.setattr(segments, "LARGE", 10 ** 9)
+        plain = field.best(text)
+        monkeypatch.setattr(segments, "LARGE", 0)
+        monkeypatch.setattr(segments, "STARTS", 64)
+        assert field.best(text) == plain
+
+
+def test_search_finds_the_best_of_all_segmentations():
+    field = taught()
+
+    def value(text, spans):
+        return sum(field.scores(segments.span_features(text, s, e))[
+            KINDS.index(k)] for k, s, e in spans)
+
+    def splits(found, end):
+        """Every set of spans that do not overlap."""
+        yield []
+        for n, span in enumerate(found):
+            if span[2] <= end:
+                yield from ([*rest, span] for rest in
+                            splits(found[:n], span[1]))
+    for text in ("(345) 555-0199", "on +1 (2) 5", "7.7.7.7 1", "a1@b.cc 4"):
+        bounds = segments.token_bounds(text)
+        found = sorted(((k, bounds[i], bounds[j])
+                        for i, j, _ in field.candidates(text, bounds)
+                        for k in KINDS), key=lambda s: (s[2], s[1]))
+        found = [s for s in found if value(text, [s]) > -1]
+        best = max(value(text, x) for x in splits(found, len(text)))
+        assert abs(value(text, field.best(text)) - best) < 1e-9
+
+
+def test_a_long_encoded_text_is_searched_in_time():
+    noise = base64.b64encode(random.Random(4).randbytes(750_000)).decode()
+    start = time.process_time()
+    taught().best(noise)
+    assert time.process_time() - start < 30

@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 
 import xxhash
 
 from strata.llm.components import components
-from strata.llm.simhash import fingerprint, near_duplicates, near_links
+from strata.llm.simhash import (fingerprint, near_duplicates, near_links,
+                                shingles)
 
 
 def slow_fingerprint(text, k=4):
@@ -76,3 +78,24 @@ def test_no_documents(no_docs):
 
 def test_fewer_words_than_a_shingle():
     assert fingerprint(b"One  two", 4) % 2**64 == slow_fingerprint("one two")
+
+
+def test_pieces_of_a_text_hold_all_its_shingles():
+    rng = random.Random(2)
+    for n in (0, 1, 3, 4, 5, 200):
+        text = "".join(rng.choice(["a", "Bc", "def" * 20]) + rng.choice(
+            [" ", "\n", " \t "]) for _ in range(n)).encode()
+        whole = [s for some in shingles(text, 4, 10 ** 6) for s in some]
+        for piece in (1, 7, 90):
+            assert [s for some in shingles(text, 4, piece)
+                    for s in some] == whole
+        assert len(whole) == (max(n - 3, 1) if n else 0)
+
+
+def test_memory_does_not_grow_with_the_text():
+    text = b"some words of a very long text " * 400_000      # 12 MB
+    tracemalloc.start()
+    fingerprint(text, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150_000_000
