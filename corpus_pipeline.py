@@ -36,14 +36,23 @@ def distinct_documents(spark: SparkSession, docs: DataFrame,
                        data_dir: str) -> DataFrame:
     """The first document of each group of near-duplicates.
 
-    Rows that repeat its id stay with it; rows without an id stay if their
-    group has no row with one.
+    Of rows that repeat its id, one stays. Rows without an id stay if their
+    group has no row with one, equal texts once.
     """
     groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    first = groups.where("doc_id <=> component_id").select(
-        F.col("doc_id").alias("first"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")),
+    first = stored(groups.where("doc_id <=> component_id")
+                   .groupBy(F.col("doc_id").alias("first"))
+                   .agg(F.count("*").alias("n")), "first_documents")
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")),
                      "left_semi")
+    if first.where("n > 1").isEmpty():
+        return kept
+    # The least row of each id; its text tells rows without an id apart.
+    rest = [c for c in docs.columns if c != "doc_id"]
+    return (kept.groupBy("doc_id", F.when(F.col("doc_id").isNull(),
+                                          F.col("text")).alias("_text"))
+            .agg(F.min(F.struct(*rest)).alias("row"))
+            .select("doc_id", "row.*").select(docs.columns))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame,
