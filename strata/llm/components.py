@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from strata.llm.common import stored
 
 
+#: Tasks that the links of one centre are dealt to.
+SALTS = 16
+
+
 def _with_least(links: DataFrame) -> DataFrame:
     """Each link ``(u, v)`` with the least of ``u`` and all its partners."""
     least = (links.groupBy("u").agg(F.min("v").alias("m"))
-             .select("u", F.least("u", "m").alias("m")))
-    return links.join(least, "u")
+             .select("u", F.least("u", "m").alias("m"), F.explode(F.array(
+                 *map(F.lit, range(SALTS)))).alias("salt")))
+    salt = F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int")
+    return links.withColumn("salt", salt).join(least, ["u", "salt"]).drop("salt")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -20,8 +26,8 @@ def components(links: DataFrame) -> DataFrame:
 
     ``component`` is the smallest node reachable. Links are undirected;
     loops and repeats are harmless, NULL ends are ignored. Only minima are
-    grouped and each star is a join on its centre, so a centre with very many
-    partners is split by adaptive skew joins; each round is stored.
+    grouped, and the links of a centre with very many partners are dealt to
+    several tasks; each round is stored.
     """
     links = stored(links.where("u <> v").select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")),
