@@ -43,8 +43,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame,
     first = stored(groups.where("doc_id <=> component_id")
                    .groupBy(F.col("doc_id").alias("first"))
                    .agg(F.count("*").alias("n")), "first_documents")
-    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")),
-                     "left_semi")
+    # One row for most documents: never to be broadcast, however few they are.
+    kept = docs.join(first.hint("merge"), F.col("doc_id").eqNullSafe(
+        F.col("first")), "left_semi")
     if first.where("n > 1").isEmpty():
         return kept
     # The least row of each id; its text tells rows without an id apart.
