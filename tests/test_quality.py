@@ -70,7 +70,6 @@ def test_key_violations_and_orphans(spark):
 
 
 def test_failed_load_leaves_earlier_output(spark, scratch):
-    from pyspark.errors import StreamingQueryException
 
     from strata.plans.loans import tx_rules
     from strata.streaming.validated import read_output, validated_stream
@@ -93,7 +92,7 @@ def test_failed_load_leaves_earlier_output(spark, scratch):
     # The NULL cost centre row would also be dropped, yet the load fails.
     spark.createDataFrame([(3, 7, 7, "CC2", None), (4, -1, 1, None, None)],
                           schema).write.parquet(f"{src}/wave=2")
-    with pytest.raises(StreamingQueryException, match="Cost center"):
+    with pytest.raises(q.ExpectationFailed, match="Cost center"):
         run()
     assert [r.id for r in read_output(spark, f"{scratch}/valid").collect()] \
         == [1]
