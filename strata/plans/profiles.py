@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import parse_iso_date
+from strata.functions import parse_iso_date, text_to_double
+from strata.operators.anonymity import blurred
 from strata.operators.changes import scd2
 from strata.operators.quality import (DROP, WARN, Rule, metrics, valid_rows)
 from strata.operators.reshape import drop_columns
@@ -136,6 +137,28 @@ def history(states: DataFrame) -> DataFrame:
                 F.lit(False), dedupe=False)
 
 
+def anonymous(people: DataFrame, k: int = 10) -> DataFrame:
+    """Blood groups with ranges of birth date and place that k people share.
+
+    People without a real birth date, or whose location is not a latitude and a
+    longitude, are left out.
+    """
+    def part(i: int, most: int):
+        value = text_to_double(F.get("current_location", F.lit(i)))
+        # Adding zero turns -0.0 into 0.0.
+        return F.when((F.size("current_location") == 2)
+                      & value.between(-most, most), value + F.lit(0.0))
+
+    placed = people.select(
+        F.unix_date(parse_iso_date("birthdate")).cast("double").alias("born"),
+        part(0, 90).alias("lat"), part(1, 180).alias("lon"), "blood_group")
+    ends = [f"{c}_{end}" for c in ("born", "lat", "lon")
+            for end in ("from", "to")]
+    return blurred(placed, ["born", "lat", "lon"], k).select(
+        *[F.date_from_unix_date(F.col(c).cast("int")).alias(c)
+          if c.startswith("born") else c for c in ends], "blood_group")
+
+
 # ---- published tables -----------------------------------------------------
 
 def profiles_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +208,15 @@ def profiles_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def profiles_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profiles for health statistics, each like at least nine others
+    by age and place."""
+    now = profiles_history(spark, data_dir).where("end_at IS NULL")
+    path = f"{new_work_dir(spark, 'profiles_anonymous')}/table"
+    anonymous(now).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def profiles_prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver profiles that pass the blood group rule, birth date typed."""
     t = run(spark, data_dir)
