@@ -177,6 +177,7 @@ def test_each_stream_run_takes_one_file(spark, small, scratch):
     loans.ingest_transactions(spark, loans.LoanRun(scratch), txs.columns)
     again = spark.read.parquet(f"{scratch}/tables/raw_txs")
     assert sorted(map(str, again.select(txs.columns).collect())) == want
+    txs.unpersist()
 
 
 def test_default_model_beats_one_chance_for_all(spark, data_root):
