@@ -7,8 +7,9 @@ modification times go to a small table beside the folder.
 
 The work is a Spark job: rows are hash-partitioned by file name, sorted
 within each partition, and each task streams its files to storage through
-``mapInPandas``; the job returns one report row per written file. A file is
-the unit of delivery, so one task writes it, never the driver.
+``mapInPandas``; the job returns one report row per written file. A delivery of
+very many rows goes to several tasks: each writes a part of it, a file of the
+same name in a numbered subfolder.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = "file_name STRING, n_lines BIGINT, size_bytes BIGINT"
+# Rows that one task writes into one file, about; larger deliveries are split.
+FILE_ROWS = 1_000_000
 
 # Timestamps inside landed JSON keep microseconds and the UTC offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -39,16 +42,17 @@ def _file_writer(folder: str, header: str | None):
         import pandas as pd
         from pyarrow import fs
         store, base = fs.FileSystem.from_uri(folder)
-        store.create_dir(base, recursive=True)
-        rows = chain.from_iterable(zip(b["_name"], b["_body"])
+        rows = chain.from_iterable(zip(b["_name"], b["_part"], b["_body"])
                                    for b in batches)
-        for name, mine in groupby(rows, lambda r: r[0]):
-            part = f"{base}/.{name}.{uuid.uuid4().hex}"
+        for (name, part), mine in groupby(rows, lambda r: r[:2]):
+            to = f"{base}/part-{part}" if part else base
+            store.create_dir(to, recursive=True)
+            hidden = f"{to}/.{name}.{uuid.uuid4().hex}"
             lines = 0
-            with store.open_output_stream(part) as out:
+            with store.open_output_stream(hidden) as out:
                 if header is not None:
                     out.write(f"{header}\n".encode())
-                for _, body in mine:
+                for _, _, body in mine:
                     if header is not None:
                         body += "\n"
                     elif lines:
@@ -56,7 +60,7 @@ def _file_writer(folder: str, header: str | None):
                     out.write(body.encode())
                     lines += 1
                 size = out.tell()
-            store.move(part, f"{base}/{name}")
+            store.move(hidden, f"{to}/{name}")
             yield pd.DataFrame({"file_name": [name], "n_lines": [lines],
                                 "size_bytes": [size]})
 
@@ -64,42 +68,48 @@ def _file_writer(folder: str, header: str | None):
 
 
 def land(df: DataFrame, folder: str, name: Column, body: Column,
-         order: list[Column] | None = None,
-         header: str | None = None) -> DataFrame:
+         order: list[Column] | None = None, header: str | None = None,
+         n_rows: Column | None = None) -> DataFrame:
     """Write ``body`` texts into files named ``name`` under ``folder``.
 
     ``folder`` is a path or a URI of any store that Arrow can write
     (``file:``, ``hdfs://``, ``s3://``, ``gs://``, ``abfss://``). Rows of one
     file are written in ``order``, joined by line breaks (JSON lines) or, with
     ``header``, each followed by a line break under that header line (CSV).
-    Returns the written files; the caller must consume it (``count`` or
-    ``collect``) to run the job.
+    ``n_rows`` tells how many rows the file of a row has; files of more than
+    ``FILE_ROWS`` are written in parts. Returns the written files; the caller
+    must consume it (``count`` or ``collect``) to run the job.
     """
-    rows = df.select(name.alias("_name"), body.alias("_body"), *(order or []))
-    order_cols = [c for c in rows.columns if c not in ("_name", "_body")]
-    rows = (rows.repartition("_name")
-                .sortWithinPartitions("_name", *order_cols)
-                .select("_name", "_body"))
+    own = ("_name", "_part", "_body")
+    part = F.lit(0) if n_rows is None else F.pmod(
+        F.xxhash64(body), F.ceil(n_rows / F.lit(FILE_ROWS)))
+    rows = df.select(name.alias("_name"), part.alias("_part"),
+                     body.alias("_body"), *(order or []))
+    order_cols = [c for c in rows.columns if c not in own]
+    rows = (rows.repartition("_name", "_part")
+                .sortWithinPartitions("_name", "_part", *order_cols)
+                .select(*own))
     return rows.mapInPandas(_file_writer(folder, header), REPORT_SCHEMA)
 
 
 def land_json_lines(df: DataFrame, folder: str, name_col: str,
-                    order: list[str],
-                    exclude: list[str] = ()) -> DataFrame:
+                    order: list[str], exclude: list[str] = (),
+                    n_rows: Column | None = None) -> DataFrame:
     """One JSON-lines file per ``name_col`` value, one record per row."""
     fields = [c for c in df.columns if c != name_col and c not in exclude]
     body = F.to_json(F.struct(*fields), JSON_WRITE_OPTIONS)
     return land(df, folder, F.col(name_col), body,
-                [F.col(c) for c in order])
+                [F.col(c) for c in order], n_rows=n_rows)
 
 
 def land_csv(df: DataFrame, folder: str, name_col: str, order: list[str],
-             exclude: list[str] = ()) -> DataFrame:
+             exclude: list[str] = (), n_rows: Column | None = None) -> DataFrame:
     """One CSV file with a header line per ``name_col`` value."""
     fields = [c for c in df.columns if c != name_col and c not in exclude]
     body = F.to_csv(F.struct(*fields), CSV_OPTIONS)
     return land(df, folder, F.col(name_col), body,
-                [F.col(c) for c in order], header=",".join(fields))
+                [F.col(c) for c in order], header=",".join(fields),
+                n_rows=n_rows)
 
 
 def land_documents(df: DataFrame, folder: str, name_col: str,

@@ -191,7 +191,8 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
                                      max_files_per_trigger)
     if fmt == "csv":
         # Only names and times are selected, so contents are not read here.
-        stream = (stream.format("binaryFile").schema(FILES).load(source)
+        stream = (stream.format("binaryFile").schema(FILES)
+                  .option("recursiveFileLookup", "true").load(source)
                   .select("path", "modificationTime"))
     else:
         stream = read_texts(stream, source, str(options.get(
@@ -222,9 +223,10 @@ def ingest_files(spark: SparkSession, source: str, target: str, state: str,
 def read_texts(reader, folder: str, whole: bool) -> DataFrame:
     """Lines or ``whole`` files as texts, with their file's name and time.
 
-    ``reader`` is a batch or a streaming reader. Blank lines are left out.
+    ``reader`` is a batch or a streaming reader. Subfolders are read too; blank
+    lines are left out.
     """
-    texts = reader.text(folder, wholetext=whole).select(
+    texts = reader.text(folder, wholetext=whole, recursiveFileLookup=True).select(
         "value", F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_modification_time").alias("_listed_at"))

@@ -1,7 +1,10 @@
 import json
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from strata.sources import landing
 from strata.streaming.ingest import (SchemaChanged, ingest_files, load_schema,
@@ -99,6 +102,30 @@ def test_landing_round_trip(spark, scratch):
         (1, "a"), (1, "ü"), (2, None)]
 
 
+def test_large_deliveries_are_written_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "FILE_ROWS", 100)
+    sizes = {"hot": 950, "even": 100, "small": 3}
+    rows = [(f, i, f'{i} "a", b') for f, n in sizes.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "file_name STRING, id STRING, v STRING")
+    n = F.count("*").over(Window.partitionBy("file_name"))
+    df = df.withColumn("n", n)
+    for fmt, land, options in (
+            ("json", landing.land_json_lines, {}),
+            ("csv", landing.land_csv, {**landing.CSV_OPTIONS, "header": "true",
+                                       "multiLine": "true"})):
+        src, dst = f"{scratch}/{fmt}", f"{scratch}/{fmt}_bronze"
+        files = land(df, src, "file_name", ["id"], exclude=["n"],
+                     n_rows=F.col("n")).collect()
+        assert Counter(f.file_name for f in files) == {
+            "hot": 10, "even": 1, "small": 1}
+        assert max(f.n_lines for f in files) < 200
+        ingest_files(spark, src, dst, f"{scratch}/{fmt}_state", fmt=fmt,
+                     options=options)
+        got = read_bronze(spark, dst, ["file_name", "id", "v"]).collect()
+        assert sorted(map(tuple, got)) == sorted(
+            (f, str(i), v) for f, i, v in rows)
+
+
 def test_following_a_folder_picks_up_later_files(spark, scratch):
     src, dst, state = f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state"
     _write(src, "a.json", _lines([{"id": 1}]))

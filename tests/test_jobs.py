@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from strata.plans import eventlog, loans
+import oracle
+from strata.plans import eventlog, loans, profiles, tables
 
 
 def _snapshot(spark, r):
@@ -37,6 +38,73 @@ def test_run_events_answer_lineage_and_quality(spark, small):
     assert from_log == metrics
 
 
+def _rows(con, sql):
+    return con.execute(f"SELECT count(*) FROM ({sql}) t").fetchone()[0]
+
+
+def test_loan_job_reports_every_table(spark, small):
+    con = oracle.duck(small)
+    expected = {
+        ("raw_txs", "bronze"): loans.RAW_TRANSACTIONS_SQL,
+        ("raw_historical_loans", "bronze"): loans.RAW_HISTORY_SQL,
+        ("ref_accounting_treatment", "bronze"):
+            "SELECT * FROM accounting_treatments",
+        ("cleaned_new_txs", "silver"): loans.CLEANED_TRANSACTIONS_SQL,
+        ("quarantine_bad_txs", "silver"): loans.QUARANTINED_TRANSACTIONS_SQL,
+        ("historical_txs", "silver"): loans.HISTORICAL_LOANS_SQL,
+        ("total_loan_balances", "gold"): loans.TOTAL_BALANCES_SQL,
+        ("new_loan_balances_by_cost_center", "gold"):
+            loans.BALANCE_BY_COST_CENTER_SQL,
+        ("new_loan_balances_by_country", "gold"): loans.COUNT_BY_COUNTRY_SQL}
+    got = {(r.dataset, r.layer): r.n_rows
+           for r in loans.loans_job(spark, small).collect()}
+    assert got == {k: _rows(con, sql) for k, sql in expected.items()}
+
+
+def test_profile_job_reports_every_table(spark, small):
+    con = oracle.duck(small)
+    expected = {
+        ("profile_raw", "bronze"): profiles.RAW_PROFILES_SQL,
+        ("profile_prepared", "silver"): profiles.PREPARED_PROFILES_SQL,
+        ("profile_blood_group", "gold"): profiles.PROFILES_PER_BLOOD_GROUP_SQL,
+        ("profile_sex", "gold"): profiles.PROFILES_PER_SEX_SQL}
+    got = {(r.dataset, r.layer): r.n_rows
+           for r in profiles.profiles_job(spark, small).collect()}
+    assert got == {k: _rows(con, sql) for k, sql in expected.items()}
+
+
+def test_a_table_is_created_once(spark, scratch):
+    rows = [(i, f"label {i}") for i in range(1, 7)]
+    name = f"treatments_{abs(hash(scratch))}"
+    for n, created in ((6, True), (5, False)):
+        source = spark.createDataFrame(
+            rows[:n], "id BIGINT, accounting_treatment STRING")
+        assert tables.create_treatments_once(
+            spark, source, name, f"{scratch}/table") is created
+        assert sorted(map(tuple, spark.table(name).collect())) == rows
+
+
+def test_gold_tables_carry_comments_and_properties(spark, small):
+    report = tables.gold_table_properties(spark, small).collect()
+    for table, (_, _, declared) in tables.GOLD_DDL.items():
+        got = {r.key: r.value for r in report if r.table == table}
+        wanted = {**declared, **tables.LATER_PROPERTIES}
+        assert wanted.items() <= got.items()
+        assert int(got["numRows"]) > 0
+    made = [d.name for d in spark.catalog.listDatabases("gold_*")]
+    described = [
+        {r.col_name: (r.data_type, r.comment) for r in spark.sql(
+            f"DESCRIBE EXTENDED {s}.loan_balances_by_country").collect()}
+        for s in made if spark.catalog.tableExists(
+            f"{s}.loan_balances_by_country")]
+    assert described
+    for d in described:
+        assert d["country_code"] == (
+            "string", "Two-letter country code, exact text")
+        assert d["Comment"][0] == (
+            "Transaction count field summed per country code")
+
+
 def test_distributed_plans_stay_native(spark, small):
     from strata.plans import users
     plans = [users.history(users._changes(spark, small)),
