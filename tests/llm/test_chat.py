@@ -47,6 +47,19 @@ def test_templates_reach_nothing_else(bad):
     assert parse("plain") == [("text", "plain")]
 
 
+def test_very_long_texts_read_back(spark):
+    # Made-up turns, full of the marks that end a turn.
+    asked, said = "</s>[INST] \\ ü\n" * 400_000, "[/INST]</s>" * 500_000
+    turns = spark.createDataFrame(
+        [(1, 0, "user", asked), (1, 1, "assistant", said)],
+        "conv_id long, turn long, role string, text string")
+    row = conversation_digests(turns).first()
+    assert row.turns_sha256 == sha256(
+        f"user\n{asked}\nassistant\n{said}\n".encode()).hexdigest()
+    assert row.loss_chars == len(said)
+    assert row.loss_sha256 == sha256(said.encode()).hexdigest()
+
+
 def test_digests_of_odd_conversations(spark):
     rows = [(1, 0, "user", "hi"), (1, 2, "assistant", "B</s>"),
             (1, 1, "assistant", "A\\"), (2, 0, None, None), (2, 0, None, None),
