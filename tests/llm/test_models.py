@@ -86,6 +86,51 @@ def test_sparse_sites_shrink_towards_the_whole(spark):
     assert got[None, None] == got["alone", "p"]
 
 
+def slow_quality(rows):
+    """Quality of ``(host, path, evidence)`` rows, one row at a time."""
+    def values(*key):
+        return np.array([r[2] for r in rows if r[:len(key)] == key])
+
+    def pull(keys, centre):
+        sizes = np.array([len(values(*k)) for k in keys])
+        apart = sum(len(values(*k)) * (values(*k).mean() - centre(k)) ** 2
+                    for k in keys)
+        between = ((apart - (len(keys) - 1) * whole.var())
+                   / (sizes.sum() - (sizes ** 2).sum() / sizes.sum()))
+        return np.clip(whole.var() / between, 0.1, 1e6) if between > 0 else 1e6
+
+    whole = values()
+    by_host = pull({r[:1] for r in rows}, lambda k: whole.mean())
+    by_path = pull({r[:2] for r in rows}, lambda k: values(k[0]).mean())
+    for host, path, own in rows:
+        near, site = values(host), values(host, path)
+        host_mean = ((near.sum() - own + by_host * whole.mean())
+                     / (len(near) - 1 + by_host))
+        site_mean = ((site.sum() - own + by_path * host_mean)
+                     / (len(site) - 1 + by_path))
+        odds = [p / (1 - p) for p in (own, site_mean, whole.mean())]
+        odds = odds[0] * odds[1] / odds[2]
+        yield odds / (1 + odds)
+
+
+@pytest.mark.parametrize("spread", [0, 0.3])
+def test_quality_matches_plain_python(spark, spread):
+    rng = np.random.default_rng(8)
+    sites = [(h, p) for h in ("a", "b", "c", None) for p in ("x", "y", None)]
+    lean = rng.uniform(-spread, spread, len(sites))
+    rows = []
+    for _ in range(400):
+        # One site holds a third of all rows.
+        i = 0 if rng.random() < 0.3 else int(rng.integers(len(sites)))
+        rows.append((*sites[i], float(np.clip(
+            0.5 + lean[i] + rng.normal(0, 0.1), 0.01, 0.99))))
+    got = quality.posterior(spark.createDataFrame(
+        rows, "host string, path string, evidence double"), "host", "path")
+    got = sorted((r.evidence, r.quality) for r in got.collect())
+    want = sorted(zip((r[2] for r in rows), slow_quality(rows)))
+    assert np.allclose(got, want, atol=1e-9)
+
+
 def slow_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
