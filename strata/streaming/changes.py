@@ -32,6 +32,8 @@ from strata.operators.changes import DEL, required, scd1, scd2
 BUCKET = "bucket"
 BATCH = "batch_id"
 COMPLETE = "complete"
+#: Changes in one key bucket of a micro-batch's log, about.
+BUCKET_ROWS = 1_000_000
 #: Every so many micro-batches the whole dimension is written anew.
 COMPACT_EVERY = 16
 
@@ -70,12 +72,14 @@ def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
                          sequence: str, operation: str, payload: list[str],
                          delete_when: Column, ignore_when: Column | None = None,
                          scd_type: int = 2, untracked: list[str] = (),
-                         buckets: int = 64, files_per_batch: int = 1,
+                         buckets: int | None = None, files_per_batch: int = 1,
                          stop_after: int | None = None,
                          compact_every: int = COMPACT_EVERY) -> None:
     """Drain the change feed under ``source`` into the dimension at ``target``.
 
-    ``files_per_batch`` sets the micro-batch size; ``stop_after`` stops the
+    ``files_per_batch`` sets the micro-batch size. Each micro-batch's log has
+    ``buckets`` key buckets, by default as many as its size asks for, so small
+    ones leave no heap of tiny files. ``stop_after`` stops the
     stream after that many micro-batches (a restart then resumes from the
     checkpoint in ``state``). A change without a key or sequence fails the job.
     """
@@ -98,7 +102,8 @@ def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
         # per bucket and task; AQE still splits a bucket that a hot key makes
         # too large for one task.
         (batch.withColumns({c: required(c) for c in [*keys, sequence]})
-              .withColumn(BUCKET, key_bucket(keys, buckets))
+              .withColumn(BUCKET, key_bucket(
+                  keys, buckets or batch.count() // BUCKET_ROWS + 1))
               .hint("rebalance", BUCKET).write.mode("overwrite")
               .partitionBy(BUCKET).parquet(f"{log}/{BATCH}={batch_id}"))
         index_keys(spark, log, index, keys, batch_id)
