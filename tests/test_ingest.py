@@ -102,6 +102,31 @@ def test_landing_round_trip(spark, scratch):
         (1, "a"), (1, "ü"), (2, None)]
 
 
+def test_many_small_files_are_written_by_several_tasks(spark, scratch):
+    df = spark.range(200).select(F.concat("id", F.lit(".json")).alias("name"),
+                                 "id")
+    report = landing.land_json_lines(df, f"{scratch}/land", "name", [],
+                                     folders=3)
+    tasks = report.select(F.spark_partition_id().alias("task")).distinct()
+    assert tasks.count() > 1
+    assert sorted(os.listdir(f"{scratch}/land")) == [
+        f"group-{i}" for i in range(3)]
+
+
+def test_files_of_a_micro_batch_are_listed_by_few_tasks(spark, scratch):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, seen = spark.conf.get(name), []
+    _write(f"{scratch}/in", "a.json", '{"id": 1}')
+
+    def prepare(rows):
+        seen.append(int(spark.conf.get(name)))
+        return rows
+
+    ingest_files(spark, f"{scratch}/in", f"{scratch}/bronze",
+                 f"{scratch}/state", prepare=prepare)
+    assert seen == [64] and spark.conf.get(name) == before
+
+
 def test_large_deliveries_are_written_in_parts(spark, scratch, monkeypatch):
     monkeypatch.setattr(landing, "FILE_ROWS", 100)
     sizes = {"hot": 950, "even": 100, "small": 3}
