@@ -17,11 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import parse_iso_date, text_to_double
+from strata.functions.json_text import (record_schema, valid_json,
+                                        with_records)
 from strata.operators.anonymity import blurred
 from strata.operators.changes import scd2
 from strata.operators.quality import (DROP, WARN, Rule, metrics, valid_rows)
 from strata.operators.reshape import drop_columns
-from strata.session import new_work_dir, read_table
+from strata.session import (SMALL_FILES, new_work_dir, read_table,
+                            settings)
 from strata.sources import catalog, landing
 from strata.streaming.ingest import ingest_files, read_bronze
 
@@ -43,6 +46,8 @@ def rules() -> list[Rule]:
 DROPPED = ["residence", "website", "current_location"]
 # Type hints for the hinted ingestion.
 HINTS = "address STRING, website ARRAY<STRING>, birthdate DATE"
+# Files in one landing folder, about.
+FOLDER_FILES = 20_000
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +56,12 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_profiles(df: DataFrame, folder: str) -> None:
-    """Land one JSON file per profile, named as delivered."""
-    landing.land_json_lines(df, folder, "file_name", []).count()
+    """Land one JSON file per profile, named as delivered.
+
+    Subfolders get about ``FOLDER_FILES`` files each.
+    """
+    landing.land_json_lines(df, folder, "file_name", [], folders=df.count()
+                            // FOLDER_FILES + 1).count()
 
 
 def prepare(raw: DataFrame) -> DataFrame:
@@ -78,12 +87,23 @@ def raw_stream(spark: SparkSession, folder: str, target: str, state: str,
 
 
 def raw_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch form of the bronze read, with an inferred schema."""
-    df = spark.read.option("timestampFormat", landing.JSON_TIMESTAMP_FORMAT) \
-        .json(folder)
-    return df.withColumn("landed_at", F.to_timestamp(
-        "landed_at", landing.JSON_TIMESTAMP_FORMAT)) \
-        .withColumn("file_name", F.col("_metadata.file_name"))
+    """Batch form of the bronze read, with an inferred schema.
+
+    The texts of all files are gathered in a table first, one subfolder after
+    another, so that Spark never plans a read of all files at once.
+    """
+    texts = f"{new_work_dir(spark, 'profile_texts')}/texts"
+    with settings(spark, SMALL_FILES):
+        for part in landing.subfolders(folder):
+            spark.read.text(part).select(
+                "value", F.col("_metadata.file_name").alias("file_name")) \
+                .write.mode("append").parquet(texts)
+    records = with_records(spark.read.parquet(texts).where(valid_json("value")),
+                           "value")
+    fields = F.from_json("record", record_schema(records))
+    return records.select(fields.alias("_r"), "file_name") \
+        .select("_r.*", "file_name").withColumn("landed_at", F.to_timestamp(
+            "landed_at", landing.JSON_TIMESTAMP_FORMAT))
 
 
 def run(spark: SparkSession, data_dir: str) -> dict:

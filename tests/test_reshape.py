@@ -49,3 +49,16 @@ def test_profile_batch_and_stream_forms_agree(spark, small, scratch):
     def bag(df):
         return sorted(map(repr, df.collect()))
     assert bag(stream) == bag(batch) == bag(src)
+
+
+def test_profiles_in_several_folders_are_all_read(spark, small, scratch,
+                                                  monkeypatch):
+    from strata.plans import profiles
+    from strata.sources import landing
+    src = profiles.profiles(spark, small)
+    monkeypatch.setattr(profiles, "FOLDER_FILES", src.count() // 3)
+    profiles.land_profiles(src, f"{scratch}/landing")
+    assert len(landing.subfolders(f"{scratch}/landing")) > 2
+    batch = profiles.raw_batch(spark, f"{scratch}/landing").select(*src.columns)
+    assert sorted(map(repr, batch.collect())) == sorted(
+        map(repr, src.collect()))
