@@ -180,6 +180,23 @@ def test_each_stream_run_takes_one_file(spark, small, scratch):
     txs.unpersist()
 
 
+def test_one_job_writes_the_files_of_all_runs(spark, scratch, monkeypatch):
+    jobs = []
+    land = loans.landing.land_json_lines
+    monkeypatch.setattr(loans.landing, "land_json_lines",
+                        lambda *a, **k: jobs.append(1) or land(*a, **k))
+    # Each run must find its own file only, with all parts of it.
+    monkeypatch.setattr(loans.landing, "FILE_ROWS", 2)
+    txs = spark.createDataFrame(
+        [(i, f"{name}.json", i) for i, name in enumerate("bbbbbaac")],
+        "id BIGINT, file_name STRING, at BIGINT").select(
+        "id", "file_name", F.timestamp_seconds("at").alias("landed_at"))
+    taken = loans.ingest_file_by_file(spark, txs, scratch).collect()
+    assert len(jobs) == 1
+    assert sorted((r.id, r.run) for r in taken) == [
+        (i, 1 if i < 5 else 2 if i < 7 else 3) for i in range(8)]
+
+
 def test_default_model_beats_one_chance_for_all(spark, data_root):
     scored = loans.loans_default_model(spark, f"{data_root}/sf0.01")
     fit = loans.measure(scored).first()
