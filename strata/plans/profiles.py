@@ -26,7 +26,7 @@ from strata.operators.reshape import drop_columns
 from strata.session import (SMALL_FILES, new_work_dir, read_table,
                             settings)
 from strata.sources import catalog, landing
-from strata.streaming.ingest import ingest_files, read_bronze
+from strata.streaming.ingest import ingest_files, read_bronze, read_texts
 
 # The eight valid blood groups (exact text).
 BLOOD_GROUPS = ["A+", "A-", "B+", "B-", "AB+", "AB-", "O+", "O-"]
@@ -44,6 +44,9 @@ def rules() -> list[Rule]:
 
 
 DROPPED = ["residence", "website", "current_location"]
+# A landed file is one JSON object, so it is read whole.
+JSON_OPTIONS = {"timestampFormat": landing.JSON_TIMESTAMP_FORMAT,
+                "multiLine": "true"}
 # Type hints for the hinted ingestion.
 HINTS = "address STRING, website ARRAY<STRING>, birthdate DATE"
 # Files in one landing folder, about.
@@ -81,8 +84,7 @@ def raw_stream(spark: SparkSession, folder: str, target: str, state: str,
                schema) -> dict:
     """Stream form of the bronze read, with a declared schema."""
     return ingest_files(
-        spark, folder, target, state, fmt="json",
-        options={"timestampFormat": landing.JSON_TIMESTAMP_FORMAT},
+        spark, folder, target, state, fmt="json", options=JSON_OPTIONS,
         schema=schema, columns=list(schema.fieldNames()))
 
 
@@ -95,8 +97,8 @@ def raw_batch(spark: SparkSession, folder: str) -> DataFrame:
     texts = f"{new_work_dir(spark, 'profile_texts')}/texts"
     with settings(spark, SMALL_FILES):
         for part in landing.subfolders(folder):
-            spark.read.text(part).select(
-                "value", F.col("_metadata.file_name").alias("file_name")) \
+            read_texts(spark.read, part, True).select(
+                "value", F.col("_file").alias("file_name")) \
                 .write.mode("append").parquet(texts)
     records = with_records(spark.read.parquet(texts).where(valid_json("value")),
                            "value")
@@ -279,8 +281,7 @@ def profiles_ingest_hinted(spark: SparkSession, data_dir: str) -> DataFrame:
     target, state = f"{work}/bronze", f"{work}/state"
     for _ in range(2):
         ingest_files(spark, folder, target, state, fmt="json",
-                     options={"timestampFormat":
-                              landing.JSON_TIMESTAMP_FORMAT},
+                     options=JSON_OPTIONS,
                      hints=HINTS + ", landed_at TIMESTAMP",
                      columns=src.columns)
     return read_bronze(spark, target, src.columns)

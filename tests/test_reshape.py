@@ -1,6 +1,11 @@
+import os
+
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.reshape import cast_columns, pivot_multi
+from strata.plans import profiles
+from strata.streaming.ingest import read_bronze
 
 
 def test_pivot_multi_matches_brute_force(spark):
@@ -36,13 +41,11 @@ def test_cast_columns_by_map(spark):
 
 
 def test_profile_batch_and_stream_forms_agree(spark, small, scratch):
-    from strata.plans import profiles
     src = profiles.profiles(spark, small)
     folder = f"{scratch}/landing"
     profiles.land_profiles(src, folder)
     profiles.raw_stream(spark, folder, f"{scratch}/bronze", f"{scratch}/state",
                         src.schema)
-    from strata.streaming.ingest import read_bronze
     stream = read_bronze(spark, f"{scratch}/bronze", src.columns)
     batch = profiles.raw_batch(spark, folder).select(*src.columns)
 
@@ -53,7 +56,6 @@ def test_profile_batch_and_stream_forms_agree(spark, small, scratch):
 
 def test_profiles_in_several_folders_are_all_read(spark, small, scratch,
                                                   monkeypatch):
-    from strata.plans import profiles
     from strata.sources import landing
     src = profiles.profiles(spark, small)
     monkeypatch.setattr(profiles, "FOLDER_FILES", src.count() // 3)
@@ -62,3 +64,19 @@ def test_profiles_in_several_folders_are_all_read(spark, small, scratch,
     batch = profiles.raw_batch(spark, f"{scratch}/landing").select(*src.columns)
     assert sorted(map(repr, batch.collect())) == sorted(
         map(repr, src.collect()))
+
+
+def test_a_profile_may_span_several_lines(spark, scratch):
+    """One object a file, however it is laid out (made up for this test)."""
+    os.makedirs(f"{scratch}/landing")
+    for name, text in (("a.json", '{\n  "name": "Ann",\n  "sex": "F"\n}\n'),
+                       ("b.json", '{"name": "Bo", "sex": null}')):
+        with open(f"{scratch}/landing/{name}", "w") as out:
+            out.write(text)
+    schema = T._parse_datatype_string(
+        "name STRING, sex STRING, file_name STRING")
+    profiles.raw_stream(spark, f"{scratch}/landing", f"{scratch}/bronze",
+                        f"{scratch}/state", schema)
+    assert sorted(map(tuple, read_bronze(
+        spark, f"{scratch}/bronze", schema.fieldNames()).collect())) == [
+            ("Ann", "F", "a.json"), ("Bo", None, "b.json")]
