@@ -29,7 +29,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.neighbours import SLICE, range_slices, with_neighbours
+from strata.operators.neighbours import (SLICE, edge_keys, numbered,
+                                         range_slices, with_neighbours)
 
 DEL = "_is_delete"
 
@@ -71,7 +72,7 @@ def _prepare(changes: DataFrame, keys: list[str], sequence: str,
     """Keyed, de-duplicated changes with the ``_is_delete`` flag.
 
     With ``ranged`` the rows leave range-partitioned on (keys, sequence),
-    ready for ``with_neighbours(..., ranged=True)``; the de-duplicating
+    ready for ``numbered``; the de-duplicating
     aggregate reuses that partitioning instead of shuffling again.
     """
     df = changes
@@ -100,15 +101,19 @@ def scd2(changes: DataFrame, keys: list[str], sequence: str, operation: str,
     tracked = [c for c in payload if c not in untracked]
     d = _prepare(changes, keys, sequence, operation, payload, delete_when,
                  ignore_when, dedupe, slices)
-    d = d.withColumn("_t", F.struct(F.col(DEL), *[F.col(c) for c in tracked]))
+    d = numbered(d.select(*keys, sequence, *payload, DEL))
+    edges = edge_keys(d, keys)
 
     # Pass 1: compare each change with its neighbours in sequence order.
-    n1 = with_neighbours(d, keys, sequence, ["_t"], ranged=True,
-                         slices=slices, keep_slice=True)
-    n1 = (n1.withColumn("_start", F.col("_prev").isNull()
-                        | ~F.col("_prev._t").eqNullSafe(F.col("_t")))
-            .withColumn("_end", F.col("_next").isNull()
-                        | ~F.col("_next._t").eqNullSafe(F.col("_t"))))
+    n1 = with_neighbours(d, keys, sequence, [DEL, *tracked],
+                         edges=edges)
+
+    def differs(neighbour: str) -> Column:
+        same = [F.col(f"{neighbour}.{c}").eqNullSafe(F.col(c))
+                for c in [DEL, *tracked]]
+        return F.col(neighbour).isNull() | ~reduce(lambda a, b: a & b, same)
+
+    n1 = n1.withColumns({"_start": differs("_prev"), "_end": differs("_next")})
     # Version boundaries: each version's first and last change.
     marks = n1.filter(F.col("_start") | F.col("_end")) \
         .select(*keys, sequence, *payload, DEL, "_start", "_end", SLICE)
@@ -116,7 +121,7 @@ def scd2(changes: DataFrame, keys: list[str], sequence: str, operation: str,
     # Pass 2: among boundaries, a version's last change sees its first
     # change just before it and the next version's first change just after.
     # The boundaries keep pass 1's slices, so no new range shuffle.
-    n2 = with_neighbours(marks, keys, sequence, [sequence], sliced=True)
+    n2 = with_neighbours(marks, keys, sequence, [sequence], edges=edges)
     versions = n2.filter(F.col("_end")).select(
         *keys, *payload,
         F.when(F.col("_start"), F.col(sequence))

@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.changes import DEL, required, scd1, scd2
+from strata.session import settings
 
 BUCKET = "bucket"
 BATCH = "batch_id"
 COMPLETE = "complete"
 #: Changes in one key bucket of a micro-batch's log, about.
 BUCKET_ROWS = 1_000_000
+#: Changes that one task sorts, about; more would go through its disk.
+TASK_ROWS = 2_000_000
 #: Every so many micro-batches the whole dimension is written anew.
 COMPACT_EVERY = 16
 
@@ -95,6 +98,14 @@ def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
         return scd1(changes, keys, sequence, operation, payload, delete_when,
                     keep_deletes=True)
 
+    def write(out: DataFrame, touched: DataFrame, batch_id: int):
+        complete = (batch_id + 1) % compact_every == 0
+        if complete and batch_id:
+            out = out.unionByName(_newest(spark, target, keys, batch_id)
+                                  .join(touched, keys, "left_anti"))
+        out.write.mode("overwrite").parquet(
+            f"{target}/{BATCH}={batch_id}/{COMPLETE}={int(complete)}")
+
     def apply(batch: DataFrame, batch_id: int):
         if ignore_when is not None:
             batch = batch.filter(~F.coalesce(ignore_when, F.lit(False)))
@@ -114,13 +125,15 @@ def apply_changes_stream(spark: SparkSession, source: str, schema: T.StructType,
             touched, keys, log)
         changes = spark.read.schema(log_schema).option("basePath", log) \
             .parquet(*(near or [f"{log}/{BATCH}={batch_id}"]))
-        out = rebuild(changes.join(touched, keys, "left_semi"))
-        complete = (batch_id + 1) % compact_every == 0
-        if complete and batch_id:
-            out = out.unionByName(_newest(spark, target, keys, batch_id)
-                                  .join(touched, keys, "left_anti"))
-        out.write.mode("overwrite").parquet(
-            f"{target}/{BATCH}={batch_id}/{COMPLETE}={int(complete)}")
+        n_changes = changes.count()
+        # Every key of this micro-batch's own files is touched.
+        if any(f"/{BATCH}={batch_id}/" not in f for f in near):
+            changes = changes.join(touched, keys, "left_semi")
+        # The session's number of partitions would let large tasks spill.
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                    n_changes // TASK_ROWS + 1)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            write(rebuild(changes), touched, batch_id)
         done["n"] += 1
 
     query = (spark.readStream.schema(schema)
@@ -143,11 +156,15 @@ def _newest(spark: SparkSession, target: str, keys: list[str],
     rows = spark.read.parquet(target)
     if before is not None:
         rows = rows.filter(F.col(BATCH) < before)
-    start = rows.filter(F.col(COMPLETE) == 1).agg(F.max(BATCH)).first()[0]
+    start, end = rows.agg(F.max(F.when(F.col(COMPLETE) == 1, F.col(BATCH))),
+                          F.max(BATCH)).first()
     if start is not None:
         rows = rows.filter(F.col(BATCH) >= start)
     last = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
-    return rows.join(last, [*keys, BATCH], "left_semi").drop(BATCH, COMPLETE)
+    # Nothing replaces the newest folder's rows, so they need no join.
+    return rows.filter(F.col(BATCH) == end).unionByName(
+        rows.filter(F.col(BATCH) < end).join(last, [*keys, BATCH], "left_semi")) \
+        .drop(BATCH, COMPLETE)
 
 
 def read_dimension(spark: SparkSession, target: str, keys: list[str],

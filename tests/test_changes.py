@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import changes as cdc
-from strata.operators.neighbours import with_neighbours
+from strata.operators.neighbours import (SLICE, edge_keys, numbered,
+                                         range_slices, with_neighbours)
+from strata.streaming import changes as streaming
 from strata.streaming.changes import (apply_changes_stream, files_with, land_feed,
                                       read_dimension)
 
@@ -222,3 +224,46 @@ def test_log_files_without_touched_keys_are_not_read(spark, scratch):
     assert batches(12) == ({"1"}, 1)
     assert batches(5) == ({"0", "1", "2"}, 3)
     assert batches(1000) == (set(), 0)
+
+
+def test_only_keys_at_slice_ends_are_summarised(spark):
+    """Few keys can span slices, however many there are (made up here)."""
+    df = spark.range(3000).select(F.expr("if(id < 1000, 7, id)").alias("k"),
+                                  F.col("id").alias("s"))
+    sliced = numbered(range_slices(df, ["k"], "s", 6))
+    edges = edge_keys(sliced, ["k"])
+    spanning = sliced.groupBy(F.xxhash64("k")).agg(
+        F.count_distinct(SLICE).alias("n")).where("n > 1").collect()
+    assert spanning and {r[0] for r in spanning} <= set(edges)
+    assert len(edges) <= 12
+
+
+@pytest.mark.parametrize("scd_type", [1, 2])
+def test_large_micro_batches_get_more_tasks(spark, scratch, monkeypatch,
+                                            scd_type):
+    """Changes are dealt to as many tasks as they ask for (made up here)."""
+    df = spark.range(400).selectExpr(
+        "id % 50 as user_id", "id as seq", "'UPDATE' as op",
+        "cast(id as string) as city")
+    land_feed(df, f"{scratch}/feed", "seq", 2)
+    seen, name = [], f"scd{scd_type}"
+    real = getattr(streaming, name)
+
+    def rebuild(*args, **kwargs):
+        seen.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return real(*args, **kwargs)
+    monkeypatch.setattr(streaming, name, rebuild)
+    monkeypatch.setattr(streaming, "TASK_ROWS", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    apply_changes_stream(spark, f"{scratch}/feed", df.schema, f"{scratch}/dim",
+                         f"{scratch}/state", ["user_id"], "seq", "op", ["city"],
+                         F.col("op") == "DELETE", scd_type=scd_type)
+    assert max(seen) == 41
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    got = read_dimension(spark, f"{scratch}/dim", ["user_id"], ["city"],
+                         scd_type)
+    if scd_type == 2:
+        assert got.count() == 400
+        got = got.where("end_at IS NULL")
+    assert {(r.user_id, r.city) for r in got.collect()} == {
+        (u, str(350 + u)) for u in range(50)}
