@@ -81,6 +81,10 @@ def _prepare(changes: DataFrame, keys: list[str], sequence: str,
     df = df.select(*map(required, [*keys, sequence]), operation, *payload)
     if ranged:
         df = range_slices(df, keys, sequence, slices)
+    elif dedupe:
+        # Re-deliveries are few, so combining them before the shuffle would only
+        # send each change twice, as the least and the greatest of its kind.
+        df = df.repartition(*keys, sequence)
     if dedupe:
         df = unique_changes(df, keys, sequence, [operation, *payload])
     return df.withColumn(DEL, F.coalesce(delete_when, F.lit(False)))
