@@ -13,6 +13,8 @@ Each landing file holds one JSON object describing a person. The job:
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +51,11 @@ JSON_OPTIONS = {"timestampFormat": landing.JSON_TIMESTAMP_FORMAT,
                 "multiLine": "true"}
 # Type hints for the hinted ingestion.
 HINTS = "address STRING, website ARRAY<STRING>, birthdate DATE"
-# Files in one landing folder, about.
-FOLDER_FILES = 20_000
+# Files in one landing folder, about, and folders read at once in a batch.
+FOLDER_FILES = 5_000
+FOLDERS_AT_ONCE = 4
+# A profile file holds about a kilobyte, so a micro-batch takes many.
+FILES_PER_BATCH = 50_000
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,19 +90,20 @@ def raw_stream(spark: SparkSession, folder: str, target: str, state: str,
     """Stream form of the bronze read, with a declared schema."""
     return ingest_files(
         spark, folder, target, state, fmt="json", options=JSON_OPTIONS,
-        schema=schema, columns=list(schema.fieldNames()))
+        schema=schema, columns=list(schema.fieldNames()),
+        max_files_per_trigger=FILES_PER_BATCH)
 
 
 def raw_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the bronze read, with an inferred schema.
 
-    The texts of all files are gathered in a table first, one subfolder after
-    another, so that Spark never plans a read of all files at once.
+    The texts of all files are gathered in a table first, a few subfolders at a
+    time, so that Spark never plans a read of all files at once.
     """
     texts = f"{new_work_dir(spark, 'profile_texts')}/texts"
     with settings(spark, SMALL_FILES):
-        for part in landing.subfolders(folder):
-            read_texts(spark.read, part, True).select(
+        for parts in batched(landing.subfolders(folder), FOLDERS_AT_ONCE):
+            read_texts(spark.read, list(parts), True).select(
                 "value", F.col("_file").alias("file_name")) \
                 .write.mode("append").parquet(texts)
     records = with_records(spark.read.parquet(texts).where(valid_json("value")),

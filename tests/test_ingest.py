@@ -113,6 +113,21 @@ def test_many_small_files_are_written_by_several_tasks(spark, scratch):
         f"group-{i}" for i in range(3)]
 
 
+def test_a_landing_folder_is_filled_by_one_task(spark, scratch):
+    df = spark.range(300).select(F.concat("id", F.lit(".json")).alias("name"),
+                                 "id")
+    report = landing.land_json_lines(df, f"{scratch}/land", "name", [],
+                                     folders=5)
+    groups = {}
+    for name, task in report.select("file_name",
+                                    F.spark_partition_id()).collect():
+        folder = next(g for g in os.listdir(f"{scratch}/land")
+                      if os.path.exists(f"{scratch}/land/{g}/{name}"))
+        groups.setdefault(folder, set()).add(task)
+    assert len(groups) == 5
+    assert all(len(tasks) == 1 for tasks in groups.values())
+
+
 def test_files_of_a_micro_batch_are_listed_by_few_tasks(spark, scratch):
     name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
     before, seen = spark.conf.get(name), []

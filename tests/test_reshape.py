@@ -80,3 +80,15 @@ def test_a_profile_may_span_several_lines(spark, scratch):
     assert sorted(map(tuple, read_bronze(
         spark, f"{scratch}/bronze", schema.fieldNames()).collect())) == [
             ("Ann", "F", "a.json"), ("Bo", None, "b.json")]
+
+
+def test_a_backlog_of_profiles_is_read_in_bounded_micro_batches(
+        spark, small, scratch, monkeypatch):
+    src = profiles.profiles(spark, small)
+    monkeypatch.setattr(profiles, "FILES_PER_BATCH", src.count() // 2 + 1)
+    profiles.land_profiles(src, f"{scratch}/landing")
+    profiles.raw_stream(spark, f"{scratch}/landing", f"{scratch}/bronze",
+                        f"{scratch}/state", src.schema)
+    assert len([f for f in os.listdir(f"{scratch}/bronze")
+                if f.startswith("batch_id=")]) == 2
+    assert read_bronze(spark, f"{scratch}/bronze").count() == src.count()
