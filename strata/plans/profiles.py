@@ -289,7 +289,8 @@ def profiles_ingest_hinted(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_files(spark, folder, target, state, fmt="json",
                      options=JSON_OPTIONS,
                      hints=HINTS + ", landed_at TIMESTAMP",
-                     columns=src.columns)
+                     columns=src.columns,
+                     max_files_per_trigger=FILES_PER_BATCH)
     return read_bronze(spark, target, src.columns)
 
 

@@ -92,3 +92,11 @@ def test_a_backlog_of_profiles_is_read_in_bounded_micro_batches(
     assert len([f for f in os.listdir(f"{scratch}/bronze")
                 if f.startswith("batch_id=")]) == 2
     assert read_bronze(spark, f"{scratch}/bronze").count() == src.count()
+
+
+def test_hinted_ingestion_bounds_its_micro_batches(spark, small, monkeypatch):
+    n = profiles.profiles(spark, small).count()
+    monkeypatch.setattr(profiles, "FILES_PER_BATCH", n // 2 + 1)
+    bronze = profiles.profiles_ingest_hinted(spark, small)
+    assert len({os.path.dirname(f) for f in bronze.inputFiles()}) == 2
+    assert bronze.count() == n
