@@ -13,8 +13,6 @@ Each landing file holds one JSON object describing a person. The job:
 
 from __future__ import annotations
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +23,9 @@ from strata.operators.anonymity import blurred
 from strata.operators.changes import scd2
 from strata.operators.quality import (DROP, WARN, Rule, metrics, valid_rows)
 from strata.operators.reshape import drop_columns
-from strata.session import (SMALL_FILES, new_work_dir, read_table,
-                            settings)
-from strata.sources import catalog, landing
-from strata.streaming.ingest import ingest_files, read_bronze, read_texts
+from strata.session import new_work_dir, read_table
+from strata.sources import catalog, landing, small_files
+from strata.streaming.ingest import FILES_PER_PART, ingest_files, read_bronze
 
 # The eight valid blood groups (exact text).
 BLOOD_GROUPS = ["A+", "A-", "B+", "B-", "AB+", "AB-", "O+", "O-"]
@@ -51,11 +48,10 @@ JSON_OPTIONS = {"timestampFormat": landing.JSON_TIMESTAMP_FORMAT,
                 "multiLine": "true"}
 # Type hints for the hinted ingestion.
 HINTS = "address STRING, website ARRAY<STRING>, birthdate DATE"
-# Files in one landing folder, about, and folders read at once in a batch.
+# Files in one landing folder, about.
 FOLDER_FILES = 5_000
-FOLDERS_AT_ONCE = 4
 # A profile file holds about a kilobyte, so a micro-batch takes many.
-FILES_PER_BATCH = 50_000
+FILES_PER_BATCH = 200_000
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,23 +87,20 @@ def raw_stream(spark: SparkSession, folder: str, target: str, state: str,
     return ingest_files(
         spark, folder, target, state, fmt="json", options=JSON_OPTIONS,
         schema=schema, columns=list(schema.fieldNames()),
-        max_files_per_trigger=FILES_PER_BATCH)
+        max_files_per_trigger=FILES_PER_BATCH, gather=True)
 
 
 def raw_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the bronze read, with an inferred schema.
 
-    The texts of all files are gathered in a table first, a few subfolders at a
-    time, so that Spark never plans a read of all files at once.
+    All files are gathered in a table first, so that Spark never plans a read of
+    each of them.
     """
-    texts = f"{new_work_dir(spark, 'profile_texts')}/texts"
-    with settings(spark, SMALL_FILES):
-        for parts in batched(landing.subfolders(folder), FOLDERS_AT_ONCE):
-            read_texts(spark.read, list(parts), True).select(
-                "value", F.col("_file").alias("file_name")) \
-                .write.mode("append").parquet(texts)
-    records = with_records(spark.read.parquet(texts).where(valid_json("value")),
-                           "value")
+    table = f"{new_work_dir(spark, 'profile_texts')}/files"
+    small_files.gather(spark, folder, table, FILES_PER_PART)
+    texts = small_files.texts(spark.read.parquet(table)).select(
+        "value", F.col("_file").alias("file_name"))
+    records = with_records(texts.where(valid_json("value")), "value")
     fields = F.from_json("record", record_schema(records))
     return records.select(fields.alias("_r"), "file_name") \
         .select("_r.*", "file_name").withColumn("landed_at", F.to_timestamp(
@@ -290,7 +283,7 @@ def profiles_ingest_hinted(spark: SparkSession, data_dir: str) -> DataFrame:
                      options=JSON_OPTIONS,
                      hints=HINTS + ", landed_at TIMESTAMP",
                      columns=src.columns,
-                     max_files_per_trigger=FILES_PER_BATCH)
+                     max_files_per_trigger=FILES_PER_BATCH, gather=True)
     return read_bronze(spark, target, src.columns)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from strata.sources import landing
+from strata.sources import landing, small_files
 from strata.streaming.ingest import (SchemaChanged, ingest_files, load_schema,
                                      read_bronze, rejected_files)
 
@@ -142,6 +142,55 @@ def test_files_of_a_micro_batch_are_listed_by_few_tasks(spark, scratch):
     assert seen == [64] and spark.conf.get(name) == before
 
 
+def test_gathered_files_are_new_whole_and_visible(spark, scratch):
+    src, table = f"{scratch}/in", f"{scratch}/files"
+
+    def gathered():
+        small_files.gather(spark, src, table, 2)
+        return sorted((r._file, r.value, r._path) for r in small_files.texts(
+            spark.read.parquet(table)).collect())
+
+    os.makedirs(src)
+    assert gathered() == []
+    # Made-up names and texts
+    for folder, name, text in (
+            ("", "a 1%.json", "{\n}\n"), ("/x", "a 1%.json", "ü"),
+            ("/x/y", "b", "2"), ("/x", "empty", ""), ("", ".hidden", "3"),
+            ("/_old", "c", "4"), ("/d=_1", "_e=f", "5")):
+        _write(src + folder, name, text)
+    first = [("_e=f", "5", f"{src}/d=_1/_e=f"),
+             ("a 1%.json", "{\n}\n", f"{src}/a 1%.json"),
+             ("a 1%.json", "ü", f"{src}/x/a 1%.json"),
+             ("b", "2", f"{src}/x/y/b")]
+    assert gathered() == first == gathered()
+    _write(f"{src}/x", "z", "6")
+    assert gathered() == [*first, ("z", "6", f"{src}/x/z")]
+    parts = spark.read.parquet(table).groupBy(F.input_file_name()).count()
+    assert sorted(r["count"] for r in parts.collect()) == [1, 2, 2]
+
+
+def test_a_rerun_reads_only_files_that_were_not_gathered(spark, scratch):
+    args = (f"{scratch}/in", f"{scratch}/bronze", f"{scratch}/state")
+    whole = {"options": {"multiLine": "true"}, "gather": True}
+    _write(args[0], "a.json", '{"id":\n1}')
+    _write(args[0], "broken.json", '{"id":')  # damaged for this test
+    assert ingest_files(spark, *args, **whole)["files"] == 2
+    assert ingest_files(spark, *args, **whole)["files"] == 0
+    _write(f"{args[0]}/more", "b.json", '{"id": 2, "new": "x"}')
+    again = ingest_files(spark, *args, **whole)
+    assert (again["files"], again["added"]) == (1, ["new"])
+    assert sorted((r.id, r.new, r.file_name) for r in read_bronze(
+        spark, args[1]).collect()) == [(1, None, "a.json"), (2, "x", "b.json")]
+    assert [r.path for r in rejected_files(spark, args[2]).collect()] == [
+        f"{args[0]}/broken.json"]
+    with pytest.raises(ValueError, match="whole"):
+        ingest_files(spark, *args, gather=True)
+    other = (args[0], f"{scratch}/other", f"{scratch}/other_state")
+    ingest_files(spark, *other, options=whole["options"])
+    with pytest.raises(ValueError, match="without gathering"):
+        ingest_files(spark, *other, **whole)
+
+
 def test_large_deliveries_are_written_in_parts(spark, scratch, monkeypatch):
     monkeypatch.setattr(landing, "FILE_ROWS", 100)
     sizes = {"hot": 950, "even": 100, "small": 3}

@@ -82,6 +82,16 @@ def test_a_profile_may_span_several_lines(spark, scratch):
             ("Ann", "F", "a.json"), ("Bo", None, "b.json")]
 
 
+def test_the_profile_stream_keeps_no_record_of_each_file(spark, small, scratch):
+    """Its source logs parts of many files, so the driver's work stays small."""
+    src = profiles.profiles(spark, small)
+    profiles.land_profiles(src, f"{scratch}/landing")
+    profiles.raw_stream(spark, f"{scratch}/landing", f"{scratch}/bronze",
+                        f"{scratch}/state", src.schema)
+    log = spark.read.text(f"{scratch}/state/checkpoint/sources/0")
+    assert log.where("value like '{%'").count() == 1 < src.count()
+
+
 def test_a_backlog_of_profiles_is_read_in_bounded_micro_batches(
         spark, small, scratch, monkeypatch):
     src = profiles.profiles(spark, small)
