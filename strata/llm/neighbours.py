op6_nearest_neighbours: find repeated neighbours in sorted order

Symptom: the nearest-neighbour search spent almost half of its JVM time on merging the candidates of each query.
Evidence: array_distinct compares every struct with every other; a query has some 400 candidates, more as leaves are added. Over 51,282 vectors the merging stage took 5 s of JVM CPU, of 12 s in all.
Fix: sort the candidates first, then compare each with the one before it. The rows returned are the same.
Effect: at 0.6 GB of input CPU 232 -> 224 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 20253 -> 1812 s, shuffle 11.44 -> 11.44 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 398 -> 43 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 253 -> 202 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -151,11 +151,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20,
                     [("far", pa.float64()), ("node", pa.int64())])))]))
 
     key = ["leaf", "part", "block"]
-    found = (ask.groupBy(key).cogroup(index.groupBy(key)).applyInArrow(
+    found = ask.groupBy(key).cogroup(index.groupBy(key)).applyInArrow(
         rank, "query long, near array<struct<far: double, node: long>>")
-        .groupBy("query").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(
-            F.collect_list("near")))), 1, k + 1).alias("near")))
-    found = stored(found.select("query", F.inline("near")), "found")
+    found = stored(closest(found, k + 1), "found")
 
     ids = rows.select("v", "vec_id", "asks").distinct()
     of = Window.partitionBy("v").orderBy("vec_id")
@@ -181,6 +179,19 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20,
                     .alias("score")))
 
 
+def closest(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest nodes of each query, from its finds in all leaves.
+
+    Several trees find the same nodes. Sorted, equal finds stand side by side, so
+    each need only be compared with the one before it.
+    """
+    finds = found.groupBy("query").agg(
+        F.sort_array(F.flatten(F.collect_list("near"))).alias("finds"))
+    near = F.filter("finds", lambda find, i: (i == 0)
+                    | (find != F.get("finds", i - 1)))
+    return finds.select("query", F.inline(F.slice(near, 1, k)))
+
+
 def _best(ask: pa.Table, index: pa.Table, k: int) -> tuple:
     """For each query of a group its ``k`` best of the leaf, with scores."""
     if not len(ask) or not len(index):
