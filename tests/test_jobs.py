@@ -124,3 +124,30 @@ def test_gold_scan_reads_only_needed_columns(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scan and "next_payment_date" not in scan[0]
+
+
+def test_gold_tables_share_one_pass_over_the_transactions(spark, small,
+                                                          monkeypatch):
+    given = []
+    for name in ("by_country", "by_cost_center"):
+        monkeypatch.setattr(loans, name, lambda df, real=getattr(loans, name):
+                            given.append((df, df.is_cached)) or real(df))
+    loans.run(spark, small, "gold")
+    assert given[0][0] is given[1][0] and all(kept for _, kept in given)
+
+
+def test_gold_sums_keep_odd_codes_and_missing_numbers(spark):
+    txs = spark.createDataFrame(
+        [("FR", "a", 5, 1), ("FR", "a", 7, None), ("FR", "b", None, None),
+         ("fr ", None, None, 2), (None, "b", 3, 4), (None, None, 1, -4)],
+        "country_code STRING, cost_center_code STRING, balance BIGINT, "
+        "count BIGINT")
+    loans_of_states = spark.createDataFrame(
+        [("FR", " 5 "), (None, "x")], "addr_state STRING, revol_bal STRING")
+    for rows in (txs, txs.limit(0)):
+        sums = loans.sums_for_gold(rows)
+        for gold in (loans.by_country, loans.by_cost_center,
+                     lambda df: loans.total_balances(loans_of_states, df)):
+            assert gold(sums).schema == gold(rows).schema
+            assert sorted(gold(sums).collect(), key=repr) == sorted(
+                gold(rows).collect(), key=repr)
